@@ -40,6 +40,7 @@ from stratum.operators.merge import (
     row_change_flag,
     scd1_soft_delete,
     soft_delete_flag,
+    upsert_columns,
 )
 from stratum.operators.quality import (
     Check,

@@ -109,6 +109,29 @@ def merge_update_columns(
     return joined.select(*out)
 
 
+def upsert_columns(prev: DataFrame | None, src: DataFrame, key: str, update_cols: Sequence[str]) -> DataFrame:
+    """Upsert that inserts new keys whole and overwrites only ``update_cols`` of known ones.
+
+    Nothing is deleted; stored keys missing from ``src`` stay as they are.  The
+    output has the stored table's columns (the source's on the first run).
+    """
+    if prev is None:
+        return src
+    joined = (
+        src.withColumn(S_MARK, F.lit(True)).alias("s")
+        .join(prev.withColumn(T_MARK, F.lit(True)).alias("t"),
+              F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
+    )
+    out = []
+    for c in prev.columns:
+        if c in update_cols:
+            expr = F.when(F.col(S_MARK).isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+        else:
+            expr = F.when(F.col(T_MARK).isNotNull(), F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
+        out.append(expr.alias(c))
+    return joined.select(*out)
+
+
 def merge_with_predicate(prev: DataFrame, src: DataFrame, key: str, predicate: Column) -> DataFrame:
     """Upsert of whole rows in which only stored rows passing ``predicate`` can match.
 

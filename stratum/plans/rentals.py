@@ -333,20 +333,27 @@ def snapshot(
     silver: DataFrame,
     run_ts: dt.datetime,
     hard_deletes: bool = True,
+    number: int | None = None,
 ) -> DataFrame:
-    """Apply one run of an entity's Type-2 history and store it; returns all versions."""
-    open_prev = store.read_history_open(entity.history)
-    closed_prev = store.read_history_closed(entity.history) if open_prev is not None else None
-    if open_prev is None and store.history_exists(entity.history):
-        open_prev = store.read_history_closed(entity.history).limit(0)
+    """Apply one run of an entity's Type-2 history and store it; returns all versions.
+
+    ``number`` stores the run as that version (a stream passes its batch id);
+    the run then applies to the newest version below it.
+    """
+    name = entity.history
+    exists = store.history_exists(name, below=number)
+    open_prev = store.read_history_open(name, below=number) if exists else None
+    closed_prev = store.read_history_closed(name, below=number) if exists else None
+    if open_prev is None and closed_prev is not None:
+        open_prev = closed_prev.limit(0)
     if entity.history_strategy == "timestamp":
         staged = scd2_timestamp(open_prev, closed_prev, silver, entity.key, "updated_at",
                                 run_ts, hard_deletes)
     else:
         staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
                             run_ts, hard_deletes)
-    store.replace_history(entity.history, staged)
-    return store.read_history(entity.history)
+    store.replace_history(name, staged, number)
+    return store.read_history(name)
 
 
 # -- gold ------------------------------------------------------------------------

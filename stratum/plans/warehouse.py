@@ -16,6 +16,7 @@ runs would have seen them.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -26,6 +27,7 @@ from stratum.plans import rentals as R
 from stratum.sources.tables import TableStore, source_scan
 
 UTC = dt.timezone.utc
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,14 @@ def build_star(
     sources: RentalSources,
     run_ts: dt.datetime,
     window: tuple[dt.datetime, dt.datetime] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The datasets the booking fact needs, then the fact; returns the stored fact."""
     bronze_b = R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window)
     bronze_p = R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window)
     bronze_h = R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window)
     bronze_d = R.bronze_destinations(store, sources.destinations, run_ts)
-    silver_d = R.silver_destinations(store, bronze_d, run_ts)
+    silver_d = _destinations(store, bronze_d, run_ts, strict)
     R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts)
     R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts)
     R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts)
@@ -82,12 +85,18 @@ def build(
     window: tuple[dt.datetime, dt.datetime] | None = None,
     dim_users_current_only: bool = True,
     dim_users_table: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """One full warehouse run; returns the stored booking fact.
 
     Order: the five bronze loads (and the customer list), the silver
     destination and Type-1 user merges, the four histories, the dimension
     views, and finally the fact, so nothing reads a history before it is built.
+
+    The destination upsert refuses an extract whose keys repeat, since a stored
+    row would match several source rows.  With ``strict`` that ends the run;
+    otherwise the stored destination table is kept unchanged, the refusal is
+    logged, and the rest of the build uses the stored table.
     """
     if sources.customer_csv:
         R.customer_list_load(store, sources.customer_csv)
@@ -97,7 +106,7 @@ def build(
     bronze_h = R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window)
     bronze_d = R.bronze_destinations(store, sources.destinations, run_ts)
 
-    silver_d = R.silver_destinations(store, bronze_d, run_ts)
+    silver_d = _destinations(store, bronze_d, run_ts, strict)
     R.silver_users_scd1(store, bronze_u, run_ts)
     silver_u = R.silver_users(bronze_u)
     silver_p = R.silver_properties(bronze_p)
@@ -123,6 +132,16 @@ def build(
     return R.store_fct_bookings(store, fact)
 
 
+def _destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime, strict: bool) -> DataFrame:
+    try:
+        return R.silver_destinations(store, bronze, run_ts)
+    except ValueError as err:
+        if strict:
+            raise
+        log.warning("destination upsert refused, stored table kept: %s", err)
+        return store.read_replaced("silver.silver_destinations")
+
+
 def daily_runs(first: dt.datetime, last: dt.datetime) -> Iterator[dt.datetime]:
     """Every midnight from ``first`` to ``last``, both included."""
     day = first

@@ -24,6 +24,8 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,6 +60,8 @@ def seed_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("dateFormat", "yyyy-MM-dd")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -91,25 +95,41 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def _versions(self, name: str) -> tuple[list[int], list[int]]:
-        """All version numbers in use, and the committed ones, in order."""
+    def _versions(self, name: str) -> tuple[list[int], dict[int, str]]:
+        """Version numbers in use, and the folder of each committed version.
+
+        A version folder is ``v=<number>`` or, for a write keyed by an outside
+        number such as a stream's batch id, ``v=<number>-<attempt>``; a retried
+        write takes a new attempt folder, so nothing is ever overwritten.
+        """
         loc = self.location(name)
         fs, p = self._fs(loc)
         if not fs.exists(p):
-            return [], []
-        used, committed = [], []
+            return [], {}
+        used, committed = set(), {}
         for status in fs.listStatus(p):
             entry = status.getPath().getName()
             if status.isDirectory() and entry.startswith(VERSION_PREFIX):
-                number = int(entry[len(VERSION_PREFIX):])
-                used.append(number)
-                if fs.exists(self._Path(f"{loc}/{entry}/_SUCCESS")):
-                    committed.append(number)
-        return sorted(used), sorted(committed)
+                number = int(entry[len(VERSION_PREFIX):].split("-")[0])
+                used.add(number)
+                if number not in committed and fs.exists(self._Path(f"{loc}/{entry}/_SUCCESS")):
+                    committed[number] = entry
+        return sorted(used), dict(sorted(committed.items()))
 
     @staticmethod
-    def _version_folder(number: int) -> str:
-        return f"{VERSION_PREFIX}{number:06d}"
+    def _version_folder(number: int, attempt: str | None = None) -> str:
+        base = f"{VERSION_PREFIX}{number:06d}"
+        return f"{base}-{attempt}" if attempt else base
+
+    def _next_folder(self, name: str, number: int | None) -> str:
+        if number is None:
+            used, _ = self._versions(name)
+            return self._version_folder((used[-1] if used else 0) + 1)
+        return self._version_folder(number, uuid.uuid4().hex[:8])
+
+    def is_committed(self, name: str, number: int) -> bool:
+        """True when version ``number`` has been committed."""
+        return number in self._versions(name)[1]
 
     def exists(self, name: str) -> bool:
         """True once the table has a committed state."""
@@ -130,24 +150,26 @@ class TableStore:
         return self.spark.read.parquet(loc)
 
     # -- replaced tables -----------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Store ``df`` as the table's next state; returns its version number."""
-        used, _ = self._versions(name)
-        number = (used[-1] if used else 0) + 1
-        df.write.mode("errorifexists").parquet(
-            f"{self.location(name)}/{self._version_folder(number)}"
-        )
-        return number
+    def replace(self, name: str, df: DataFrame, number: int | None = None) -> None:
+        """Store ``df`` as the table's next state.
+
+        Without ``number`` the state takes the next unused version number; with
+        it (e.g. a stream's batch id) the state is stored as that version.
+        """
+        folder = self._next_folder(name, number)
+        df.write.mode("errorifexists").parquet(f"{self.location(name)}/{folder}")
 
-    def current_version(self, name: str) -> int | None:
-        committed = self._versions(name)[1]
-        return committed[-1] if committed else None
+    def current_version(self, name: str, below: int | None = None) -> int | None:
+        """Newest committed version number (optionally only those below ``below``)."""
+        numbers = [n for n in self._versions(name)[1] if below is None or n < below]
+        return numbers[-1] if numbers else None
 
-    def read_replaced(self, name: str) -> DataFrame | None:
-        number = self.current_version(name)
+    def read_replaced(self, name: str, below: int | None = None) -> DataFrame | None:
+        number = self.current_version(name, below)
         if number is None:
             return None
-        return self.spark.read.parquet(f"{self.location(name)}/{self._version_folder(number)}")
+        folder = self._versions(name)[1][number]
+        return self.spark.read.parquet(f"{self.location(name)}/{folder}")
 
     def read(self, name: str) -> DataFrame | None:
         """Current state of an append or replaced table; None before the first write."""
@@ -155,66 +177,53 @@ class TableStore:
         return appended if appended is not None else self.read_replaced(name)
 
     # -- history tables ------------------------------------------------------
-    def replace_history(self, name: str, staged: DataFrame) -> int:
+    def replace_history(self, name: str, staged: DataFrame, number: int | None = None) -> None:
         """Commit a history run: ``staged`` carries a ``state`` column, open or closed.
 
         The open rows replace the current ones; the closed rows are added to the
         closed rows of every earlier committed version.  One write commits both.
         """
-        used, _ = self._versions(name)
-        number = (used[-1] if used else 0) + 1
+        folder = self._next_folder(name, number)
         (
             staged.write.mode("errorifexists")
             .partitionBy(STATE_COLUMN)
-            .parquet(f"{self.location(name)}/{self._version_folder(number)}")
+            .parquet(f"{self.location(name)}/{folder}")
         )
-        return number
 
-    def _history_paths(self, name: str) -> tuple[str | None, list[str]]:
-        committed = self._versions(name)[1]
+    def _history_paths(self, name: str, below: int | None = None) -> tuple[str | None, list[str]]:
+        committed = {n: f for n, f in self._versions(name)[1].items() if below is None or n < below}
         if not committed:
             return None, []
         loc = self.location(name)
-        newest = f"{loc}/{self._version_folder(committed[-1])}"
+        newest = f"{loc}/{committed[max(committed)]}"
         open_path = f"{newest}/{STATE_COLUMN}=open"
-        closed = [
-            f"{loc}/{self._version_folder(n)}/{STATE_COLUMN}=closed" for n in committed
-        ]
+        closed = [f"{loc}/{f}/{STATE_COLUMN}=closed" for f in committed.values()]
         return (
             open_path if self._exists(open_path) else None,
             [p for p in closed if self._exists(p)],
         )
 
-    def history_exists(self, name: str) -> bool:
-        return bool(self._versions(name)[1])
+    def history_exists(self, name: str, below: int | None = None) -> bool:
+        return any(below is None or n < below for n in self._versions(name)[1])
 
-    def read_history_open(self, name: str, schema: StructType | None = None) -> DataFrame | None:
-        """Open versions of the newest committed state (None before the first run)."""
-        if not self.history_exists(name):
-            return None
-        open_path, _ = self._history_paths(name)
-        if open_path is None:
-            return self._empty(schema) if schema is not None else None
-        return self.spark.read.parquet(open_path)
+    def read_history_open(self, name: str, below: int | None = None) -> DataFrame | None:
+        """Open versions of the newest committed state (None when there is none)."""
+        open_path, _ = self._history_paths(name, below)
+        return self.spark.read.parquet(open_path) if open_path else None
 
-    def read_history_closed(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+    def read_history_closed(self, name: str, below: int | None = None) -> DataFrame | None:
         """Every closed version committed so far (None when there is none)."""
-        _, closed = self._history_paths(name)
-        if not closed:
-            return self._empty(schema) if schema is not None else None
-        return self.spark.read.parquet(*closed)
+        _, closed = self._history_paths(name, below)
+        return self.spark.read.parquet(*closed) if closed else None
 
-    def read_history(self, name: str) -> DataFrame | None:
+    def read_history(self, name: str, below: int | None = None) -> DataFrame | None:
         """All versions, open and closed, of a history table."""
-        open_path, closed = self._history_paths(name)
+        open_path, closed = self._history_paths(name, below)
         paths = ([open_path] if open_path else []) + closed
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
 
-    def _empty(self, schema: StructType) -> DataFrame:
-        return self.spark.createDataFrame([], schema)
-
 
 def drop_state(df: DataFrame) -> DataFrame:
     """Remove the layout's ``state`` column if a reader picked it up."""
