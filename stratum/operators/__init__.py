@@ -27,6 +27,7 @@ from stratum.operators.ingest import (
     high_watermark_filter,
     load_stamp,
     not_null_gate,
+    spread_small_input,
     surrogate_keys,
     visible_as_of,
 )

@@ -24,6 +24,39 @@ def surrogate_keys(df: DataFrame, keys: Mapping[str, str | Sequence[str]]) -> Da
     return df.select(*made, *[F.col(c) for c in df.columns if c not in keys])
 
 
+#: Largest input that ``spread_small_input`` redistributes.
+SPREAD_MAX_BYTES = 2 * 1024**3
+
+
+def spread_small_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a scan of fewer files than cores over all cores.
+
+    Parquet splits a file only at row-group boundaries, so a source of a few
+    small files is scanned by a few tasks and the per-row work (hashing,
+    encoding, writing) runs on a few cores.  When the input has fewer files than
+    the default parallelism and is at most ``max_bytes`` in total, the rows are
+    redistributed round-robin.  A large input made of many files is returned as
+    it is, so it never pays for an extra shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        files = df.inputFiles()
+    except Exception:
+        return df
+    if not files or len(files) >= cores:
+        return df
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        if total > max_bytes:
+            return df
+    return df.repartition(cores)
+
+
 def load_stamp(df: DataFrame, run_ts: dt.datetime, name: str = "elt_load_time") -> DataFrame:
     """Append the run's load time, one value for the whole load."""
     return df.withColumn(name, F.lit(run_ts).cast("timestamp"))

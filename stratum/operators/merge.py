@@ -192,14 +192,10 @@ def scd1_soft_delete(
     )
     if check_unique:
         assert_unique_keys(src, key)
-    passes = F.coalesce(F.col(flag), F.lit(False))
-    kept = prev.where(~passes)
-    live = prev.where(passes)
-    joined = (
-        src.withColumn(S_MARK, F.lit(True)).alias("s")
-        .join(live.withColumn(T_MARK, F.lit(True)).alias("t"),
-              F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
-    )
+    kept = prev.where(~F.coalesce(F.col(flag), F.lit(False)))
+    # Pairs whose stored row is inactive are dropped after the join, so a
+    # soft-deleted key present in the source is neither updated nor re-inserted.
+    joined = reconcile_join(src, prev, key, flag)
     changed = F.col(T_MARK).isNotNull() & row_change_flag(check_cols)
     merged = joined.select(
         *[column_survivorship(c, defaults.get(c)).alias(c) for c in columns],

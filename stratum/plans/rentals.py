@@ -46,6 +46,7 @@ from stratum.operators.ingest import (
     high_watermark,
     high_watermark_filter,
     load_stamp,
+    spread_small_input,
     surrogate_keys,
 )
 from stratum.operators.merge import merge_update_columns, scd1_soft_delete
@@ -56,7 +57,7 @@ from stratum.operators.quality import (
     schema_drift_guard,
 )
 from stratum.operators.star import bounded_broadcast
-from stratum.sources.tables import TableStore, seed_load, view_publish
+from stratum.sources.tables import STATE_COLUMN, TableStore, seed_load, view_publish
 
 # -- declared schemas ----------------------------------------------------------
 
@@ -243,7 +244,7 @@ def bronze_incremental(
         mark, stored_rows = high_watermark(prev, entity.cursor)
         if stored_rows > 0:
             rows_src = high_watermark_filter(rows_src, mark, entity.cursor)
-    rows = bronze_rows(rows_src, entity, run_ts)
+    rows = bronze_rows(spread_small_input(rows_src), entity, run_ts)
     if prev is not None:
         rows = schema_drift_guard(rows, prev)
     store.append(entity.bronze, rows)
@@ -353,7 +354,10 @@ def snapshot(
         staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
                             run_ts, hard_deletes)
     store.replace_history(name, staged, number)
-    return store.read_history(name)
+    history = store.read_history(name)
+    if history is None:
+        return staged.drop(STATE_COLUMN).limit(0)
+    return history
 
 
 # -- gold ------------------------------------------------------------------------
