@@ -24,19 +24,23 @@ def surrogate_keys(df: DataFrame, keys: Mapping[str, str | Sequence[str]]) -> Da
     return df.select(*made, *[F.col(c) for c in df.columns if c not in keys])
 
 
-#: Largest input that ``spread_small_input`` redistributes.
+#: Smallest and largest input that ``spread_small_input`` redistributes.
+SPREAD_MIN_BYTES = 4 * 1024**2
 SPREAD_MAX_BYTES = 2 * 1024**3
 
 
-def spread_small_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+def spread_small_input(
+    df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES, max_bytes: int = SPREAD_MAX_BYTES
+) -> DataFrame:
     """Spread a scan of fewer files than cores over all cores.
 
     Parquet splits a file only at row-group boundaries, so a source of a few
     small files is scanned by a few tasks and the per-row work (hashing,
     encoding, writing) runs on a few cores.  When the input has fewer files than
-    the default parallelism and is at most ``max_bytes`` in total, the rows are
-    redistributed round-robin.  A large input made of many files is returned as
-    it is, so it never pays for an extra shuffle.
+    the default parallelism and holds between ``min_bytes`` and ``max_bytes``,
+    the rows are redistributed round-robin.  A large input made of many files
+    is returned as it is, so it never pays for an extra shuffle, and so is a
+    tiny one, which would only be written as many tiny files.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -54,7 +58,7 @@ def spread_small_input(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> Data
         total += path.getFileSystem(conf).getFileStatus(path).getLen()
         if total > max_bytes:
             return df
-    return df.repartition(cores)
+    return df.repartition(cores) if total >= min_bytes else df
 
 
 def load_stamp(df: DataFrame, run_ts: dt.datetime, name: str = "elt_load_time") -> DataFrame:

@@ -386,60 +386,17 @@ def hosts_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def warehouse_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole build run once a day over the span; the booking fact after the last run."""
+    """The whole build run once a day over the span; the booking fact after the last run.
+
+    Every day's run loads bronze and updates the silver tables and histories;
+    the gold views and the fact, which keep no state, are published after the
+    last run.
+    """
     store = _store(spark, "warehouse_daily_replay")
     sources = W.read_sources(spark, sf_dir)
     W.replay_days(
         W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
-        lambda run_ts: W.build(store, W.sources_as_of(sources, run_ts), run_ts),
+        lambda run_ts: W.build(store, W.sources_as_of(sources, run_ts), run_ts,
+                               publish=run_ts == REPLAY_LAST),
     )
     return store.read_replaced("gold.fct_bookings")
-
-
-# -- streams ---------------------------------------------------------------------
-
-#: Columns kept by the streaming booking-status upsert, in order.
-BOOKING_STATUS_COLUMNS = ("booking_id_sk", "booking_id", "user_id", "property_id", "check_in",
-                          "check_out", "guests_count", "total_amount", "status", "created_at",
-                          "updated_at")
-
-
-def _booking_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
-    from stratum.streaming.loads import file_stream
-
-    schema = _src(spark, sf_dir, "bookings").schema
-    return file_stream(spark, sf_dir, schema, pattern="src_bookings.parquet")
-
-
-def bookings_stream_append(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze bookings loaded as a file stream until no file is left."""
-    from stratum.streaming.loads import stream_append
-
-    store = _store(spark, "bookings_stream_append")
-    out = store.location("bronze.bronze_bookings")
-    stream_append(_booking_stream(spark, sf_dir), R.BOOKINGS.keys, out,
-                  store.location("_checkpoints.bronze_bookings"))
-    return spark.read.parquet(out)
-
-
-def bookings_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Streaming upsert of booking status and ``updated_at``, newest row per booking per batch."""
-    from stratum.streaming.loads import stream_upsert
-
-    store = _store(spark, "bookings_stream_upsert")
-    name = "silver.booking_status"
-    stream_upsert(_booking_stream(spark, sf_dir), {"booking_id_sk": "booking_id"},
-                  "booking_id_sk", "updated_at", ["status", "updated_at"],
-                  BOOKING_STATUS_COLUMNS, store, name,
-                  store.location("_checkpoints.booking_status"))
-    return store.read_replaced(name)
-
-
-def bookings_stream_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Streaming Type-2 booking history; absence from a micro-batch closes nothing."""
-    from stratum.streaming.loads import stream_scd2
-
-    store = _store(spark, "bookings_stream_scd2")
-    stream_scd2(_booking_stream(spark, sf_dir), R.BOOKINGS, store,
-                store.location("_checkpoints.bookings_scd2"))
-    return store.read_history(R.BOOKINGS.history)

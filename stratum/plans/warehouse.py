@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,18 @@ def read_sources(spark: SparkSession, folder: str, customer_csv: str | None = No
     )
 
 
+def concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps at once and return their results in order.
+
+    Each step submits its own Spark jobs from its own thread; Spark schedules
+    them side by side, so small jobs do not leave the cluster idle.  The first
+    failure is raised once every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def build_star(
     store: TableStore,
     sources: RentalSources,
@@ -61,19 +74,28 @@ def build_star(
     strict: bool = False,
 ) -> DataFrame:
     """The datasets the booking fact needs, then the fact; returns the stored fact."""
-    bronze_b = R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window)
-    bronze_p = R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window)
-    bronze_h = R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window)
-    bronze_d = R.bronze_destinations(store, sources.destinations, run_ts)
-    silver_d = _destinations(store, bronze_d, run_ts, strict)
-    R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts)
-    R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts)
-    R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts)
+    bronze_b, bronze_p, bronze_h, bronze_d = concurrently(
+        lambda: R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window),
+        lambda: R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window),
+        lambda: R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window),
+        lambda: R.bronze_destinations(store, sources.destinations, run_ts),
+    )
+    silver_d, *_ = concurrently(
+        lambda: _destinations(store, bronze_d, run_ts, strict),
+        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
+        lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts),
+        lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts),
+    )
+    return publish_fact(store, silver_d)
+
+
+def publish_fact(store: TableStore, silver_destinations: DataFrame) -> DataFrame:
+    """Rebuild ``gold.fct_bookings`` from the open versions of the stored histories."""
     fact = R.fct_bookings(
         store.read_history_open(R.BOOKINGS.history),
         store.read_history_open(R.PROPERTIES.history),
         store.read_history_open(R.HOSTS.history),
-        silver_d,
+        silver_destinations,
     )
     return R.store_fct_bookings(store, fact)
 
@@ -86,50 +108,54 @@ def build(
     dim_users_current_only: bool = True,
     dim_users_table: bool = False,
     strict: bool = False,
-) -> DataFrame:
+    publish: bool = True,
+) -> DataFrame | None:
     """One full warehouse run; returns the stored booking fact.
 
-    Order: the five bronze loads (and the customer list), the silver
-    destination and Type-1 user merges, the four histories, the dimension
-    views, and finally the fact, so nothing reads a history before it is built.
+    Order: the five bronze loads (and the customer list), then the silver
+    destination and Type-1 user merges and the four histories, then the
+    dimension views and the fact, so nothing reads a history before it is
+    built.  Steps of one stage are independent and run concurrently.
 
     The destination upsert refuses an extract whose keys repeat, since a stored
     row would match several source rows.  With ``strict`` that ends the run;
     otherwise the stored destination table is kept unchanged, the refusal is
     logged, and the rest of the build uses the stored table.
+
+    With ``publish`` off, the stateless gold layer (views and fact) is skipped;
+    a backfill publishes it once, after its last run.
     """
+    loads = [
+        lambda: R.bronze_incremental(store, sources.users, R.USERS, run_ts, window),
+        lambda: R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window),
+        lambda: R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window),
+        lambda: R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window),
+        lambda: R.bronze_destinations(store, sources.destinations, run_ts),
+    ]
     if sources.customer_csv:
-        R.customer_list_load(store, sources.customer_csv)
-    bronze_u = R.bronze_incremental(store, sources.users, R.USERS, run_ts, window)
-    bronze_b = R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window)
-    bronze_p = R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window)
-    bronze_h = R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window)
-    bronze_d = R.bronze_destinations(store, sources.destinations, run_ts)
-
-    silver_d = _destinations(store, bronze_d, run_ts, strict)
-    R.silver_users_scd1(store, bronze_u, run_ts)
+        loads.append(lambda: R.customer_list_load(store, sources.customer_csv))
+    bronze_u, bronze_b, bronze_p, bronze_h, bronze_d = concurrently(*loads)[:5]
+
     silver_u = R.silver_users(bronze_u)
     silver_p = R.silver_properties(bronze_p)
     silver_h = R.silver_hosts(bronze_h)
-
-    users_hist = R.snapshot(store, R.USERS, silver_u, run_ts)
-    R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts)
-    R.snapshot(store, R.PROPERTIES, silver_p, run_ts)
-    R.snapshot(store, R.HOSTS, silver_h, run_ts)
+    silver_d, _, users_hist, *_ = concurrently(
+        lambda: _destinations(store, bronze_d, run_ts, strict),
+        lambda: R.silver_users_scd1(store, bronze_u, run_ts),
+        lambda: R.snapshot(store, R.USERS, silver_u, run_ts),
+        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
+        lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts),
+        lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts),
+    )
+    if not publish:
+        return None
 
     R.dim_users(users_hist, dim_users_current_only)
     R.dim_properties(silver_p)
     R.dim_hosts(silver_h)
     R.dim_destinations(silver_d)
     R.dim_users_table(store, silver_u, dim_users_table)
-
-    fact = R.fct_bookings(
-        store.read_history_open(R.BOOKINGS.history),
-        store.read_history_open(R.PROPERTIES.history),
-        store.read_history_open(R.HOSTS.history),
-        silver_d,
-    )
-    return R.store_fct_bookings(store, fact)
+    return publish_fact(store, silver_d)
 
 
 def _destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime, strict: bool) -> DataFrame:
