@@ -25,6 +25,7 @@ from stratum.operators.ingest import (
     event_window_filter,
     high_watermark,
     high_watermark_filter,
+    incremental_append,
     load_stamp,
     not_null_gate,
     spread_small_input,
@@ -56,6 +57,7 @@ from stratum.operators.quality import (
     schema_contract,
     schema_drift_guard,
     source_freshness,
+    store_failures,
 )
 from stratum.operators.star import bounded_broadcast, current_dimension_join, lookup_join
 

@@ -119,3 +119,32 @@ def visible_as_of(
     if include_null:
         cond = cond | F.col(col).isNull()
     return df.where(cond)
+
+
+def incremental_append(
+    store,
+    name: str,
+    rows: DataFrame,
+    cursor: str,
+    prepare=None,
+) -> DataFrame:
+    """Append the rows whose cursor is above the stored table's high-water mark.
+
+    The first call (no table, or an empty one) stores every row.  ``prepare``
+    turns the admitted source rows into table rows (keys, load time, contract);
+    a load whose columns differ from the stored table is refused before any
+    write.  Returns the table after the append.
+    """
+    from stratum.operators.quality import schema_drift_guard
+
+    prev = store.read_appended(name)
+    admitted = rows
+    if prev is not None:
+        mark, stored_rows = high_watermark(prev, cursor)
+        if stored_rows > 0:
+            admitted = high_watermark_filter(rows, mark, cursor)
+    out = prepare(admitted) if prepare is not None else admitted
+    if prev is not None:
+        out = schema_drift_guard(out, prev)
+    store.append(name, out)
+    return store.read_appended(name)

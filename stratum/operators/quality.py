@@ -101,6 +101,13 @@ def raise_on_errors(summary_rows: Sequence) -> None:
         raise QualityFailure("error-severity checks failed: " + ", ".join(failed))
 
 
+def store_failures(store, check_name: str, failures: DataFrame, namespace: str = "_data_quality") -> DataFrame:
+    """Store a check's result for audit, replacing the previous one; returns the stored rows."""
+    name = f"{namespace}.{check_name}"
+    store.replace(name, failures)
+    return store.read_replaced(name)
+
+
 def source_freshness(
     df: DataFrame,
     loaded_at: str,

@@ -23,6 +23,7 @@ from stratum.operators.quality import (
     check_summary,
     check_unique,
     source_freshness,
+    store_failures,
 )
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
@@ -279,8 +280,7 @@ def _checked_bronze(spark: SparkSession, sf_dir: str, label: str) -> tuple[Table
 
 
 def _stored_check(store: TableStore, name: str, failures: DataFrame) -> DataFrame:
-    store.replace(f"_data_quality.{name}", failures)
-    return store.read_replaced(f"_data_quality.{name}")
+    return store_failures(store, name, failures)
 
 
 USER_CHECKS = (

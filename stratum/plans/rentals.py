@@ -43,8 +43,7 @@ from stratum.operators.cleanse import (
 from stratum.operators.history import current_version_filter, scd2_check, scd2_timestamp
 from stratum.operators.ingest import (
     event_window_filter,
-    high_watermark,
-    high_watermark_filter,
+    incremental_append,
     load_stamp,
     spread_small_input,
     surrogate_keys,
@@ -54,10 +53,15 @@ from stratum.operators.quality import (
     compare_columns,
     key_constraints,
     schema_contract,
-    schema_drift_guard,
 )
 from stratum.operators.star import bounded_broadcast
-from stratum.sources.tables import STATE_COLUMN, TableStore, seed_load, view_publish
+from stratum.sources.tables import (
+    STATE_COLUMN,
+    TableStore,
+    seed_load,
+    table_rebuild,
+    view_publish,
+)
 
 # -- declared schemas ----------------------------------------------------------
 
@@ -239,22 +243,15 @@ def bronze_incremental(
     rows_src = src
     if window is not None:
         rows_src = event_window_filter(rows_src, entity.cursor, *window)
-    prev = store.read_appended(entity.bronze)
-    if prev is not None:
-        mark, stored_rows = high_watermark(prev, entity.cursor)
-        if stored_rows > 0:
-            rows_src = high_watermark_filter(rows_src, mark, entity.cursor)
-    rows = bronze_rows(spread_small_input(rows_src), entity, run_ts)
-    if prev is not None:
-        rows = schema_drift_guard(rows, prev)
-    store.append(entity.bronze, rows)
-    return store.read_appended(entity.bronze)
+    return incremental_append(
+        store, entity.bronze, rows_src, entity.cursor,
+        prepare=lambda admitted: bronze_rows(spread_small_input(admitted), entity, run_ts),
+    )
 
 
 def bronze_destinations(store: TableStore, src: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Full reload of the destination extract; each run replaces the table."""
-    store.replace(DESTINATIONS.bronze, bronze_rows(src, DESTINATIONS, run_ts))
-    return store.read_replaced(DESTINATIONS.bronze)
+    return table_rebuild(store, DESTINATIONS.bronze, bronze_rows(src, DESTINATIONS, run_ts))
 
 
 def customer_list_load(store: TableStore, csv_path: str) -> DataFrame:
@@ -328,6 +325,19 @@ def silver_users_scd1(
 
 # -- history ---------------------------------------------------------------------
 
+#: Closed-row folders a history accumulates before a run compacts them.
+COMPACT_AFTER = 24
+
+
+def compact_closed(staged: DataFrame, closed_prev: DataFrame) -> DataFrame:
+    """Fold every stored closed row and this run's closed rows into one base partition."""
+    is_closed = F.col(STATE_COLUMN) == F.lit("closed")
+    folded = staged.withColumn(
+        STATE_COLUMN, F.when(is_closed, F.lit("base")).otherwise(F.col(STATE_COLUMN))
+    )
+    return folded.unionByName(closed_prev.withColumn(STATE_COLUMN, F.lit("base")))
+
+
 def snapshot(
     store: TableStore,
     entity: Entity,
@@ -335,11 +345,14 @@ def snapshot(
     run_ts: dt.datetime,
     hard_deletes: bool = True,
     number: int | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Apply one run of an entity's Type-2 history and store it; returns all versions.
 
     ``number`` stores the run as that version (a stream passes its batch id);
-    the run then applies to the newest version below it.
+    the run then applies to the newest version below it.  Once readers would
+    list ``compact_after`` folders of closed rows, the run also rewrites all
+    closed rows into one base partition.
     """
     name = entity.history
     exists = store.history_exists(name, below=number)
@@ -353,6 +366,8 @@ def snapshot(
     else:
         staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
                             run_ts, hard_deletes)
+    if closed_prev is not None and store.closed_parts(name, below=number) >= compact_after:
+        staged = compact_closed(staged, closed_prev)
     store.replace_history(name, staged, number)
     history = store.read_history(name)
     if history is None:
@@ -436,5 +451,4 @@ def fct_bookings(
 
 def store_fct_bookings(store: TableStore, fact: DataFrame) -> DataFrame:
     """Replace ``gold.fct_bookings`` in full and return the stored rows."""
-    store.replace("gold.fct_bookings", fact)
-    return store.read_replaced("gold.fct_bookings")
+    return table_rebuild(store, "gold.fct_bookings", fact)

@@ -17,6 +17,9 @@ layouts cover every kind of table the pipeline keeps:
   open rows of the newest version are current; closed rows are immutable and
   accumulate across versions.  A run therefore rewrites only the open rows,
   which are one per key, and appends the rows it closes, in one atomic write.
+  Now and then a run also compacts: it writes every closed row so far as a
+  ``base`` partition, and readers start from the newest base, so the number of
+  folders a reader lists stays bounded however many runs there were.
 
 Folders are listed through Hadoop's FileSystem API, so the same code runs on a
 local disk, HDFS or an object store.
@@ -191,18 +194,35 @@ class TableStore:
         )
 
     def _history_paths(self, name: str, below: int | None = None) -> tuple[str | None, list[str]]:
+        """The newest open rows, and the closed rows: the newest base plus closed parts after it."""
         committed = {n: f for n, f in self._versions(name)[1].items() if below is None or n < below}
         if not committed:
             return None, []
         loc = self.location(name)
         newest = f"{loc}/{committed[max(committed)]}"
         open_path = f"{newest}/{STATE_COLUMN}=open"
-        closed = [f"{loc}/{f}/{STATE_COLUMN}=closed" for f in committed.values()]
+        base_from = None
+        for n in sorted(committed, reverse=True):
+            if self._exists(f"{loc}/{committed[n]}/{STATE_COLUMN}=base"):
+                base_from = n
+                break
+        closed = []
+        if base_from is not None:
+            closed.append(f"{loc}/{committed[base_from]}/{STATE_COLUMN}=base")
+        closed += [
+            f"{loc}/{f}/{STATE_COLUMN}=closed"
+            for n, f in committed.items()
+            if base_from is None or n > base_from
+        ]
         return (
             open_path if self._exists(open_path) else None,
             [p for p in closed if self._exists(p)],
         )
 
+    def closed_parts(self, name: str, below: int | None = None) -> int:
+        """Number of folders a reader lists for the closed rows of a history."""
+        return len(self._history_paths(name, below)[1])
+
     def history_exists(self, name: str, below: int | None = None) -> bool:
         return any(below is None or n < below for n in self._versions(name)[1])
 
@@ -225,6 +245,12 @@ class TableStore:
         return self.spark.read.parquet(*paths)
 
 
+def table_rebuild(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Replace a table with a query's result and return the stored rows."""
+    store.replace(name, df)
+    return store.read_replaced(name)
+
+
 def drop_state(df: DataFrame) -> DataFrame:
     """Remove the layout's ``state`` column if a reader picked it up."""
     return df.drop(STATE_COLUMN) if STATE_COLUMN in df.columns else df

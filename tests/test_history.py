@@ -150,3 +150,18 @@ def test_scd1_survivorship_soft_delete_and_no_reactivation(spark):
     got3 = {r["k"]: r["is_active"] for r in t3.collect()}
     assert got3 == {"u1": True, "u2": True, "u3": False, "u4": False}
     assert t3.count() == 4
+
+
+def test_compaction_keeps_every_version(spark):
+    states = [{"k1": ("x", i), "k2": ("y", i % 2)} for i in range(7)]
+    plain = TableStore(spark, new_run_folder(spark, "history-plain"))
+    packed = TableStore(spark, new_run_folder(spark, "history-packed"))
+    runs = [dt.datetime(2023, 8, d, tzinfo=UTC) for d in range(1, 8)]
+    for state, run in zip(states, runs):
+        src = spark.createDataFrame([(k, a, b) for k, (a, b) in state.items()], "k string, a string, b int")
+        snapshot(plain, CHECKED, src, run)
+        snapshot(packed, CHECKED, src, run, compact_after=2)
+    a = sorted(tuple(r) for r in plain.read_history(CHECKED.history).collect())
+    b = sorted(tuple(r) for r in packed.read_history(CHECKED.history).collect())
+    assert a == b and len(a) == 14
+    assert packed.closed_parts(CHECKED.history) <= 3
