@@ -355,9 +355,7 @@ def snapshot(
     closed rows into one base partition.
     """
     name = entity.history
-    exists = store.history_exists(name, below=number)
-    open_prev = store.read_history_open(name, below=number) if exists else None
-    closed_prev = store.read_history_closed(name, below=number) if exists else None
+    open_prev, closed_prev, closed_parts = store.history_state(name, below=number)
     if open_prev is None and closed_prev is not None:
         open_prev = closed_prev.limit(0)
     if entity.history_strategy == "timestamp":
@@ -366,7 +364,7 @@ def snapshot(
     else:
         staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
                             run_ts, hard_deletes)
-    if closed_prev is not None and store.closed_parts(name, below=number) >= compact_after:
+    if closed_prev is not None and closed_parts >= compact_after:
         staged = compact_closed(staged, closed_prev)
     store.replace_history(name, staged, number)
     history = store.read_history(name)

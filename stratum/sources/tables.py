@@ -98,27 +98,32 @@ class TableStore:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
+    def _glob(self, pattern: str) -> list:
+        fs, p = self._fs(pattern)
+        found = fs.globStatus(p)
+        return list(found) if found is not None else []
+
     def _versions(self, name: str) -> tuple[list[int], dict[int, str]]:
         """Version numbers in use, and the folder of each committed version.
 
         A version folder is ``v=<number>`` or, for a write keyed by an outside
         number such as a stream's batch id, ``v=<number>-<attempt>``; a retried
-        write takes a new attempt folder, so nothing is ever overwritten.
+        write takes a new attempt folder, so nothing is ever overwritten.  Two
+        glob listings answer the question, however many versions there are.
         """
         loc = self.location(name)
-        fs, p = self._fs(loc)
-        if not fs.exists(p):
-            return [], {}
         used, committed = set(), {}
-        for status in fs.listStatus(p):
-            entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith(VERSION_PREFIX):
-                number = int(entry[len(VERSION_PREFIX):].split("-")[0])
-                used.add(number)
-                if number not in committed and fs.exists(self._Path(f"{loc}/{entry}/_SUCCESS")):
-                    committed[number] = entry
+        for status in self._glob(f"{loc}/{VERSION_PREFIX}*"):
+            used.add(self._number(status.getPath().getName()))
+        for status in self._glob(f"{loc}/{VERSION_PREFIX}*/_SUCCESS"):
+            folder = status.getPath().getParent().getName()
+            committed.setdefault(self._number(folder), folder)
         return sorted(used), dict(sorted(committed.items()))
 
+    @staticmethod
+    def _number(folder: str) -> int:
+        return int(folder[len(VERSION_PREFIX):].split("-")[0])
+
     @staticmethod
     def _version_folder(number: int, attempt: str | None = None) -> str:
         base = f"{VERSION_PREFIX}{number:06d}"
@@ -199,25 +204,33 @@ class TableStore:
         if not committed:
             return None, []
         loc = self.location(name)
-        newest = f"{loc}/{committed[max(committed)]}"
-        open_path = f"{newest}/{STATE_COLUMN}=open"
-        base_from = None
-        for n in sorted(committed, reverse=True):
-            if self._exists(f"{loc}/{committed[n]}/{STATE_COLUMN}=base"):
-                base_from = n
-                break
+        states: dict[str, set[str]] = {}
+        for status in self._glob(f"{loc}/{VERSION_PREFIX}*/{STATE_COLUMN}=*"):
+            path = status.getPath()
+            states.setdefault(path.getParent().getName(), set()).add(path.getName())
+        newest = committed[max(committed)]
+        open_path = f"{loc}/{newest}/{STATE_COLUMN}=open"
+        bases = [n for n, f in committed.items() if f"{STATE_COLUMN}=base" in states.get(f, ())]
+        base_from = max(bases) if bases else None
         closed = []
         if base_from is not None:
             closed.append(f"{loc}/{committed[base_from]}/{STATE_COLUMN}=base")
         closed += [
             f"{loc}/{f}/{STATE_COLUMN}=closed"
             for n, f in committed.items()
-            if base_from is None or n > base_from
+            if (base_from is None or n > base_from) and f"{STATE_COLUMN}=closed" in states.get(f, ())
         ]
-        return (
-            open_path if self._exists(open_path) else None,
-            [p for p in closed if self._exists(p)],
-        )
+        has_open = f"{STATE_COLUMN}=open" in states.get(newest, ())
+        return (open_path if has_open else None), closed
+
+    def history_state(
+        self, name: str, below: int | None = None
+    ) -> tuple[DataFrame | None, DataFrame | None, int]:
+        """Open rows, closed rows and the number of closed-row folders, from one listing."""
+        open_path, closed = self._history_paths(name, below)
+        open_rows = self.spark.read.parquet(open_path) if open_path else None
+        closed_rows = self.spark.read.parquet(*closed) if closed else None
+        return open_rows, closed_rows, len(closed)
 
     def closed_parts(self, name: str, below: int | None = None) -> int:
         """Number of folders a reader lists for the closed rows of a history."""
