@@ -8,9 +8,12 @@ and a restart from the same checkpoint picks up only new files.
 
 from stratum.streaming.loads import (
     file_stream,
+    scd2_batch_writer,
     stream_append,
     stream_scd2,
     stream_upsert,
+    upsert_batch_writer,
 )
 
-__all__ = ["file_stream", "stream_append", "stream_upsert", "stream_scd2"]
+__all__ = ["file_stream", "stream_append", "stream_upsert", "stream_scd2",
+           "upsert_batch_writer", "scd2_batch_writer"]

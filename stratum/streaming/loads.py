@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,24 +61,20 @@ def stream_append(
         raise query.exception()
 
 
-def stream_upsert(
-    stream: DataFrame,
-    keys: Mapping[str, str],
+def upsert_batch_writer(
+    store: TableStore,
+    name: str,
     key: str,
     order: str,
     update_cols: Sequence[str],
     columns: Sequence[str],
-    store: TableStore,
-    name: str,
-    checkpoint: str,
-) -> None:
-    """Per micro-batch: newest row per key, then an upsert of ``update_cols``.
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of ``stream_upsert``.
 
     Batch ``n`` reads the state stored for the newest batch before it and stores
     its own as version ``n + 1``; a replayed batch whose state is already
     committed is skipped, so a replay changes nothing.
     """
-    rows = surrogate_keys(stream, keys)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         number = batch_id + 1
@@ -88,6 +84,27 @@ def stream_upsert(
         merged = upsert_columns(store.read_replaced(name, below=number), latest, key, update_cols)
         store.replace(name, merged, number)
 
+    return apply
+
+
+def scd2_batch_writer(
+    store: TableStore, entity: Entity, columns: Sequence[str] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function of ``stream_scd2``; replays of a committed batch are skipped."""
+    cols = list(columns or entity.silver_columns)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        number = batch_id + 1
+        if store.is_committed(entity.history, number):
+            return
+        latest = latest_per_key(batch, entity.key, entity.dedup_order).select(*cols)
+        run_ts = dt.datetime.now(dt.timezone.utc)
+        snapshot(store, entity, latest, run_ts, hard_deletes=False, number=number)
+
+    return apply
+
+
+def _run(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (
         rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -99,6 +116,26 @@ def stream_upsert(
         raise query.exception()
 
 
+def stream_upsert(
+    stream: DataFrame,
+    keys: Mapping[str, str],
+    key: str,
+    order: str,
+    update_cols: Sequence[str],
+    columns: Sequence[str],
+    store: TableStore,
+    name: str,
+    checkpoint: str,
+) -> None:
+    """Per micro-batch: newest row per key, then an upsert of ``update_cols``.
+
+    New keys are inserted whole; known keys get only ``update_cols``
+    overwritten; nothing is deleted.  See ``upsert_batch_writer`` for replays.
+    """
+    writer = upsert_batch_writer(store, name, key, order, update_cols, columns)
+    _run(surrogate_keys(stream, keys), writer, checkpoint)
+
+
 def stream_scd2(
     stream: DataFrame,
     entity: Entity,
@@ -112,23 +149,4 @@ def stream_scd2(
     A micro-batch is not the whole source, so a key missing from it is never
     closed.  Replays of a committed batch are skipped.
     """
-    rows = _bronze(stream, entity.keys, stamp)
-    cols = list(columns or entity.silver_columns)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if store.is_committed(entity.history, number):
-            return
-        latest = latest_per_key(batch, entity.key, entity.dedup_order).select(*cols)
-        run_ts = dt.datetime.now(dt.timezone.utc)
-        snapshot(store, entity, latest, run_ts, hard_deletes=False, number=number)
-
-    query = (
-        rows.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    _run(_bronze(stream, entity.keys, stamp), scd2_batch_writer(store, entity, columns), checkpoint)
