@@ -28,7 +28,7 @@ from stratum.operators.quality import (
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
 from stratum.session import new_run_folder
-from stratum.sources.tables import TableStore, source_scan, view_publish
+from stratum.sources.tables import TableStore, source_scan, table_rebuild, view_publish
 
 UTC = dt.timezone.utc
 #: Run time of single-run jobs.
@@ -333,6 +333,34 @@ def users_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.read_replaced("_data_quality.summary")
 
 
+#: Accepted booking statuses, exactly as written.
+BOOKING_STATUSES = ["pending", "confirmed", "cancelled", "completed"]
+
+BOOKING_CHECKS = (
+    ("not_null_bronze_bookings_booking_id", "error", lambda b: check_not_null(b, "booking_id")),
+    ("not_null_bronze_bookings_created_at", "warn", lambda b: check_not_null(b, "created_at")),
+    ("not_null_bronze_bookings_updated_at", "warn", lambda b: check_not_null(b, "updated_at")),
+    ("accepted_values_bronze_bookings_status", "warn",
+     lambda b: check_accepted_values(b, "status", BOOKING_STATUSES)),
+)
+
+
+def bookings_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Data tests on bronze bookings: failure count and pass, warn or error per check.
+
+    A NULL booking id is an error; a missing creation or update time and a
+    status outside the four known values (case and blanks count) are warnings.
+    Each check's failures are stored for audit.
+    """
+    store = _store(spark, "bookings_test_summary")
+    bronze = R.bronze_incremental(store, _src(spark, sf_dir, "bookings"), R.BOOKINGS, RUN_TS)
+    checks = [
+        Check(name, severity, _stored_check(store, name, make(bronze)))
+        for name, severity, make in BOOKING_CHECKS
+    ]
+    return table_rebuild(store, "_data_quality.bookings_summary", check_summary(checks))
+
+
 def users_source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Age of the newest user ``created_at`` in the development window, graded."""
     return source_freshness(
