@@ -40,15 +40,24 @@ def phone_standardize(phone: str | Column) -> Column:
 
 
 def register_phone_function(
-    spark: SparkSession, namespace: str = "udfs", name: str = "phn_number_format"
+    spark: SparkSession,
+    namespace: str = "udfs",
+    name: str = "phn_number_format",
+    location: str | None = None,
 ) -> str:
     """Register the standardization as a deterministic SQL function.
 
     The function is a SQL expression, not Python code, so Catalyst inlines it
-    into the calling query.  Returns the qualified name, e.g.
-    ``udfs.phn_number_format``.
+    into the calling query.  A namespace that does not exist yet is created at
+    ``location`` (by default under the cluster's shared checkpoint folder).
+    Returns the qualified name, e.g. ``udfs.phn_number_format``.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    if not spark.catalog.databaseExists(namespace):
+        if location is None:
+            from stratum.session import shared_folder
+
+            location = f"{shared_folder(spark)}/stratum/catalog/{namespace}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     spark.sql(
         f"CREATE OR REPLACE FUNCTION {namespace}.{name}(phone_number STRING) "
         f"RETURNS STRING DETERMINISTIC RETURN {PHONE_FORMAT_SQL}"

@@ -30,7 +30,6 @@ from stratum.operators.ingest import (
     not_null_gate,
     spread_small_input,
     surrogate_keys,
-    visible_as_of,
 )
 from stratum.operators.merge import (
     change_stamp,

@@ -111,16 +111,6 @@ def not_null_gate(df: DataFrame, col: str, message: str | None = None) -> DataFr
     return df.withColumn(col, F.when(F.col(col).isNull(), F.raise_error(F.lit(text))).otherwise(F.col(col)))
 
 
-def visible_as_of(
-    df: DataFrame, col: str, as_of: dt.datetime, include_null: bool = False
-) -> DataFrame:
-    """Rows an extract taken at ``as_of`` holds: event time strictly before it."""
-    cond = F.col(col) < F.lit(as_of).cast("timestamp")
-    if include_null:
-        cond = cond | F.col(col).isNull()
-    return df.where(cond)
-
-
 def incremental_append(
     store,
     name: str,

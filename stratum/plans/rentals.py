@@ -17,7 +17,7 @@ Stored tables go through a ``TableStore``; the names below are its table names.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ from stratum.operators.quality import (
     key_constraints,
     schema_contract,
 )
-from stratum.operators.star import bounded_broadcast
+from stratum.operators.star import current_dimension_join, lookup_join
 from stratum.sources.tables import (
     STATE_COLUMN,
     TableStore,
@@ -116,7 +116,6 @@ class Entity:
     history_strategy: str | None = None
     contract: StructType | None = None
     source_schema: StructType | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def key(self) -> str:
@@ -420,20 +419,15 @@ def fct_bookings(
     unknown listing keeps its row with NULL host, destination and price; a
     destination stored twice gives two rows.
     """
-    listing = properties.where(F.col("record_end_date").isNull()).select(
+    listing = current_version_filter(properties).select(
         F.col("property_id_sk").alias("l_property_id_sk"),
         F.col("host_id_sk").alias("l_host_id_sk"),
         F.col("destination_id_sk").alias("l_destination_id_sk"),
         F.col("base_price").alias("l_base_price"),
     )
-    host = hosts.where(F.col("record_end_date").isNull()).select(
-        F.col("host_id_sk").alias("h_host_id_sk"))
-    dest = destinations.select(F.col("destination_id_sk").alias("d_destination_id_sk"))
-    dest = bounded_broadcast(dest, destination_broadcast_rows)
-    listing = (
-        listing.join(host, F.col("l_host_id_sk") == F.col("h_host_id_sk"), "left")
-        .join(dest, F.col("l_destination_id_sk") == F.col("d_destination_id_sk"), "left")
-    )
+    listing = current_dimension_join(listing, hosts, "l_host_id_sk", "host_id_sk", [], prefix="h_")
+    listing = lookup_join(listing, destinations, "l_destination_id_sk", "destination_id_sk", [],
+                          prefix="d_", broadcast_max_rows=destination_broadcast_rows)
     fact = current_version_filter(bookings).join(
         listing, F.col("property_id_sk") == F.col("l_property_id_sk"), "left"
     )

@@ -80,21 +80,37 @@ def build_star(
         lambda: R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window),
         lambda: R.bronze_destinations(store, sources.destinations, run_ts),
     )
-    silver_d, *_ = concurrently(
+    silver_d, bookings_hist, properties_hist, hosts_hist = concurrently(
         lambda: _destinations(store, bronze_d, run_ts, strict),
         lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
         lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts),
         lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts),
     )
-    return publish_fact(store, silver_d)
+    return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
 
 
-def publish_fact(store: TableStore, silver_destinations: DataFrame) -> DataFrame:
-    """Rebuild ``gold.fct_bookings`` from the open versions of the stored histories."""
+def open_versions(store: TableStore, entity: R.Entity, history: DataFrame) -> DataFrame:
+    """Open versions read from their own folder; an empty history gives no rows.
+
+    ``history`` is the history as its last snapshot returned it, which keeps
+    the columns even when no version exists.
+    """
+    stored = store.read_history_open(entity.history)
+    return stored if stored is not None else history.where(F.lit(False))
+
+
+def publish_fact(
+    store: TableStore,
+    silver_destinations: DataFrame,
+    bookings: DataFrame,
+    properties: DataFrame,
+    hosts: DataFrame,
+) -> DataFrame:
+    """Rebuild ``gold.fct_bookings`` from the open versions of the three histories."""
     fact = R.fct_bookings(
-        store.read_history_open(R.BOOKINGS.history),
-        store.read_history_open(R.PROPERTIES.history),
-        store.read_history_open(R.HOSTS.history),
+        open_versions(store, R.BOOKINGS, bookings),
+        open_versions(store, R.PROPERTIES, properties),
+        open_versions(store, R.HOSTS, hosts),
         silver_destinations,
     )
     return R.store_fct_bookings(store, fact)
@@ -139,7 +155,7 @@ def build(
     silver_u = R.silver_users(bronze_u)
     silver_p = R.silver_properties(bronze_p)
     silver_h = R.silver_hosts(bronze_h)
-    silver_d, _, users_hist, *_ = concurrently(
+    silver_d, _, users_hist, bookings_hist, properties_hist, hosts_hist = concurrently(
         lambda: _destinations(store, bronze_d, run_ts, strict),
         lambda: R.silver_users_scd1(store, bronze_u, run_ts),
         lambda: R.snapshot(store, R.USERS, silver_u, run_ts),
@@ -155,7 +171,7 @@ def build(
     R.dim_hosts(silver_h)
     R.dim_destinations(silver_d)
     R.dim_users_table(store, silver_u, dim_users_table)
-    return publish_fact(store, silver_d)
+    return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
 
 
 def _destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime, strict: bool) -> DataFrame:

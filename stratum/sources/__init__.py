@@ -2,13 +2,10 @@
 
 from stratum.sources.tables import (
     TableStore,
-    drop_state,
     seed_load,
     source_scan,
     table_rebuild,
     view_publish,
-    with_state,
 )
 
-__all__ = ["TableStore", "source_scan", "seed_load", "table_rebuild", "view_publish",
-           "drop_state", "with_state"]
+__all__ = ["TableStore", "source_scan", "seed_load", "table_rebuild", "view_publish"]

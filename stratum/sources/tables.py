@@ -30,7 +30,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v="
@@ -262,12 +261,3 @@ def table_rebuild(store: TableStore, name: str, df: DataFrame) -> DataFrame:
     """Replace a table with a query's result and return the stored rows."""
     store.replace(name, df)
     return store.read_replaced(name)
-
-
-def drop_state(df: DataFrame) -> DataFrame:
-    """Remove the layout's ``state`` column if a reader picked it up."""
-    return df.drop(STATE_COLUMN) if STATE_COLUMN in df.columns else df
-
-
-def with_state(df: DataFrame, state: str) -> DataFrame:
-    return df.withColumn(STATE_COLUMN, F.lit(state))

@@ -1,7 +1,5 @@
 """Streaming loads: exactly-once file appends across restarts, and replay-safe batch merges."""
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from stratum.plans import jobs
@@ -53,3 +51,10 @@ def test_stream_history_never_closes_missing_keys(spark, sf0001):
     assert hist.count() == bronze.select("booking_id").distinct().count()
     first_run = jobs.bookings_scd2_first_run(spark, sf0001).drop("elt_load_time")
     assert hist.drop("elt_load_time").exceptAll(first_run).count() == 0
+
+
+def test_stream_upsert_matches_batch_dedup(spark, sf0001):
+    streamed = jobs.bookings_stream_upsert(spark, sf0001)
+    batch = jobs.silver_bookings(spark, sf0001).select(*jobs.BOOKING_STATUS_COLUMNS)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
