@@ -30,7 +30,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
@@ -80,10 +80,28 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables this store wrote; reading with a known schema
+        # skips Spark's footer-reading schema inference job.
+        self._schemas: dict[str, StructType] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
+    # -- schemas -------------------------------------------------------------
+    def _remember(self, name: str, schema: StructType) -> None:
+        fields = [StructField(f.name, f.dataType, True) for f in schema.fields if f.name != STATE_COLUMN]
+        self._schemas[name] = StructType(fields)
+
+    def _read(self, name: str, *paths: str) -> DataFrame:
+        reader = self.spark.read
+        schema = self._schemas.get(name)
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(*paths)
+        if schema is None:
+            self._schemas[name] = df.schema
+        return df
+
     # -- paths ---------------------------------------------------------------
     def location(self, name: str) -> str:
         """Folder of ``namespace.table`` (or of a bare table name)."""
@@ -149,12 +167,13 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to an append table, creating it on the first call."""
         df.write.mode("append").parquet(self.location(name))
+        self._remember(name, df.schema)
 
     def read_appended(self, name: str) -> DataFrame | None:
         loc = self.location(name)
         if not self._exists(f"{loc}/_SUCCESS"):
             return None
-        return self.spark.read.parquet(loc)
+        return self._read(name, loc)
 
     # -- replaced tables -----------------------------------------------------
     def replace(self, name: str, df: DataFrame, number: int | None = None) -> None:
@@ -165,6 +184,7 @@ class TableStore:
         """
         folder = self._next_folder(name, number)
         df.write.mode("errorifexists").parquet(f"{self.location(name)}/{folder}")
+        self._remember(name, df.schema)
 
     def current_version(self, name: str, below: int | None = None) -> int | None:
         """Newest committed version number (optionally only those below ``below``)."""
@@ -176,7 +196,7 @@ class TableStore:
         if number is None:
             return None
         folder = self._versions(name)[1][number]
-        return self.spark.read.parquet(f"{self.location(name)}/{folder}")
+        return self._read(name, f"{self.location(name)}/{folder}")
 
     def read(self, name: str) -> DataFrame | None:
         """Current state of an append or replaced table; None before the first write."""
@@ -196,6 +216,7 @@ class TableStore:
             .partitionBy(STATE_COLUMN)
             .parquet(f"{self.location(name)}/{folder}")
         )
+        self._remember(name, staged.schema)
 
     def _history_paths(self, name: str, below: int | None = None) -> tuple[str | None, list[str]]:
         """The newest open rows, and the closed rows: the newest base plus closed parts after it."""
@@ -227,8 +248,8 @@ class TableStore:
     ) -> tuple[DataFrame | None, DataFrame | None, int]:
         """Open rows, closed rows and the number of closed-row folders, from one listing."""
         open_path, closed = self._history_paths(name, below)
-        open_rows = self.spark.read.parquet(open_path) if open_path else None
-        closed_rows = self.spark.read.parquet(*closed) if closed else None
+        open_rows = self._read(name, open_path) if open_path else None
+        closed_rows = self._read(name, *closed) if closed else None
         return open_rows, closed_rows, len(closed)
 
     def closed_parts(self, name: str, below: int | None = None) -> int:
@@ -241,12 +262,12 @@ class TableStore:
     def read_history_open(self, name: str, below: int | None = None) -> DataFrame | None:
         """Open versions of the newest committed state (None when there is none)."""
         open_path, _ = self._history_paths(name, below)
-        return self.spark.read.parquet(open_path) if open_path else None
+        return self._read(name, open_path) if open_path else None
 
     def read_history_closed(self, name: str, below: int | None = None) -> DataFrame | None:
         """Every closed version committed so far (None when there is none)."""
         _, closed = self._history_paths(name, below)
-        return self.spark.read.parquet(*closed) if closed else None
+        return self._read(name, *closed) if closed else None
 
     def read_history(self, name: str, below: int | None = None) -> DataFrame | None:
         """All versions, open and closed, of a history table."""
@@ -254,7 +275,7 @@ class TableStore:
         paths = ([open_path] if open_path else []) + closed
         if not paths:
             return None
-        return self.spark.read.parquet(*paths)
+        return self._read(name, *paths)
 
 
 def table_rebuild(store: TableStore, name: str, df: DataFrame) -> DataFrame:
