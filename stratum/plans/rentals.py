@@ -255,9 +255,8 @@ def bronze_destinations(store: TableStore, src: DataFrame, run_ts: dt.datetime)
 
 def customer_list_load(store: TableStore, csv_path: str) -> DataFrame:
     """Load the headered customer CSV under its typed schema and store it."""
-    spark = store.spark
-    store.replace("bronze.bronze_customers", seed_load(spark, csv_path, CUSTOMER_LIST_SCHEMA))
-    return store.read_replaced("bronze.bronze_customers")
+    rows = seed_load(store.spark, csv_path, CUSTOMER_LIST_SCHEMA)
+    return table_rebuild(store, "bronze.bronze_customers", rows)
 
 
 # -- silver ----------------------------------------------------------------------
@@ -297,8 +296,7 @@ def silver_destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetim
         store.read_replaced(name), bronze, DESTINATIONS.key,
         update_cols=["description"], check_cols=["description"], run_ts=run_ts,
     )
-    store.replace(name, merged)
-    return store.read_replaced(name)
+    return table_rebuild(store, name, merged)
 
 
 def silver_users_scd1(
@@ -318,8 +316,7 @@ def silver_users_scd1(
         prev, src.select(*SCD1_USER_COLUMNS), USERS.key, SCD1_USER_COLUMNS, SCD1_USER_CHECK,
         USER_DEFAULTS, run_ts,
     )
-    store.replace(name, merged)
-    return store.read_replaced(name)
+    return table_rebuild(store, name, merged)
 
 
 # -- history ---------------------------------------------------------------------
@@ -398,8 +395,7 @@ def dim_users_table(store: TableStore, silver: DataFrame, enabled: bool = False)
     """Optional physical copy of silver users as ``gold.dim_users_py``; off by default."""
     if not enabled:
         return None
-    store.replace("gold.dim_users_py", silver)
-    return store.read_replaced("gold.dim_users_py")
+    return table_rebuild(store, "gold.dim_users_py", silver)
 
 
 def fct_bookings(
