@@ -123,12 +123,16 @@ def incremental_append(
     The first call (no table, or an empty one) stores every row.  ``prepare``
     turns the admitted source rows into table rows (keys, load time, contract);
     a load whose columns differ from the stored table is refused before any
-    write.  Returns the table after the append.
+    write.  The number of rows written is observed during the write itself, so
+    the store learns the table's new row count without another pass.  Returns
+    the table after the append.
     """
+    from pyspark.sql import Observation
+
     from stratum.operators.quality import schema_drift_guard
 
     prev = store.read_appended(name)
-    admitted = rows
+    admitted, stored_rows = rows, 0
     if prev is not None:
         mark, stored_rows = high_watermark(prev, cursor)
         if stored_rows > 0:
@@ -136,5 +140,7 @@ def incremental_append(
     out = prepare(admitted) if prepare is not None else admitted
     if prev is not None:
         out = schema_drift_guard(out, prev)
-    store.append(name, out)
+    written = Observation(f"append_{name}")
+    store.append(name, out.observe(written, F.count(F.lit(1)).alias("rows")))
+    store.note_row_count(name, stored_rows + int(written.get["rows"]))
     return store.read_appended(name)

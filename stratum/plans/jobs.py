@@ -394,7 +394,8 @@ def users_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def run(run_ts: dt.datetime) -> None:
         bronze = R.bronze_incremental(store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts)
-        R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts)
+        R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts,
+                   source=R.bronze_state(store, R.USERS))
 
     W.replay_days(W.daily_runs(REPLAY_FIRST, REPLAY_LAST), run)
     return store.read_history(R.USERS.history)
@@ -407,7 +408,8 @@ def hosts_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def run(run_ts: dt.datetime) -> None:
         bronze = R.bronze_incremental(store, W.as_of(src, "joined_at", run_ts, False), R.HOSTS, run_ts)
-        R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts)
+        R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts,
+                   source=R.bronze_state(store, R.HOSTS))
 
     W.replay_days(W.daily_runs(REPLAY_FIRST, REPLAY_LAST), run)
     return store.read_history(R.HOSTS.history)

@@ -248,6 +248,16 @@ def bronze_incremental(
     )
 
 
+def bronze_state(store: TableStore, entity: Entity) -> str | None:
+    """Identity of an entity's bronze table after this store's last append to it.
+
+    Bronze only grows by appends, so its row count names its state; silver and
+    the history input are pure functions of it.  None when not known.
+    """
+    rows = store.row_count(entity.bronze)
+    return None if rows is None else f"{entity.bronze}:{rows}"
+
+
 def bronze_destinations(store: TableStore, src: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Full reload of the destination extract; each run replaces the table."""
     return table_rebuild(store, DESTINATIONS.bronze, bronze_rows(src, DESTINATIONS, run_ts))
@@ -342,6 +352,7 @@ def snapshot(
     hard_deletes: bool = True,
     number: int | None = None,
     compact_after: int = COMPACT_AFTER,
+    source: str | None = None,
 ) -> DataFrame:
     """Apply one run of an entity's Type-2 history and store it; returns all versions.
 
@@ -349,8 +360,17 @@ def snapshot(
     the run then applies to the newest version below it.  Once readers would
     list ``compact_after`` folders of closed rows, the run also rewrites all
     closed rows into one base partition.
+
+    ``source`` identifies the state ``silver`` was derived from (see
+    ``bronze_state``).  When the newest committed run noted the same state, a
+    run would change nothing — same keys, same tracked values, no key missing —
+    so it is skipped and the stored history returned.
     """
     name = entity.history
+    if source is not None and number is None and store.history_built_from(name, source):
+        history = store.read_history(name)
+        if history is not None:
+            return history
     open_prev, closed_prev, closed_parts = store.history_state(name, below=number)
     if open_prev is None and closed_prev is not None:
         open_prev = closed_prev.limit(0)
@@ -362,7 +382,7 @@ def snapshot(
                             run_ts, hard_deletes)
     if closed_prev is not None and closed_parts >= compact_after:
         staged = compact_closed(staged, closed_prev)
-    store.replace_history(name, staged, number)
+    store.replace_history(name, staged, number, source=source)
     history = store.read_history(name)
     if history is None:
         return staged.drop(STATE_COLUMN).limit(0)

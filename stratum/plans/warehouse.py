@@ -82,9 +82,12 @@ def build_star(
     )
     silver_d, bookings_hist, properties_hist, hosts_hist = concurrently(
         lambda: _destinations(store, bronze_d, run_ts, strict),
-        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
-        lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts),
-        lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts),
+        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts,
+                           source=R.bronze_state(store, R.BOOKINGS)),
+        lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts,
+                           source=R.bronze_state(store, R.PROPERTIES)),
+        lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts,
+                           source=R.bronze_state(store, R.HOSTS)),
     )
     return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
 
@@ -158,10 +161,11 @@ def build(
     silver_d, _, users_hist, bookings_hist, properties_hist, hosts_hist = concurrently(
         lambda: _destinations(store, bronze_d, run_ts, strict),
         lambda: R.silver_users_scd1(store, bronze_u, run_ts),
-        lambda: R.snapshot(store, R.USERS, silver_u, run_ts),
-        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
-        lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts),
-        lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts),
+        lambda: R.snapshot(store, R.USERS, silver_u, run_ts, source=R.bronze_state(store, R.USERS)),
+        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts,
+                           source=R.bronze_state(store, R.BOOKINGS)),
+        lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts, source=R.bronze_state(store, R.PROPERTIES)),
+        lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts, source=R.bronze_state(store, R.HOSTS)),
     )
     if not publish:
         return None

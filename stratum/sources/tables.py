@@ -27,6 +27,7 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from pyspark.sql.types import StructField, StructType
 
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
+SOURCE_NOTE = "_source-"
 
 
 def source_scan(
@@ -83,6 +85,8 @@ class TableStore:
         # Schemas of the tables this store wrote; reading with a known schema
         # skips Spark's footer-reading schema inference job.
         self._schemas: dict[str, StructType] = {}
+        # Row counts of append tables as of this store's last append to them.
+        self._row_counts: dict[str, int] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -175,6 +179,17 @@ class TableStore:
             return None
         return self._read(name, loc)
 
+    def note_row_count(self, name: str, rows: int) -> None:
+        """Record an append table's row count, as known after an append."""
+        self._row_counts[name] = rows
+
+    def row_count(self, name: str) -> int | None:
+        """The append table's row count after this store's last append, if known.
+
+        An append table only grows, so its row count identifies its state.
+        """
+        return self._row_counts.get(name)
+
     # -- replaced tables -----------------------------------------------------
     def replace(self, name: str, df: DataFrame, number: int | None = None) -> None:
         """Store ``df`` as the table's next state.
@@ -204,19 +219,39 @@ class TableStore:
         return appended if appended is not None else self.read_replaced(name)
 
     # -- history tables ------------------------------------------------------
-    def replace_history(self, name: str, staged: DataFrame, number: int | None = None) -> None:
+    def replace_history(
+        self, name: str, staged: DataFrame, number: int | None = None, source: str | None = None
+    ) -> None:
         """Commit a history run: ``staged`` carries a ``state`` column, open or closed.
 
         The open rows replace the current ones; the closed rows are added to the
         closed rows of every earlier committed version.  One write commits both.
+        ``source`` names the input state the run was computed from; it is noted
+        next to the committed version (see ``history_built_from``).
         """
         folder = self._next_folder(name, number)
-        (
-            staged.write.mode("errorifexists")
-            .partitionBy(STATE_COLUMN)
-            .parquet(f"{self.location(name)}/{folder}")
-        )
+        path = f"{self.location(name)}/{folder}"
+        staged.write.mode("errorifexists").partitionBy(STATE_COLUMN).parquet(path)
         self._remember(name, staged.schema)
+        if source is not None:
+            fs, p = self._fs(f"{path}/{self._source_note(source)}")
+            fs.create(p, False).close()
+
+    @staticmethod
+    def _source_note(source: str) -> str:
+        return f"{SOURCE_NOTE}{hashlib.md5(source.encode('utf-8')).hexdigest()}"
+
+    def history_built_from(self, name: str, source: str) -> bool:
+        """True when the newest committed history run noted input state ``source``.
+
+        The note is an empty marker file written after the run's commit, so a
+        missing note only means the next run cannot be skipped, never a wrong skip.
+        """
+        committed = self._versions(name)[1]
+        if not committed:
+            return False
+        newest = committed[max(committed)]
+        return self._exists(f"{self.location(name)}/{newest}/{self._source_note(source)}")
 
     def _history_paths(self, name: str, below: int | None = None) -> tuple[str | None, list[str]]:
         """The newest open rows, and the closed rows: the newest base plus closed parts after it."""
