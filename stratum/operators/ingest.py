@@ -38,7 +38,8 @@ def spread_small_input(
     small files is scanned by a few tasks and the per-row work (hashing,
     encoding, writing) runs on a few cores.  When the input has fewer files than
     the default parallelism and holds between ``min_bytes`` and ``max_bytes``,
-    the rows are redistributed round-robin.  A large input made of many files
+    the rows are redistributed round-robin, which stays even however many
+    rows are exact copies of each other.  A large input made of many files
     is returned as it is, so it never pays for an extra shuffle, and so is a
     tiny one, which would only be written as many tiny files.
     """
