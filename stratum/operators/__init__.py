@@ -53,6 +53,7 @@ from stratum.operators.quality import (
     check_summary,
     check_unique,
     key_constraints,
+    raise_on_errors,
     schema_contract,
     schema_drift_guard,
     source_freshness,

@@ -22,6 +22,7 @@ from stratum.operators.quality import (
     check_not_null,
     check_summary,
     check_unique,
+    raise_on_errors,
     source_freshness,
     store_failures,
 )
@@ -317,20 +318,33 @@ def users_accepted_is_business(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _stored_check(store, USER_CHECKS[3][0], USER_CHECKS[3][2](bronze))
 
 
+def run_checks(
+    store: TableStore, bronze: DataFrame, checks, summary_name: str, fail_on_error: bool = False
+) -> DataFrame:
+    """Run named checks: store each one's failures, then their summary.
+
+    With ``fail_on_error`` the run ends with ``QualityFailure`` when an
+    error-severity check failed (after everything is stored for audit).
+    """
+    stored = [
+        Check(name, severity, _stored_check(store, name, make(bronze)))
+        for name, severity, make in checks
+    ]
+    summary = table_rebuild(store, f"_data_quality.{summary_name}", check_summary(stored))
+    if fail_on_error:
+        raise_on_errors(summary.collect())
+    return summary
+
+
 def users_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All four bronze user checks: failure count and pass, warn or error per check.
 
-    Each check's failures are stored for audit.  The summary is returned as
-    data; ``stratum.operators.quality.raise_on_errors`` ends a scheduled run
-    that must stop on an error.
+    Each check's failures are stored for audit.  The job returns the summary;
+    a scheduled test run passes ``fail_on_error`` to ``run_checks`` to stop on
+    an error-severity failure.
     """
     store, bronze = _checked_bronze(spark, sf_dir, "users_test_summary")
-    checks = [
-        Check(name, severity, _stored_check(store, name, make(bronze)))
-        for name, severity, make in USER_CHECKS
-    ]
-    store.replace("_data_quality.summary", check_summary(checks))
-    return store.read_replaced("_data_quality.summary")
+    return run_checks(store, bronze, USER_CHECKS, "summary")
 
 
 #: Accepted booking statuses, exactly as written.
@@ -354,11 +368,7 @@ def bookings_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     store = _store(spark, "bookings_test_summary")
     bronze = R.bronze_incremental(store, _src(spark, sf_dir, "bookings"), R.BOOKINGS, RUN_TS)
-    checks = [
-        Check(name, severity, _stored_check(store, name, make(bronze)))
-        for name, severity, make in BOOKING_CHECKS
-    ]
-    return table_rebuild(store, "_data_quality.bookings_summary", check_summary(checks))
+    return run_checks(store, bronze, BOOKING_CHECKS, "bookings_summary")
 
 
 def users_source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -170,3 +170,32 @@ def test_merge_with_predicate_inserts_beside_failing_twin(spark):
     src = spark.createDataFrame([(1, "a2", True), (2, "b2", True), (3, "c", True)], "k int, v string, live boolean")
     got = sorted(tuple(r) for r in merge_with_predicate(prev, src, "k", F.col("live")).collect())
     assert got == [(1, "a2", True), (2, "b", False), (2, "b2", True), (3, "c", True)]
+
+
+def test_seed_load_keeps_text_and_fails_on_a_bad_line(spark, tmp_path):
+    from stratum.plans.rentals import CUSTOMER_LIST_SCHEMA
+    from stratum.sources import seed_load
+
+    # rows made up for the test
+    good = tmp_path / "good.csv"
+    good.write_text("customer_id,first_name,last_name,email,country,created_at,is_active\n"
+                    "1, Ana ,Li,,Norway,2023-01-02,true\n", encoding="utf-8")
+    row = seed_load(spark, str(good), CUSTOMER_LIST_SCHEMA).first()
+    assert (row["customer_id"], row["first_name"], row["email"]) == (1, " Ana ", None)
+    assert row["created_at"] == dt.date(2023, 1, 2) and row["is_active"] is True
+    bad = tmp_path / "bad.csv"
+    bad.write_text("customer_id,first_name,last_name,email,country,created_at,is_active\n"
+                   "x,Bo,Ek,b@example.org,Peru,2023-01-02,true\n", encoding="utf-8")
+    with pytest.raises(Exception):
+        seed_load(spark, str(bad), CUSTOMER_LIST_SCHEMA).collect()
+
+
+def test_quality_failure_stops_a_run(spark):
+    from stratum.operators import QualityFailure, raise_on_errors
+
+    df = spark.createDataFrame([(None,), (1,)], "id int")
+    summary = check_summary([Check("nn", "error", df.where("id is null")),
+                             Check("w", "warn", df.where("id = 1"))]).collect()
+    with pytest.raises(QualityFailure):
+        raise_on_errors(summary)
+    raise_on_errors([r for r in summary if r["check_name"] == "w"])
