@@ -5,9 +5,9 @@
 WITH held AS (
   SELECT *,
          CASE WHEN updated_at IS NULL
-                OR date_trunc('day', updated_at) + INTERVAL 1 DAY < TIMESTAMPTZ '2023-06-02 00:00:00+00'
+                OR (date_trunc('day', updated_at AT TIME ZONE 'UTC') + INTERVAL 1 DAY) AT TIME ZONE 'UTC' < TIMESTAMPTZ '2023-06-02 00:00:00+00'
               THEN TIMESTAMPTZ '2023-06-02 00:00:00+00'
-              ELSE date_trunc('day', updated_at) + INTERVAL 1 DAY END AS first_run
+              ELSE (date_trunc('day', updated_at AT TIME ZONE 'UTC') + INTERVAL 1 DAY) AT TIME ZONE 'UTC' END AS first_run
   FROM src_bookings
 ), per_run AS (
   SELECT first_run, max(created_at) AS newest FROM held GROUP BY first_run
