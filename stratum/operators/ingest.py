@@ -124,9 +124,10 @@ def incremental_append(
     The first call (no table, or an empty one) stores every row.  ``prepare``
     turns the admitted source rows into table rows (keys, load time, contract);
     a load whose columns differ from the stored table is refused before any
-    write.  The number of rows written is observed during the write itself, so
-    the store learns the table's new row count without another pass.  Returns
-    the table after the append.
+    write, and a later run that admits no row writes nothing.  The number of
+    rows written is observed during the write itself, so the store learns the
+    table's new row count without another pass.  Returns the table after the
+    append.
     """
     from pyspark.sql import Observation
 
@@ -141,6 +142,12 @@ def incremental_append(
     out = prepare(admitted) if prepare is not None else admitted
     if prev is not None:
         out = schema_drift_guard(out, prev)
+        # Nothing new: write nothing, so frequent runs leave no empty files.
+        # The probe stops at the first admitted row, and the pushed-down
+        # cursor filter lets Parquet skip row groups by their statistics.
+        if stored_rows > 0 and admitted.isEmpty():
+            store.note_row_count(name, stored_rows)
+            return prev
     written = Observation(f"append_{name}")
     store.append(name, out.observe(written, F.count(F.lit(1)).alias("rows")))
     store.note_row_count(name, stored_rows + int(written.get["rows"]))

@@ -199,3 +199,17 @@ def test_quality_failure_stops_a_run(spark):
     with pytest.raises(QualityFailure):
         raise_on_errors(summary)
     raise_on_errors([r for r in summary if r["check_name"] == "w"])
+
+
+def test_rerun_without_new_rows_writes_no_file(spark, sf0001):
+    from stratum.plans import rentals as R
+    from stratum.session import new_run_folder
+    from stratum.sources import TableStore
+
+    store = TableStore(spark, new_run_folder(spark, "append-nothing"))
+    src = spark.read.parquet(f"{sf0001}/src_users.parquet")
+    first = R.bronze_incremental(store, src, R.USERS, ts(2023, 10, 1))
+    files = set(first.inputFiles())
+    again = R.bronze_incremental(store, src, R.USERS, ts(2023, 10, 2))
+    assert set(again.inputFiles()) == files
+    assert store.row_count(R.USERS.bronze) == src.count()
