@@ -179,3 +179,15 @@ def test_unchanged_source_skips_the_run_and_changed_source_runs(spark):
     assert rows == [("x", False), ("y", True)]
     assert store.history_built_from(CHECKED.history, "state-2")
     assert not store.history_built_from(CHECKED.history, "state-1")
+
+
+def test_upsert_rerun_with_same_source_changes_nothing(spark):
+    from stratum.operators import merge_update_columns
+
+    run1, run2 = (dt.datetime(2023, 10, d, tzinfo=UTC) for d in (1, 2))
+    src = spark.createDataFrame([("d1", "x", None), ("d2", "y", ""), ("d3", "z", "text")],
+                                "k string, name string, description string")
+    first = merge_update_columns(None, src, "k", ["description"], ["description"], run1)
+    first = spark.createDataFrame(first.collect(), first.schema)
+    again = merge_update_columns(first, src, "k", ["description"], ["description"], run2)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
