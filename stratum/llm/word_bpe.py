@@ -13,6 +13,7 @@ import heapq
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -46,7 +47,7 @@ def byte_alphabet() -> dict[int, str]:
 class WordBpe:
     """Encoder and decoder for a tokenizer file with lower-cased, word-final BPE."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
         model = settings["model"]
@@ -65,7 +66,8 @@ class WordBpe:
         for token in self.inner:
             self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
         self.alphabet = byte_alphabet()
-        self.known: dict[str, list[int]] = {}
+        #: Ids of words and stretches met before, as the bytes of 32-bit numbers.
+        self.known: dict[str, bytes] = {}
         self.remembered = remembered
         self._read_merges(vocabulary, model["merges"])
 
@@ -211,10 +213,10 @@ class WordBpe:
         parts = [[c] if c.isascii() and c.isalpha() else WORD.findall(c) for c in new]
         words = [w for w in dict.fromkeys(chain.from_iterable(parts)) if w not in self.known]
         spelled = [w if w.isascii() and w.isprintable() else w.encode().decode("latin-1").translate(self.alphabet) for w in words]
-        self.known.update(zip(words, self.encode_words(spelled)))
+        self.known.update(zip(words, (array("i", ids).tobytes() for ids in self.encode_words(spelled))))
         for chunk, own in zip(new, parts):
             if len(own) != 1 or own[0] != chunk:
-                self.known[chunk] = [*chain.from_iterable(map(self.known.__getitem__, own))]
+                self.known[chunk] = b"".join(map(self.known.__getitem__, own))
 
     def _pieces(self, text: str) -> Iterator[str | int]:
         """Stretches of about PIECE characters, cut at white space, and special tokens."""
@@ -231,29 +233,29 @@ class WordBpe:
 
     def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """Token ids of each whole text.  Words are looked up for many texts at once."""
-        found: list[list[np.ndarray]] = []
+        found: list[list[bytes]] = []
         waiting: list[tuple[int, list[str]]] = []
         held = 0
 
         def settle() -> None:
             self._learn(set().union(*(chunks for _, chunks in waiting)))
             for n, chunks in waiting:
-                found[n].append(np.fromiter(chain.from_iterable(map(self.known.__getitem__, chunks)), np.int32))
+                found[n].append(b"".join(map(self.known.__getitem__, chunks)))
             waiting.clear()
 
         for n, text in enumerate(texts):
-            found.append([np.empty(0, np.int32)])
+            found.append([])
             for piece in self._pieces(text):
                 if isinstance(piece, int) or held > PIECE:
                     settle()
                     held = 0
                 if isinstance(piece, int):
-                    found[n].append(np.array([piece], np.int32))
+                    found[n].append(np.array([piece], np.int32).tobytes())
                 else:
                     waiting.append((n, self._chunks(piece)))
                     held += len(piece)
         settle()
-        return [np.concatenate(parts) for parts in found]
+        return [np.frombuffer(b"".join(parts), np.int32) for parts in found]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens with a space between them, as a tokenizer without a decoder gives."""
