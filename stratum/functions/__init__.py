@@ -12,7 +12,7 @@ from stratum.functions.keys import (
     utc_text,
 )
 from stratum.functions.phone import (
-    PHONE_FORMAT_SQL,
+    PHONE_RULE,
     phone_standardize,
     register_phone_function,
 )
@@ -25,7 +25,7 @@ __all__ = [
     "utc_text",
     "row_hash_concat",
     "phone_standardize",
-    "PHONE_FORMAT_SQL",
+    "PHONE_RULE",
     "register_phone_function",
     "positive_int_flag",
 ]

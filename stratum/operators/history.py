@@ -113,12 +113,9 @@ def _staged(
         return rows.drop(NEEDS_ID_CHECK)
     # A key that comes back without an open version reopens only when no stored
     # version already has the new version's id; otherwise that version stands.
-    settled = rows.where(~F.col(NEEDS_ID_CHECK))
-    returning = rows.where(F.col(NEEDS_ID_CHECK)).join(
-        closed_prev.select("record_scd_id"), "record_scd_id", "left_anti"
-    )
-    cols = [*data_cols, *META_COLUMNS, STATE_COLUMN]
-    return settled.select(*cols).unionByName(returning.select(*cols))
+    ids = closed_prev.select(F.col("record_scd_id").alias("__stored_id"))
+    stands = F.col(NEEDS_ID_CHECK) & (F.col("record_scd_id") == F.col("__stored_id"))
+    return rows.join(ids, stands, "left_anti").select(*data_cols, *META_COLUMNS, STATE_COLUMN)
 
 
 def _first_run(src: DataFrame, key: str, version_ts: Column) -> DataFrame:

@@ -24,44 +24,6 @@ def surrogate_keys(df: DataFrame, keys: Mapping[str, str | Sequence[str]]) -> Da
     return df.select(*made, *[F.col(c) for c in df.columns if c not in keys])
 
 
-#: Smallest and largest input that ``spread_small_input`` redistributes.
-SPREAD_MIN_BYTES = 4 * 1024**2
-SPREAD_MAX_BYTES = 2 * 1024**3
-
-
-def spread_small_input(
-    df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES, max_bytes: int = SPREAD_MAX_BYTES
-) -> DataFrame:
-    """Spread a scan of fewer files than cores over all cores.
-
-    Parquet splits a file only at row-group boundaries, so a source of a few
-    small files is scanned by a few tasks and the per-row work (hashing,
-    encoding, writing) runs on a few cores.  When the input has fewer files than
-    the default parallelism and holds between ``min_bytes`` and ``max_bytes``,
-    the rows are redistributed round-robin, which stays even however many
-    rows are exact copies of each other.  A large input made of many files
-    is returned as it is, so it never pays for an extra shuffle, and so is a
-    tiny one, which would only be written as many tiny files.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return df
-    if not files or len(files) >= cores:
-        return df
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total > max_bytes:
-            return df
-    return df.repartition(cores) if total >= min_bytes else df
-
-
 def load_stamp(df: DataFrame, run_ts: dt.datetime, name: str = "elt_load_time") -> DataFrame:
     """Append the run's load time, one value for the whole load."""
     return df.withColumn(name, F.lit(run_ts).cast("timestamp"))
@@ -124,13 +86,9 @@ def incremental_append(
     The first call (no table, or an empty one) stores every row.  ``prepare``
     turns the admitted source rows into table rows (keys, load time, contract);
     a load whose columns differ from the stored table is refused before any
-    write, and a later run that admits no row writes nothing.  The number of
-    rows written is observed during the write itself, so the store learns the
-    table's new row count without another pass.  Returns the table after the
-    append.
+    write, and a later run that admits no row writes nothing.  Returns the table
+    after the append.
     """
-    from pyspark.sql import Observation
-
     from stratum.operators.quality import schema_drift_guard
 
     prev = store.read_appended(name)
@@ -146,9 +104,6 @@ def incremental_append(
         # The probe stops at the first admitted row, and the pushed-down
         # cursor filter lets Parquet skip row groups by their statistics.
         if stored_rows > 0 and admitted.isEmpty():
-            store.note_row_count(name, stored_rows)
             return prev
-    written = Observation(f"append_{name}")
-    store.append(name, out.observe(written, F.count(F.lit(1)).alias("rows")))
-    store.note_row_count(name, stored_rows + int(written.get["rows"]))
+    store.append(name, out)
     return store.read_appended(name)

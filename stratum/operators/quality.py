@@ -27,6 +27,10 @@ class SchemaMismatch(ValueError):
         self.column = column
 
 
+class AmbiguousMatch(ValueError):
+    """A merge was refused because a stored row could match several source rows."""
+
+
 class QualityFailure(RuntimeError):
     """Raised when an error-severity check fails and the run must stop."""
 
@@ -218,4 +222,4 @@ def assert_unique_keys(df: DataFrame, key: str, what: str = "merge source") -> N
     if bad:
         k, n = bad[0]["k"], bad[0]["n"]
         reason = "NULL key" if k is None else f"key {k} occurs {n} times"
-        raise ValueError(f"{what}: ambiguous match on {key}: {reason}")
+        raise AmbiguousMatch(f"{what}: ambiguous match on {key}: {reason}")

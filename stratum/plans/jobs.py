@@ -10,6 +10,7 @@ fixed per job, so results are repeatable.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from stratum.operators.quality import (
     check_summary,
     check_unique,
     raise_on_errors,
+    QualityFailure,
     source_freshness,
     store_failures,
 )
@@ -33,6 +35,8 @@ from stratum.sources.tables import TableStore, source_scan, table_rebuild, view_
 
 UTC = dt.timezone.utc
 #: Run time of single-run jobs.
+log = logging.getLogger(__name__)
+
 RUN_TS = dt.datetime(2023, 10, 1, tzinfo=UTC)
 #: Run time of the day after, for reruns.
 NEXT_DAY = dt.datetime(2023, 10, 2, tzinfo=UTC)
@@ -319,7 +323,7 @@ def users_accepted_is_business(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def run_checks(
-    store: TableStore, bronze: DataFrame, checks, summary_name: str, fail_on_error: bool = False
+    store: TableStore, bronze: DataFrame, checks, summary_name: str, fail_on_error: bool = True
 ) -> DataFrame:
     """Run named checks: store each one's failures, then their summary.
 
@@ -336,15 +340,23 @@ def run_checks(
     return summary
 
 
+def _summary_of_run(store: TableStore, bronze: DataFrame, checks, summary_name: str) -> DataFrame:
+    """The stored summary of a test run, also when the run ended as failed."""
+    try:
+        return run_checks(store, bronze, checks, summary_name)
+    except QualityFailure as failure:
+        log.warning("%s", failure)
+        return store.read_replaced(f"_data_quality.{summary_name}")
+
+
 def users_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All four bronze user checks: failure count and pass, warn or error per check.
 
-    Each check's failures are stored for audit.  The job returns the summary;
-    a scheduled test run passes ``fail_on_error`` to ``run_checks`` to stop on
-    an error-severity failure.
+    Each check's failures are stored for audit.  ``run_checks`` ends a scheduled
+    run as failed; this report returns the stored summary either way.
     """
     store, bronze = _checked_bronze(spark, sf_dir, "users_test_summary")
-    return run_checks(store, bronze, USER_CHECKS, "summary")
+    return _summary_of_run(store, bronze, USER_CHECKS, "summary")
 
 
 #: Accepted booking statuses, exactly as written.
@@ -368,7 +380,7 @@ def bookings_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     store = _store(spark, "bookings_test_summary")
     bronze = R.bronze_incremental(store, _src(spark, sf_dir, "bookings"), R.BOOKINGS, RUN_TS)
-    return run_checks(store, bronze, BOOKING_CHECKS, "bookings_summary")
+    return _summary_of_run(store, bronze, BOOKING_CHECKS, "bookings_summary")
 
 
 def users_source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -404,8 +416,7 @@ def users_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def run(run_ts: dt.datetime) -> None:
         bronze = R.bronze_incremental(store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts)
-        R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts,
-                   source=R.bronze_state(store, R.USERS))
+        R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts)
 
     W.replay_days(W.daily_runs(REPLAY_FIRST, REPLAY_LAST), run)
     return store.read_history(R.USERS.history)
@@ -418,8 +429,7 @@ def hosts_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def run(run_ts: dt.datetime) -> None:
         bronze = R.bronze_incremental(store, W.as_of(src, "joined_at", run_ts, False), R.HOSTS, run_ts)
-        R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts,
-                   source=R.bronze_state(store, R.HOSTS))
+        R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts)
 
     W.replay_days(W.daily_runs(REPLAY_FIRST, REPLAY_LAST), run)
     return store.read_history(R.HOSTS.history)
@@ -454,7 +464,8 @@ def _booking_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     from stratum.streaming.loads import file_stream
 
     schema = _src(spark, sf_dir, "bookings").schema
-    return file_stream(spark, sf_dir, schema, pattern="src_bookings.parquet")
+    # A pattern finds the extract as one file and as a folder of part files.
+    return file_stream(spark, f"{sf_dir}/src_bookings.parque[t]", schema)
 
 
 def bookings_stream_append(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,7 +45,6 @@ from stratum.operators.ingest import (
     event_window_filter,
     incremental_append,
     load_stamp,
-    spread_small_input,
     surrogate_keys,
 )
 from stratum.operators.merge import merge_update_columns, scd1_soft_delete
@@ -208,9 +207,6 @@ DEV_WINDOW = (
     dt.datetime(2023, 7, 8, 18, 0, 0, tzinfo=dt.timezone.utc),
 )
 
-#: Largest destination table broadcast to the fact join without a shuffle.
-DESTINATION_BROADCAST_ROWS = 1_000_000
-
 
 # -- bronze ----------------------------------------------------------------------
 
@@ -244,20 +240,10 @@ def bronze_incremental(
         rows_src = event_window_filter(rows_src, entity.cursor, *window)
     return incremental_append(
         store, entity.bronze, rows_src, entity.cursor,
-        prepare=lambda admitted: bronze_rows(spread_small_input(admitted), entity, run_ts),
+        prepare=lambda admitted: bronze_rows(admitted, entity, run_ts),
     )
 
 
-def bronze_state(store: TableStore, entity: Entity) -> str | None:
-    """Identity of an entity's bronze table after this store's last append to it.
-
-    Bronze only grows by appends, so its row count names its state; silver and
-    the history input are pure functions of it.  None when not known.
-    """
-    rows = store.row_count(entity.bronze)
-    return None if rows is None else f"{entity.bronze}:{rows}"
-
-
 def bronze_destinations(store: TableStore, src: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Full reload of the destination extract; each run replaces the table."""
     return table_rebuild(store, DESTINATIONS.bronze, bronze_rows(src, DESTINATIONS, run_ts))
@@ -324,54 +310,27 @@ def silver_users_scd1(
         src = latest_per_key(bronze, USERS.key, USERS.dedup_order)
     merged = scd1_soft_delete(
         prev, src.select(*SCD1_USER_COLUMNS), USERS.key, SCD1_USER_COLUMNS, SCD1_USER_CHECK,
-        USER_DEFAULTS, run_ts,
+        USER_DEFAULTS, run_ts, check_unique=not dedupe_later_runs,
     )
     return table_rebuild(store, name, merged)
 
 
 # -- history ---------------------------------------------------------------------
 
-#: Closed-row folders a history accumulates before a run compacts them.
-COMPACT_AFTER = 24
-
-
-def compact_closed(staged: DataFrame, closed_prev: DataFrame) -> DataFrame:
-    """Fold every stored closed row and this run's closed rows into one base partition."""
-    is_closed = F.col(STATE_COLUMN) == F.lit("closed")
-    folded = staged.withColumn(
-        STATE_COLUMN, F.when(is_closed, F.lit("base")).otherwise(F.col(STATE_COLUMN))
-    )
-    return folded.unionByName(closed_prev.withColumn(STATE_COLUMN, F.lit("base")))
-
-
 def snapshot(
     store: TableStore,
     entity: Entity,
     silver: DataFrame,
     run_ts: dt.datetime,
     hard_deletes: bool = True,
-    number: int | None = None,
-    compact_after: int = COMPACT_AFTER,
-    source: str | None = None,
+    writer: str | None = None,
 ) -> DataFrame:
     """Apply one run of an entity's Type-2 history and store it; returns all versions.
 
-    ``number`` stores the run as that version (a stream passes its batch id);
-    the run then applies to the newest version below it.  Once readers would
-    list ``compact_after`` folders of closed rows, the run also rewrites all
-    closed rows into one base partition.
-
-    ``source`` identifies the state ``silver`` was derived from (see
-    ``bronze_state``).  When the newest committed run noted the same state, a
-    run would change nothing — same keys, same tracked values, no key missing —
-    so it is skipped and the stored history returned.
+    ``writer`` names the run in the store, so that a repeated one can be told.
     """
     name = entity.history
-    if source is not None and number is None and store.history_built_from(name, source):
-        history = store.read_history(name)
-        if history is not None:
-            return history
-    open_prev, closed_prev, closed_parts = store.history_state(name, below=number)
+    open_prev, closed_prev, _ = store.history_state(name)
     if open_prev is None and closed_prev is not None:
         open_prev = closed_prev.limit(0)
     if entity.history_strategy == "timestamp":
@@ -380,9 +339,7 @@ def snapshot(
     else:
         staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
                             run_ts, hard_deletes)
-    if closed_prev is not None and closed_parts >= compact_after:
-        staged = compact_closed(staged, closed_prev)
-    store.replace_history(name, staged, number, source=source)
+    store.replace_history(name, staged, writer)
     history = store.read_history(name)
     if history is None:
         return staged.drop(STATE_COLUMN).limit(0)
@@ -423,7 +380,6 @@ def fct_bookings(
     properties: DataFrame,
     hosts: DataFrame,
     destinations: DataFrame,
-    destination_broadcast_rows: int = DESTINATION_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per open booking version, with its current listing, host and destination.
 
@@ -442,8 +398,7 @@ def fct_bookings(
         F.col("base_price").alias("l_base_price"),
     )
     listing = current_dimension_join(listing, hosts, "l_host_id_sk", "host_id_sk", [], prefix="h_")
-    listing = lookup_join(listing, destinations, "l_destination_id_sk", "destination_id_sk", [],
-                          prefix="d_", broadcast_max_rows=destination_broadcast_rows)
+    listing = lookup_join(listing, destinations, "l_destination_id_sk", "destination_id_sk", [], prefix="d_")
     fact = current_version_filter(bookings).join(
         listing, F.col("property_id_sk") == F.col("l_property_id_sk"), "left"
     )

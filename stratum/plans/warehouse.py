@@ -24,6 +24,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.quality import AmbiguousMatch
 from stratum.plans import rentals as R
 from stratum.sources.tables import TableStore, source_scan
 
@@ -72,6 +73,7 @@ def build_star(
     run_ts: dt.datetime,
     window: tuple[dt.datetime, dt.datetime] | None = None,
     strict: bool = False,
+    refusals: list[AmbiguousMatch] | None = None,
 ) -> DataFrame:
     """The datasets the booking fact needs, then the fact; returns the stored fact."""
     bronze_b, bronze_p, bronze_h, bronze_d = concurrently(
@@ -81,13 +83,10 @@ def build_star(
         lambda: R.bronze_destinations(store, sources.destinations, run_ts),
     )
     silver_d, bookings_hist, properties_hist, hosts_hist = concurrently(
-        lambda: _destinations(store, bronze_d, run_ts, strict),
-        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts,
-                           source=R.bronze_state(store, R.BOOKINGS)),
-        lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts,
-                           source=R.bronze_state(store, R.PROPERTIES)),
-        lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts,
-                           source=R.bronze_state(store, R.HOSTS)),
+        lambda: _destinations(store, bronze_d, run_ts, strict, refusals),
+        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
+        lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts),
+        lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts),
     )
     return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
 
@@ -127,6 +126,7 @@ def build(
     dim_users_current_only: bool = True,
     dim_users_table: bool = False,
     strict: bool = False,
+    refusals: list[AmbiguousMatch] | None = None,
     publish: bool = True,
 ) -> DataFrame | None:
     """One full warehouse run; returns the stored booking fact.
@@ -139,7 +139,8 @@ def build(
     The destination upsert refuses an extract whose keys repeat, since a stored
     row would match several source rows.  With ``strict`` that ends the run;
     otherwise the stored destination table is kept unchanged, the refusal is
-    logged, and the rest of the build uses the stored table.
+    logged and added to ``refusals``, and the rest of the build uses the stored
+    table.  Every other error, such as a drifted extract, ends the run.
 
     With ``publish`` off, the stateless gold layer (views and fact) is skipped;
     a backfill publishes it once, after its last run.
@@ -159,13 +160,12 @@ def build(
     silver_p = R.silver_properties(bronze_p)
     silver_h = R.silver_hosts(bronze_h)
     silver_d, _, users_hist, bookings_hist, properties_hist, hosts_hist = concurrently(
-        lambda: _destinations(store, bronze_d, run_ts, strict),
+        lambda: _destinations(store, bronze_d, run_ts, strict, refusals),
         lambda: R.silver_users_scd1(store, bronze_u, run_ts),
-        lambda: R.snapshot(store, R.USERS, silver_u, run_ts, source=R.bronze_state(store, R.USERS)),
-        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts,
-                           source=R.bronze_state(store, R.BOOKINGS)),
-        lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts, source=R.bronze_state(store, R.PROPERTIES)),
-        lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts, source=R.bronze_state(store, R.HOSTS)),
+        lambda: R.snapshot(store, R.USERS, silver_u, run_ts),
+        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
+        lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts),
+        lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts),
     )
     if not publish:
         return None
@@ -178,12 +178,15 @@ def build(
     return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
 
 
-def _destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime, strict: bool) -> DataFrame:
+def _destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime, strict: bool,
+                  refusals: list[AmbiguousMatch] | None) -> DataFrame:
     try:
         return R.silver_destinations(store, bronze, run_ts)
-    except ValueError as err:
+    except AmbiguousMatch as err:
         if strict:
             raise
+        if refusals is not None:
+            refusals.append(err)
         log.warning("destination upsert refused, stored table kept: %s", err)
         return store.read_replaced("silver.silver_destinations")
 

@@ -48,22 +48,23 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new temporary folder, which is
-    also registered as the checkpoint folder.  A cluster session without it is
+    A local session without the setting gets a new temporary folder as its
+    checkpoint folder, the same one at every call.  A cluster session without it is
     an error, because a machine-local folder is not visible to other executors.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        folder = tempfile.mkdtemp(prefix="stratum-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stratum-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

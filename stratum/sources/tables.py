@@ -3,9 +3,10 @@
 Tables live under one root folder as ``<root>/<namespace>/<table>``.  Three
 layouts cover every kind of table the pipeline keeps:
 
-* **append** tables (incremental bronze loads) are one Parquet folder that
-  grows by Spark's append writes.  A failed write leaves only Spark's hidden
-  ``_temporary`` folder, which readers ignore.
+* **append** tables (incremental bronze loads) keep the rows of each load in a
+  folder of their own, ``load=<time>-<number>``.  Readers take the folders that
+  carry Spark's ``_SUCCESS`` marker, so a load is seen as a whole or not at all,
+  wherever it was interrupted.
 * **replaced** tables (full reloads, merged silver tables, gold tables, check
   results) keep each committed state in its own numbered folder ``v=000001``,
   ``v=000002``, ...  Readers take the newest folder carrying Spark's
@@ -17,9 +18,8 @@ layouts cover every kind of table the pipeline keeps:
   open rows of the newest version are current; closed rows are immutable and
   accumulate across versions.  A run therefore rewrites only the open rows,
   which are one per key, and appends the rows it closes, in one atomic write.
-  Now and then a run also compacts: it writes every closed row so far as a
-  ``base`` partition, and readers start from the newest base, so the number of
-  folders a reader lists stays bounded however many runs there were.
+  ``compact_history`` writes every closed row so far as one ``base`` partition,
+  and readers start from the newest base.
 
 Folders are listed through Hadoop's FileSystem API, so the same code runs on a
 local disk, HDFS or an object store.
@@ -27,15 +27,16 @@ local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
-SOURCE_NOTE = "_source-"
+LOAD_PREFIX = "load="
 
 
 def source_scan(
@@ -53,7 +54,8 @@ def source_scan(
 def seed_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headered CSV file under an explicit schema.
 
-    An empty field is NULL, text is not trimmed, dates are ``YYYY-MM-DD`` and a
+    Quoted text may hold line breaks, and a quote mark in it is doubled.  An
+    empty field is NULL, text is not trimmed, dates are ``YYYY-MM-DD`` and a
     line that does not parse under the schema fails the read instead of turning
     into NULLs.
     """
@@ -66,6 +68,8 @@ def seed_load(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
 
@@ -85,8 +89,6 @@ class TableStore:
         # Schemas of the tables this store wrote; reading with a known schema
         # skips Spark's footer-reading schema inference job.
         self._schemas: dict[str, StructType] = {}
-        # Row counts of append tables as of this store's last append to them.
-        self._row_counts: dict[str, int] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -127,10 +129,10 @@ class TableStore:
     def _versions(self, name: str) -> tuple[list[int], dict[int, str]]:
         """Version numbers in use, and the folder of each committed version.
 
-        A version folder is ``v=<number>`` or, for a write keyed by an outside
-        number such as a stream's batch id, ``v=<number>-<attempt>``; a retried
-        write takes a new attempt folder, so nothing is ever overwritten.  Two
-        glob listings answer the question, however many versions there are.
+        A version folder is ``v=<number>``, with ``-<writer>`` if its writer gave a
+        name.  An unfinished write keeps its number, so nothing is ever
+        overwritten.  Two glob listings answer the question, however many
+        versions there are.
         """
         loc = self.location(name)
         used, committed = set(), {}
@@ -145,73 +147,51 @@ class TableStore:
     def _number(folder: str) -> int:
         return int(folder[len(VERSION_PREFIX):].split("-")[0])
 
-    @staticmethod
-    def _version_folder(number: int, attempt: str | None = None) -> str:
-        base = f"{VERSION_PREFIX}{number:06d}"
-        return f"{base}-{attempt}" if attempt else base
-
-    def _next_folder(self, name: str, number: int | None) -> str:
-        if number is None:
-            used, _ = self._versions(name)
-            return self._version_folder((used[-1] if used else 0) + 1)
-        return self._version_folder(number, uuid.uuid4().hex[:8])
+    def _next_folder(self, name: str, writer: str | None) -> str:
+        used, _ = self._versions(name)
+        folder = f"{VERSION_PREFIX}{(used[-1] if used else 0) + 1:06d}"
+        return f"{folder}-{writer}" if writer else folder
 
-    def is_committed(self, name: str, number: int) -> bool:
-        """True when version ``number`` has been committed."""
-        return number in self._versions(name)[1]
+    def has_written(self, name: str, writer: str) -> bool:
+        """True when a state stored under this writer's name has been committed."""
+        return any(folder.endswith(f"-{writer}") for folder in self._versions(name)[1].values())
 
     def exists(self, name: str) -> bool:
         """True once the table has a committed state."""
-        loc = self.location(name)
-        if self._exists(f"{loc}/_SUCCESS"):
-            return True
-        return bool(self._versions(name)[1])
+        return bool(self._loads(name) or self._versions(name)[1])
 
     # -- append tables -------------------------------------------------------
+    def _loads(self, name: str) -> list[str]:
+        """Folders of all committed loads, oldest first."""
+        found = self._glob(f"{self.location(name)}/{LOAD_PREFIX}*/_SUCCESS")
+        return sorted(status.getPath().getParent().toString() for status in found)
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to an append table, creating it on the first call."""
-        df.write.mode("append").parquet(self.location(name))
+        load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.location(name)}/{load}")
         self._remember(name, df.schema)
 
     def read_appended(self, name: str) -> DataFrame | None:
-        loc = self.location(name)
-        if not self._exists(f"{loc}/_SUCCESS"):
-            return None
-        return self._read(name, loc)
-
-    def note_row_count(self, name: str, rows: int) -> None:
-        """Record an append table's row count, as known after an append."""
-        self._row_counts[name] = rows
-
-    def row_count(self, name: str) -> int | None:
-        """The append table's row count after this store's last append, if known.
-
-        An append table only grows, so its row count identifies its state.
-        """
-        return self._row_counts.get(name)
+        loads = self._loads(name)
+        return self._read(name, *loads) if loads else None
 
     # -- replaced tables -----------------------------------------------------
-    def replace(self, name: str, df: DataFrame, number: int | None = None) -> None:
-        """Store ``df`` as the table's next state.
+    def replace(self, name: str, df: DataFrame, writer: str | None = None) -> None:
+        """Store ``df`` as the table's next state, optionally under its writer's name.
 
-        Without ``number`` the state takes the next unused version number; with
-        it (e.g. a stream's batch id) the state is stored as that version.
+        A writer that may repeat itself, such as a stream's batch, gives a name
+        and asks ``has_written`` first.
         """
-        folder = self._next_folder(name, number)
+        folder = self._next_folder(name, writer)
         df.write.mode("errorifexists").parquet(f"{self.location(name)}/{folder}")
         self._remember(name, df.schema)
 
-    def current_version(self, name: str, below: int | None = None) -> int | None:
-        """Newest committed version number (optionally only those below ``below``)."""
-        numbers = [n for n in self._versions(name)[1] if below is None or n < below]
-        return numbers[-1] if numbers else None
-
-    def read_replaced(self, name: str, below: int | None = None) -> DataFrame | None:
-        number = self.current_version(name, below)
-        if number is None:
+    def read_replaced(self, name: str) -> DataFrame | None:
+        committed = self._versions(name)[1]
+        if not committed:
             return None
-        folder = self._versions(name)[1][number]
-        return self._read(name, f"{self.location(name)}/{folder}")
+        return self._read(name, f"{self.location(name)}/{committed[max(committed)]}")
 
     def read(self, name: str) -> DataFrame | None:
         """Current state of an append or replaced table; None before the first write."""
@@ -219,43 +199,33 @@ class TableStore:
         return appended if appended is not None else self.read_replaced(name)
 
     # -- history tables ------------------------------------------------------
-    def replace_history(
-        self, name: str, staged: DataFrame, number: int | None = None, source: str | None = None
-    ) -> None:
+    def replace_history(self, name: str, staged: DataFrame, writer: str | None = None) -> None:
         """Commit a history run: ``staged`` carries a ``state`` column, open or closed.
 
         The open rows replace the current ones; the closed rows are added to the
         closed rows of every earlier committed version.  One write commits both.
-        ``source`` names the input state the run was computed from; it is noted
-        next to the committed version (see ``history_built_from``).
         """
-        folder = self._next_folder(name, number)
+        folder = self._next_folder(name, writer)
         path = f"{self.location(name)}/{folder}"
         staged.write.mode("errorifexists").partitionBy(STATE_COLUMN).parquet(path)
         self._remember(name, staged.schema)
-        if source is not None:
-            fs, p = self._fs(f"{path}/{self._source_note(source)}")
-            fs.create(p, False).close()
 
-    @staticmethod
-    def _source_note(source: str) -> str:
-        return f"{SOURCE_NOTE}{hashlib.md5(source.encode('utf-8')).hexdigest()}"
-
-    def history_built_from(self, name: str, source: str) -> bool:
-        """True when the newest committed history run noted input state ``source``.
+    def compact_history(self, name: str) -> None:
+        """Gather every closed row in one folder, so that readers list few.
 
-        The note is an empty marker file written after the run's commit, so a
-        missing note only means the next run cannot be skipped, never a wrong skip.
+        It rewrites the whole history, so it is a call of its own and no part of a run.
         """
-        committed = self._versions(name)[1]
-        if not committed:
-            return False
-        newest = committed[max(committed)]
-        return self._exists(f"{self.location(name)}/{newest}/{self._source_note(source)}")
-
-    def _history_paths(self, name: str, below: int | None = None) -> tuple[str | None, list[str]]:
+        open_rows, closed_rows, _ = self.history_state(name)
+        if closed_rows is None:
+            return
+        staged = closed_rows.withColumn(STATE_COLUMN, F.lit("base"))
+        if open_rows is not None:
+            staged = staged.unionByName(open_rows.withColumn(STATE_COLUMN, F.lit("open")))
+        self.replace_history(name, staged)
+
+    def _history_paths(self, name: str) -> tuple[str | None, list[str]]:
         """The newest open rows, and the closed rows: the newest base plus closed parts after it."""
-        committed = {n: f for n, f in self._versions(name)[1].items() if below is None or n < below}
+        committed = self._versions(name)[1]
         if not committed:
             return None, []
         loc = self.location(name)
@@ -278,35 +248,33 @@ class TableStore:
         has_open = f"{STATE_COLUMN}=open" in states.get(newest, ())
         return (open_path if has_open else None), closed
 
-    def history_state(
-        self, name: str, below: int | None = None
-    ) -> tuple[DataFrame | None, DataFrame | None, int]:
+    def history_state(self, name: str) -> tuple[DataFrame | None, DataFrame | None, int]:
         """Open rows, closed rows and the number of closed-row folders, from one listing."""
-        open_path, closed = self._history_paths(name, below)
+        open_path, closed = self._history_paths(name)
         open_rows = self._read(name, open_path) if open_path else None
         closed_rows = self._read(name, *closed) if closed else None
         return open_rows, closed_rows, len(closed)
 
-    def closed_parts(self, name: str, below: int | None = None) -> int:
+    def closed_parts(self, name: str) -> int:
         """Number of folders a reader lists for the closed rows of a history."""
-        return len(self._history_paths(name, below)[1])
+        return len(self._history_paths(name)[1])
 
-    def history_exists(self, name: str, below: int | None = None) -> bool:
-        return any(below is None or n < below for n in self._versions(name)[1])
+    def history_exists(self, name: str) -> bool:
+        return bool(self._versions(name)[1])
 
-    def read_history_open(self, name: str, below: int | None = None) -> DataFrame | None:
+    def read_history_open(self, name: str) -> DataFrame | None:
         """Open versions of the newest committed state (None when there is none)."""
-        open_path, _ = self._history_paths(name, below)
+        open_path, _ = self._history_paths(name)
         return self._read(name, open_path) if open_path else None
 
-    def read_history_closed(self, name: str, below: int | None = None) -> DataFrame | None:
+    def read_history_closed(self, name: str) -> DataFrame | None:
         """Every closed version committed so far (None when there is none)."""
-        _, closed = self._history_paths(name, below)
+        _, closed = self._history_paths(name)
         return self._read(name, *closed) if closed else None
 
-    def read_history(self, name: str, below: int | None = None) -> DataFrame | None:
+    def read_history(self, name: str) -> DataFrame | None:
         """All versions, open and closed, of a history table."""
-        open_path, closed = self._history_paths(name, below)
+        open_path, closed = self._history_paths(name)
         paths = ([open_path] if open_path else []) + closed
         if not paths:
             return None

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,43 +69,51 @@ def upsert_batch_writer(
     order: str,
     update_cols: Sequence[str],
     columns: Sequence[str],
+    stream: str,
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of ``stream_upsert``.
 
-    Batch ``n`` reads the state stored for the newest batch before it and stores
-    its own as version ``n + 1``; a replayed batch whose state is already
-    committed is skipped, so a replay changes nothing.
+    Every batch is merged into the newest stored state, whoever stored it.  The
+    new state carries the stream's id and the batch's number, so a replay of a
+    batch that is already in the table changes nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if store.is_committed(name, number):
+        writer = f"{stream}.{batch_id}"
+        if store.has_written(name, writer):
             return
         latest = latest_per_key(batch, key, order).select(*columns)
-        merged = upsert_columns(store.read_replaced(name, below=number), latest, key, update_cols)
-        store.replace(name, merged, number)
+        store.replace(name, upsert_columns(store.read_replaced(name), latest, key, update_cols), writer)
 
     return apply
 
 
 def scd2_batch_writer(
-    store: TableStore, entity: Entity, columns: Sequence[str] | None = None
+    store: TableStore, entity: Entity, stream: str, columns: Sequence[str] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function of ``stream_scd2``; replays of a committed batch are skipped."""
     cols = list(columns or entity.silver_columns)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if store.is_committed(entity.history, number):
+        writer = f"{stream}.{batch_id}"
+        if store.has_written(entity.history, writer):
             return
         latest = latest_per_key(batch, entity.key, entity.dedup_order).select(*cols)
         run_ts = dt.datetime.now(dt.timezone.utc)
-        snapshot(store, entity, latest, run_ts, hard_deletes=False, number=number)
+        snapshot(store, entity, latest, run_ts, hard_deletes=False, writer=writer)
 
     return apply
 
 
-def _run(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of this checkpoint; restarts keep it."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"].replace("-", "")
+
+
+def _run(rows: DataFrame, writer: Callable[[str], Callable[[DataFrame, int], None]], checkpoint: str) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        writer(stream_id(batch.sparkSession, checkpoint))(batch, batch_id)
+
     query = (
         rows.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -132,8 +141,11 @@ def stream_upsert(
     New keys are inserted whole; known keys get only ``update_cols``
     overwritten; nothing is deleted.  See ``upsert_batch_writer`` for replays.
     """
-    writer = upsert_batch_writer(store, name, key, order, update_cols, columns)
-    _run(surrogate_keys(stream, keys), writer, checkpoint)
+    _run(
+        surrogate_keys(stream, keys),
+        lambda stream: upsert_batch_writer(store, name, key, order, update_cols, columns, stream),
+        checkpoint,
+    )
 
 
 def stream_scd2(
@@ -149,4 +161,8 @@ def stream_scd2(
     A micro-batch is not the whole source, so a key missing from it is never
     closed.  Replays of a committed batch are skipped.
     """
-    _run(_bronze(stream, entity.keys, stamp), scd2_batch_writer(store, entity, columns), checkpoint)
+    _run(
+        _bronze(stream, entity.keys, stamp),
+        lambda stream: scd2_batch_writer(store, entity, stream, columns),
+        checkpoint,
+    )

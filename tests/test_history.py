@@ -160,25 +160,20 @@ def test_compaction_keeps_every_version(spark):
     for state, run in zip(states, runs):
         src = spark.createDataFrame([(k, a, b) for k, (a, b) in state.items()], "k string, a string, b int")
         snapshot(plain, CHECKED, src, run)
-        snapshot(packed, CHECKED, src, run, compact_after=2)
+        snapshot(packed, CHECKED, src, run)
+        if run.day in (3, 6):
+            packed.compact_history(CHECKED.history)
     a = sorted(tuple(r) for r in plain.read_history(CHECKED.history).collect())
     b = sorted(tuple(r) for r in packed.read_history(CHECKED.history).collect())
     assert a == b and len(a) == 14
     assert packed.closed_parts(CHECKED.history) <= 3
 
 
-def test_unchanged_source_skips_the_run_and_changed_source_runs(spark):
-    store = TableStore(spark, new_run_folder(spark, "history-skip"))
+def test_run_with_unchanged_source_adds_no_version(spark):
+    store = TableStore(spark, new_run_folder(spark, "history-same"))
     src = spark.createDataFrame([("k1", "x", 1)], "k string, a string, b int")
-    snapshot(store, CHECKED, src, RUNS[0], source="state-1")
-    snapshot(store, CHECKED, src, RUNS[1], source="state-1")
-    assert len(store._versions(CHECKED.history)[1]) == 1
-    changed = spark.createDataFrame([("k1", "y", 1)], "k string, a string, b int")
-    snapshot(store, CHECKED, changed, RUNS[2], source="state-2")
-    rows = sorted((r["a"], r["record_end_date"] is None) for r in store.read_history(CHECKED.history).collect())
-    assert rows == [("x", False), ("y", True)]
-    assert store.history_built_from(CHECKED.history, "state-2")
-    assert not store.history_built_from(CHECKED.history, "state-1")
+    first = snapshot(store, CHECKED, src, RUNS[0]).collect()
+    assert snapshot(store, CHECKED, src, RUNS[1]).collect() == first
 
 
 def test_upsert_rerun_with_same_source_changes_nothing(spark):

@@ -212,4 +212,4 @@ def test_rerun_without_new_rows_writes_no_file(spark, sf0001):
     files = set(first.inputFiles())
     again = R.bronze_incremental(store, src, R.USERS, ts(2023, 10, 2))
     assert set(again.inputFiles()) == files
-    assert store.row_count(R.USERS.bronze) == src.count()
+    assert again.count() == src.count()

@@ -75,12 +75,3 @@ def test_history_merge_plan_has_no_python(spark, sf001):
     text = plan_text(staged)
     assert_no_python_or_cartesian(text)
     assert "SortMergeJoin" in text or "HashJoin" in text
-
-
-def test_spread_only_small_inputs_of_few_files(spark, sf001):
-    from stratum.operators import spread_small_input
-
-    src = spark.read.parquet(f"{sf001}/src_bookings.parquet")
-    assert "RoundRobinPartitioning" not in plan_text(spread_small_input(src))
-    assert "RoundRobinPartitioning" in plan_text(spread_small_input(src, min_bytes=1))
-    assert "RoundRobinPartitioning" not in plan_text(spread_small_input(src, min_bytes=1, max_bytes=10))

@@ -29,7 +29,7 @@ def test_replayed_upsert_batch_changes_nothing(spark, sf0001):
     store = TableStore(spark, new_run_folder(spark, "stream-upsert"))
     rows = jobs.bronze_bookings_load(spark, sf0001).select(*jobs.BOOKING_STATUS_COLUMNS)
     apply = upsert_batch_writer(store, "silver.status", "booking_id_sk", "updated_at",
-                                ["status", "updated_at"], jobs.BOOKING_STATUS_COLUMNS)
+                                ["status", "updated_at"], jobs.BOOKING_STATUS_COLUMNS, "stream")
     apply(rows.where(F.col("booking_id") % 3 != 0), 0)
     apply(rows, 1)
     once = sorted(map(tuple, store.read_replaced("silver.status").collect()), key=repr)
@@ -42,7 +42,7 @@ def test_replayed_upsert_batch_changes_nothing(spark, sf0001):
 def test_stream_history_never_closes_missing_keys(spark, sf0001):
     store = TableStore(spark, new_run_folder(spark, "stream-scd2"))
     bronze = jobs.bronze_bookings_load(spark, sf0001)
-    apply = scd2_batch_writer(store, R.BOOKINGS)
+    apply = scd2_batch_writer(store, R.BOOKINGS, "stream")
     apply(bronze.where(F.col("booking_id") % 2 == 0), 0)
     apply(bronze.where(F.col("booking_id") % 2 == 1), 1)
     apply(bronze.where(F.col("booking_id") % 2 == 1).limit(3), 1)
