@@ -69,15 +69,19 @@ class _Group:
             live = np.flatnonzero(norms * self.norms[at] + slack >= least)
             if not live.size:
                 break
-            bound = head[live] @ self.head[part].T + np.outer(rest[live], self.rest[part])
-            q, v = np.nonzero(bound + slack[live, None] >= least[live, None])
+            may = head[live] @ self.head[part].T + np.outer(rest[live], self.rest[part]) + slack[live, None] >= least[live, None]
+            may &= ids[live, None] != self.ids[part]
+            scores = np.full(may.shape, -np.inf)
+            if 10 * may.sum() > may.size:
+                np.copyto(scores, rows[live] @ self.rows[part].T, where=may)
+            else:
+                q, v = np.nonzero(may)
+                scores[q, v] = np.einsum("ij,ij->i", rows[live[q]], self.rows[v + at])
+            if scores.shape[1] >= k:
+                least[live] = np.maximum(least[live], np.partition(scores, -k, axis=1)[:, -k])
+            q, v = np.nonzero(may & (scores >= least[live, None]))
+            scores = scores[q, v].astype(np.int64)
             q, v = live[q], v + at
-            other = ids[q] != self.ids[v]
-            q, v = q[other], v[other]
-            scores = np.concatenate(
-                [np.einsum("ij,ij->i", rows[q[n : n + 65_536]], self.rows[v[n : n + 65_536]]) for n in range(0, q.size, 65_536)]
-                or [np.empty(0)]
-            ).astype(np.int64)
             best = tuple(map(np.concatenate, zip(best, (q, self.ids[v], scores))))
             kept = _best(*best, k)
             best = tuple(x[kept] for x in best)
