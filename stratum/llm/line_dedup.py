@@ -75,7 +75,7 @@ def drop_repeated_runs(
     A line goes when it lies in a run of at least ``min_words`` words that also
     begins at an earlier place: in a document with a smaller id, or further up
     in the same one.  The earliest copy of every line stays.  Lines without a
-    word neither count nor break a run, and stay.  Returns every column, with the
+    word neither count nor break a run; those within a run go with it.  Returns every column, with the
     text rewritten, and ``dropped_lines``: the numbers of the lines that went,
     from 0.
 
