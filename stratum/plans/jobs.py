@@ -30,6 +30,7 @@ from stratum.operators.quality import (
 )
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
+from stratum.plans.reports import destination_months
 from stratum.session import new_run_folder
 from stratum.sources.tables import TableStore, source_scan, table_rebuild, view_publish
 
@@ -391,6 +392,15 @@ def users_source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# -- reports ---------------------------------------------------------------------
+
+def destination_month_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly bookings, cancellations and revenue per destination from a first build."""
+    store = _store(spark, "destination_month_report")
+    fact = W.build_star(store, W.read_sources(spark, sf_dir), RUN_TS)
+    return destination_months(fact, store.read_replaced("silver.silver_destinations"))
+
+
 # -- daily replays ---------------------------------------------------------------
 
 def bookings_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
