@@ -74,6 +74,16 @@ def not_null_gate(df: DataFrame, col: str, message: str | None = None) -> DataFr
     return df.withColumn(col, F.when(F.col(col).isNull(), F.raise_error(F.lit(text))).otherwise(F.col(col)))
 
 
+def missing_rows(src: DataFrame, stored: DataFrame) -> DataFrame:
+    """Source rows that the stored table lacks, repeats counted.
+
+    Rows agree when all source columns do, NULL with NULL.  A row that the source
+    holds n times and the table k times comes back n - k times.  Repeats are
+    counted before the shuffle, so a row repeated very often is one row there.
+    """
+    return src.exceptAll(stored.select(*src.columns))
+
+
 def incremental_append(
     store,
     name: str,

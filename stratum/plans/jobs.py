@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +32,20 @@ from stratum.operators.quality import (
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
 from stratum.plans.reports import destination_months
-from stratum.session import new_run_folder
+from stratum.session import grouped_listing, new_run_folder
 from stratum.sources.tables import TableStore, source_scan, table_rebuild, view_publish
 
 UTC = dt.timezone.utc
-#: Run time of single-run jobs.
 log = logging.getLogger(__name__)
 
+#: Run time of single-run jobs.
 RUN_TS = dt.datetime(2023, 10, 1, tzinfo=UTC)
 #: Run time of the day after, for reruns.
 NEXT_DAY = dt.datetime(2023, 10, 2, tzinfo=UTC)
+#: Run time of the full refresh a week later.
+NEXT_WEEK = dt.datetime(2023, 10, 8, tzinfo=UTC)
+#: Incremental loads that come before a backfill.
+MONTHLY_RUNS = [dt.datetime(2023, month, 1, tzinfo=UTC) for month in (7, 8, 9, 10)]
 #: Time at which the first of two incremental runs saw its extract.
 FIRST_CUT = dt.datetime(2023, 8, 15, tzinfo=UTC)
 #: First and last run of the daily replays.
@@ -135,6 +140,17 @@ def bronze_hosts_second_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _two_runs(spark, sf_dir, R.HOSTS)
 
 
+def bronze_bookings_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze bookings after monthly loads and a backfill of the rows they missed."""
+    store = _store(spark, "bronze_bookings_backfill")
+    src = _src(spark, sf_dir, "bookings")
+    changed = src.withColumn("changed_at", F.coalesce("updated_at", "created_at"))
+    for run_ts in MONTHLY_RUNS:
+        held = W.as_of(changed, "changed_at", run_ts, True).drop("changed_at")
+        R.bronze_incremental(store, held, R.BOOKINGS, run_ts)
+    return R.bronze_backfill(store, src, R.BOOKINGS, NEXT_DAY)
+
+
 # -- silver ----------------------------------------------------------------------
 
 def silver_users(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -242,6 +258,20 @@ def hosts_scd2_first_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _first_history(spark, sf_dir, R.HOSTS, R.silver_hosts)
 
 
+def bookings_full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Booking history after a later, complete extract has replaced bronze bookings.
+
+    Bookings missing from the later extract are closed, and the fact is rebuilt
+    from the versions that remain open.
+    """
+    store = _store(spark, "bookings_full_refresh")
+    sources = W.read_sources(spark, sf_dir)
+    W.build_star(store, sources, RUN_TS)
+    later = replace(sources, bookings=_src(spark, sf_dir, "bookings_later"))
+    W.build_star(store, later, NEXT_WEEK, refresh_bookings=True)
+    return store.read_history(R.BOOKINGS.history)
+
+
 # -- gold ------------------------------------------------------------------------
 
 def dim_properties(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -360,6 +390,18 @@ def users_test_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _summary_of_run(store, bronze, USER_CHECKS, "summary")
 
 
+def gated_users_build(store: TableStore, src: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Load users, test them, and only then update their history and ``dim_users``.
+
+    A failed error-severity test ends the run with ``QualityFailure``: the loaded
+    bronze rows and the stored test results stay, the history and the view are as
+    before.  Warnings stop nothing.
+    """
+    bronze = R.bronze_incremental(store, src, R.USERS, run_ts)
+    run_checks(store, bronze, USER_CHECKS, "summary")
+    return R.dim_users(R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts))
+
+
 #: Accepted booking statuses, exactly as written.
 BOOKING_STATUSES = ["pending", "confirmed", "cancelled", "completed"]
 
@@ -411,55 +453,48 @@ def bookings_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     store = _store(spark, "bookings_daily_replay")
     src = _src(spark, sf_dir, "bookings")
-    W.replay_days(
-        W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
-        lambda run_ts: R.bronze_incremental(
-            store, W.as_of(src, "updated_at", run_ts, True), R.BOOKINGS, run_ts),
-    )
-    return store.read_appended(R.BOOKINGS.bronze)
+    with grouped_listing(spark):
+        W.replay_days(
+            W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
+            lambda run_ts: R.bronze_incremental(
+                store, W.as_of(src, "updated_at", run_ts, True), R.BOOKINGS, run_ts),
+        )
+        return store.read_appended(R.BOOKINGS.bronze)
 
 
 def users_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily user load, deduplication and history replayed over the whole span."""
     store = _store(spark, "users_daily_history_replay")
     src = _src(spark, sf_dir, "users")
-
-    def run(run_ts: dt.datetime) -> None:
-        bronze = R.bronze_incremental(store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts)
-        R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts)
-
-    W.replay_days(W.daily_runs(REPLAY_FIRST, REPLAY_LAST), run)
-    return store.read_history(R.USERS.history)
+    with grouped_listing(spark):
+        W.replay_days(
+            W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
+            lambda run_ts: R.bronze_incremental(
+                store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts),
+            lambda run_ts, bronze: R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts),
+        )
+        return store.read_history(R.USERS.history)
 
 
 def hosts_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily host load, active-row choice and history replayed over the whole span."""
     store = _store(spark, "hosts_daily_history_replay")
     src = _src(spark, sf_dir, "hosts")
-
-    def run(run_ts: dt.datetime) -> None:
-        bronze = R.bronze_incremental(store, W.as_of(src, "joined_at", run_ts, False), R.HOSTS, run_ts)
-        R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts)
-
-    W.replay_days(W.daily_runs(REPLAY_FIRST, REPLAY_LAST), run)
-    return store.read_history(R.HOSTS.history)
+    with grouped_listing(spark):
+        W.replay_days(
+            W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
+            lambda run_ts: R.bronze_incremental(
+                store, W.as_of(src, "joined_at", run_ts, False), R.HOSTS, run_ts),
+            lambda run_ts, bronze: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts),
+        )
+        return store.read_history(R.HOSTS.history)
 
 
 def warehouse_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole build run once a day over the span; the booking fact after the last run.
-
-    Every day's run loads bronze and updates the silver tables and histories;
-    the gold views and the fact, which keep no state, are published after the
-    last run.
-    """
+    """The whole build run once a day over the span; the booking fact after the last run."""
     store = _store(spark, "warehouse_daily_replay")
-    sources = W.read_sources(spark, sf_dir)
-    W.replay_days(
-        W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
-        lambda run_ts: W.build(store, W.sources_as_of(sources, run_ts), run_ts,
-                               publish=run_ts == REPLAY_LAST),
-    )
-    return store.read_replaced("gold.fct_bookings")
+    with grouped_listing(spark):
+        return W.backfill(store, W.read_sources(spark, sf_dir), W.daily_runs(REPLAY_FIRST, REPLAY_LAST))
 
 
 # -- streams ---------------------------------------------------------------------

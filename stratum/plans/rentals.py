@@ -45,6 +45,7 @@ from stratum.operators.ingest import (
     event_window_filter,
     incremental_append,
     load_stamp,
+    missing_rows,
     surrogate_keys,
 )
 from stratum.operators.merge import merge_update_columns, scd1_soft_delete
@@ -244,6 +245,24 @@ def bronze_incremental(
     )
 
 
+def bronze_full_refresh(store: TableStore, src: DataFrame, entity: Entity, run_ts: dt.datetime) -> DataFrame:
+    """Replace an incremental bronze table with a complete extract; returns the table."""
+    store.append(entity.bronze, bronze_rows(src, entity, run_ts), full=True)
+    return store.read_appended(entity.bronze)
+
+
+def bronze_backfill(store: TableStore, src: DataFrame, entity: Entity, run_ts: dt.datetime) -> DataFrame:
+    """Append the source rows that incremental loads missed; returns the table.
+
+    A load above a high-water mark never sees late rows and later versions of
+    rows below it.  Stored rows stay as they are, and a second backfill finds
+    nothing to add.
+    """
+    missed = missing_rows(src, store.read_appended(entity.bronze))
+    store.append(entity.bronze, bronze_rows(missed, entity, run_ts))
+    return store.read_appended(entity.bronze)
+
+
 def bronze_destinations(store: TableStore, src: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Full reload of the destination extract; each run replaces the table."""
     return table_rebuild(store, DESTINATIONS.bronze, bronze_rows(src, DESTINATIONS, run_ts))

@@ -7,19 +7,20 @@ lineage starts at Parquet files and a lost executor only recomputes the stage
 it was in.  Calling ``build`` again with a later run time is the next
 incremental run.
 
-``replay_days`` backfills a warehouse from complete extracts: it runs the load
-once per day over a span, each run seeing only the rows the extract held at
-that time (event time strictly before the run), exactly as daily scheduled
-runs would have seen them.
+``backfill`` fills a warehouse from complete extracts: it runs the build once
+per day over a span, each run seeing only the rows the extract held at that time
+(event time strictly before the run), exactly as daily scheduled runs would have
+seen them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,10 +75,20 @@ def build_star(
     window: tuple[dt.datetime, dt.datetime] | None = None,
     strict: bool = False,
     refusals: list[AmbiguousMatch] | None = None,
+    refresh_bookings: bool = False,
 ) -> DataFrame:
-    """The datasets the booking fact needs, then the fact; returns the stored fact."""
+    """The datasets the booking fact needs, then the fact; returns the stored fact.
+
+    With ``refresh_bookings``, the booking extract is complete and replaces bronze
+    bookings; their history is kept and closes the bookings that have vanished.
+    """
+    def load_bookings() -> DataFrame:
+        if refresh_bookings:
+            return R.bronze_full_refresh(store, sources.bookings, R.BOOKINGS, run_ts)
+        return R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window)
+
     bronze_b, bronze_p, bronze_h, bronze_d = concurrently(
-        lambda: R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window),
+        load_bookings,
         lambda: R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window),
         lambda: R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window),
         lambda: R.bronze_destinations(store, sources.destinations, run_ts),
@@ -127,8 +138,7 @@ def build(
     dim_users_table: bool = False,
     strict: bool = False,
     refusals: list[AmbiguousMatch] | None = None,
-    publish: bool = True,
-) -> DataFrame | None:
+) -> DataFrame:
     """One full warehouse run; returns the stored booking fact.
 
     Order: the five bronze loads (and the customer list), then the silver
@@ -141,9 +151,6 @@ def build(
     otherwise the stored destination table is kept unchanged, the refusal is
     logged and added to ``refusals``, and the rest of the build uses the stored
     table.  Every other error, such as a drifted extract, ends the run.
-
-    With ``publish`` off, the stateless gold layer (views and fact) is skipped;
-    a backfill publishes it once, after its last run.
     """
     loads = [
         lambda: R.bronze_incremental(store, sources.users, R.USERS, run_ts, window),
@@ -167,9 +174,6 @@ def build(
         lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts),
         lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts),
     )
-    if not publish:
-        return None
-
     R.dim_users(users_hist, dim_users_current_only)
     R.dim_properties(silver_p)
     R.dim_hosts(silver_h)
@@ -211,15 +215,65 @@ def as_of(df: DataFrame, col: str, run_ts: dt.datetime, include_null: bool) -> D
 
 
 def replay_days(
-    runs: Iterator[dt.datetime],
-    step: Callable[[dt.datetime], object],
-) -> dt.datetime | None:
-    """Call ``step`` once per run time, in order; returns the last run time."""
-    last = None
-    for run_ts in runs:
-        step(run_ts)
-        last = run_ts
-    return last
+    runs: Iterable[dt.datetime],
+    load: Callable[[dt.datetime], DataFrame],
+    *merges: Callable[[dt.datetime, DataFrame], object],
+) -> None:
+    """Call ``load`` for every run time in order, and each merge with what it returned.
+
+    The load and every merge take the runs one after the other, each in a thread
+    of its own.  A day is merged as soon as it is loaded and the day before is
+    merged, while later days are being loaded.  A failed load ends the merges
+    after the last day that was loaded.
+    """
+    runs = list(runs)
+    loaded = [Future() for _ in runs]
+
+    def load_all() -> None:
+        for n, run_ts in enumerate(runs):
+            try:
+                loaded[n].set_result(load(run_ts))
+            except BaseException as err:
+                for missing in loaded[n:]:
+                    missing.set_exception(err)
+                raise
+
+    def merge_all(merge: Callable[[dt.datetime, DataFrame], object]) -> None:
+        for run_ts, bronze in zip(runs, loaded):
+            merge(run_ts, bronze.result())
+
+    concurrently(load_all, *[partial(merge_all, merge) for merge in merges])
+
+
+def backfill(store: TableStore, sources: RentalSources, runs: Iterable[dt.datetime]) -> DataFrame | None:
+    """Run the whole build once per run time, each over the extracts as they stood then.
+
+    No table reads another source's table before the gold layer, so each
+    source's runs follow one another without waiting for the other sources.  The
+    gold layer keeps no state: the last run publishes it.  Returns the stored
+    booking fact, or None without a run.
+    """
+    *earlier, last = list(runs) or [None]
+    if last is None:
+        return None
+
+    def loader(entity: R.Entity) -> Callable[[dt.datetime], DataFrame]:
+        return lambda run_ts: R.bronze_incremental(
+            store, getattr(sources_as_of(sources, run_ts), entity.name), entity, run_ts)
+
+    def historian(entity: R.Entity, silver: Callable[[DataFrame], DataFrame]):
+        return lambda run_ts, bronze: R.snapshot(store, entity, silver(bronze), run_ts)
+
+    concurrently(
+        lambda: replay_days(earlier, loader(R.USERS), historian(R.USERS, R.silver_users),
+                            lambda run_ts, bronze: R.silver_users_scd1(store, bronze, run_ts)),
+        lambda: replay_days(earlier, loader(R.BOOKINGS), historian(R.BOOKINGS, R.silver_bookings)),
+        lambda: replay_days(earlier, loader(R.PROPERTIES), historian(R.PROPERTIES, R.silver_properties)),
+        lambda: replay_days(earlier, loader(R.HOSTS), historian(R.HOSTS, R.silver_hosts)),
+        lambda: replay_days(earlier, lambda run_ts: R.bronze_destinations(store, sources.destinations, run_ts),
+                            lambda run_ts, bronze: _destinations(store, bronze, run_ts, False, None)),
+    )
+    return build(store, sources_as_of(sources, last), last)
 
 
 def sources_as_of(sources: RentalSources, run_ts: dt.datetime) -> RentalSources:

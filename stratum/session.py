@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,19 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never used folder under the shared folder for one job's state."""
     return f"{shared_folder(spark)}/stratum/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def grouped_listing(spark: SparkSession) -> Iterator[None]:
+    """List the folders of a table with one task per core instead of one per folder.
+
+    Spark lists more than 32 folders in a job.  Jobs that read a table once for
+    every load it holds would otherwise spend their time on tiny tasks.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -6,7 +6,8 @@ layouts cover every kind of table the pipeline keeps:
 * **append** tables (incremental bronze loads) keep the rows of each load in a
   folder of their own, ``load=<time>-<number>``.  Readers take the folders that
   carry Spark's ``_SUCCESS`` marker, so a load is seen as a whole or not at all,
-  wherever it was interrupted.
+  wherever it was interrupted.  A full refresh is a load that ends in ``-full``;
+  readers start from the newest one.
 * **replaced** tables (full reloads, merged silver tables, gold tables, check
   results) keep each committed state in its own numbered folder ``v=000001``,
   ``v=000002``, ...  Readers take the newest folder carrying Spark's
@@ -37,6 +38,7 @@ from pyspark.sql.types import StructField, StructType
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
 LOAD_PREFIX = "load="
+FULL_SUFFIX = "-full"
 
 
 def source_scan(
@@ -162,13 +164,18 @@ class TableStore:
 
     # -- append tables -------------------------------------------------------
     def _loads(self, name: str) -> list[str]:
-        """Folders of all committed loads, oldest first."""
+        """Folders of the committed loads that make up the table, oldest first."""
         found = self._glob(f"{self.location(name)}/{LOAD_PREFIX}*/_SUCCESS")
-        return sorted(status.getPath().getParent().toString() for status in found)
+        loads = sorted(status.getPath().getParent().toString() for status in found)
+        start = max((n for n, load in enumerate(loads) if load.endswith(FULL_SUFFIX)), default=0)
+        return loads[start:]
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to an append table, creating it on the first call."""
-        load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    def append(self, name: str, df: DataFrame, full: bool = False) -> None:
+        """Add rows to an append table, creating it on the first call.
+
+        With ``full``, the rows take the place of all earlier loads.
+        """
+        load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{FULL_SUFFIX if full else ''}"
         df.write.mode("errorifexists").parquet(f"{self.location(name)}/{load}")
         self._remember(name, df.schema)
 

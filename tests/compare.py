@@ -13,7 +13,7 @@ import duckdb
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-SOURCE_TABLES = ("src_users", "src_bookings", "src_properties", "src_hosts",
+SOURCE_TABLES = ("src_users", "src_bookings", "src_bookings_later", "src_properties", "src_hosts",
                  "src_destinations", "customer_list")
 
 

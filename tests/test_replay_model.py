@@ -76,11 +76,11 @@ def test_user_history_replay_matches_model(spark, sf001):
     store = TableStore(spark, new_run_folder(spark, "replay-model"))
     src = spark.read.parquet(f"{sf001}/src_users.parquet")
 
-    def run(run_ts):
-        bronze = R.bronze_incremental(store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts)
-        R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts)
-
-    W.replay_days(iter(runs), run)
+    W.replay_days(
+        iter(runs),
+        lambda run_ts: R.bronze_incremental(store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts),
+        lambda run_ts, bronze: R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts),
+    )
     hist = store.read_history(R.USERS.history)
     got = sorted(
         ((r["user_id"], r["email"], r["country"], r["created_at"], r["elt_load_time"],
