@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators import merge_with_predicate, not_null_gate
+from stratum.operators.ingest import missing_rows
 from stratum.operators.quality import QualityFailure
 from stratum.plans import jobs, warehouse
 from stratum.plans import rentals as R
@@ -119,3 +120,45 @@ def test_local_session_without_checkpoint_folder_gets_one():
         "assert shared_folder(spark) == shared_folder(spark) != ''\n"
     )
     subprocess.run([sys.executable, "-c", code], check=True, timeout=120)
+
+
+def test_full_refresh_replaces_earlier_loads_and_backfill_adds_only_what_is_missing(spark):
+    store = TableStore(spark, new_run_folder(spark, "refresh"))
+    row = "id long, name string"
+    store.append("bronze.t", spark.createDataFrame([(1, "a"), (2, None)], row))
+    store.append("bronze.t", spark.createDataFrame([(3, "c")], row), full=True)
+    store.append("bronze.t", spark.createDataFrame([(4, None)], row))
+    stored = store.read_appended("bronze.t")
+    assert sorted(r["id"] for r in stored.collect()) == [3, 4]
+
+    source = spark.createDataFrame([(3, "c"), (3, "c"), (4, None), (5, "C")], row)
+    missed = missing_rows(source, stored)
+    assert sorted(r["id"] for r in missed.collect()) == [3, 5]
+    assert missing_rows(source, stored.unionByName(missed)).isEmpty()
+
+
+def test_failed_load_ends_the_merges_after_the_last_loaded_day():
+    merged = []
+
+    def load(day):
+        if day == 3:
+            raise OSError("extract unreadable")
+        return day
+
+    with pytest.raises(OSError):
+        warehouse.replay_days([1, 2, 3, 4], load, lambda day, loaded: merged.append(loaded))
+    assert merged == [1, 2]
+
+
+def test_backfill_equals_one_build_after_another(spark, sf0001):
+    sources = warehouse.read_sources(spark, sf0001)
+    runs = [dt.datetime(2023, 7, n, tzinfo=UTC) for n in (1, 2, 3)]
+    filled, built = (TableStore(spark, new_run_folder(spark, name)) for name in ("filled", "built"))
+    fact = warehouse.backfill(filled, sources, runs)
+    for run_ts in runs:
+        expected = warehouse.build(built, warehouse.sources_as_of(sources, run_ts), run_ts)
+    assert _rows(fact) == _rows(expected)
+    for entity in (R.USERS, R.BOOKINGS, R.PROPERTIES, R.HOSTS):
+        assert _rows(filled.read_history(entity.history)) == _rows(built.read_history(entity.history))
+    users = "silver.silver_users_scd1"
+    assert _rows(filled.read_replaced(users)) == _rows(built.read_replaced(users))
