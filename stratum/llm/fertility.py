@@ -3,7 +3,8 @@
 A public vocabulary spends few tokens on text that looks like its language, and
 many on noise.  Three figures tell them apart: characters per token, the share
 of tokens that are single bytes for lack of a better piece, and the entropy of
-the tokens.  Each language has its own band for them.
+the tokens.  Each language has its own band for them.  Fragments of real words
+can look ordinary to a vocabulary, so symbols between words are limited as well.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ class Band(NamedTuple):
     least_entropy: float
 
 
-#: Limits by language: set outside what ordinary prose of each language reaches.
+#: Limits by language.  The least characters per token are what all but 0.5 % of
+#: documents labelled as good prose reach (950 English, 242 German, 234 French and
+#: 155 Spanish ones); the other limits lie outside all of them.
 BANDS = {
-    "en": Band(2.36, 8.0, 0.10, 4.6),
-    "de": Band(2.34, 8.0, 0.10, 4.6),
-    "fr": Band(2.10, 8.0, 0.10, 4.6),
-    "es": Band(2.04, 8.0, 0.10, 4.6),
+    "en": Band(2.45, 8.0, 0.10, 4.6),
+    "de": Band(2.42, 8.0, 0.10, 4.6),
+    "fr": Band(2.06, 8.0, 0.10, 4.6),
+    "es": Band(2.11, 8.0, 0.10, 4.6),
 }
 #: For languages without limits of their own: by script, as the vocabulary knows
 #: few pieces outside Latin and spells much of other scripts in bytes.
@@ -44,6 +47,10 @@ LATIN, OTHER_SCRIPTS = Band(1.6, 8.0, 0.20, 4.0), Band(0.3, 6.0, 0.98, 3.0)
 #: Texts of fewer tokens are too short for the figures to mean anything.
 LEAST_TOKENS = 100
 
+#: Symbols for each word.  The same good prose has none; tables of fragments and
+#: words with symbols after them have 0.35 and more.
+MOST_SYMBOLS = 0.2
+
 MEASURES = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
     "n_tokens": "long", "chars_per_token": "double", "byte_share": "double", "token_entropy": "double",
@@ -118,9 +125,9 @@ def judge_quality(
     """All documents with ``quality``: the MEASURES, ``base_failed`` and ``kept``.
 
     A document fails the base rules with fewer than 10 words, or with over a
-    fifth of its words in repeated 5-word windows.  Others are kept if their
-    fertility lies in the band of their language.  ``path`` is a sentencepiece
-    model that every executor can open.
+    fifth of its words in repeated 5-word windows.  Others are kept if they have at
+    most one symbol for every five words and their fertility lies in the band of
+    their language.  ``path`` is a sentencepiece model that every executor can open.
 
     A NULL or empty text has no words and fails.  A NULL or unknown language is
     judged by the script of its letters.  Each row is judged by itself.  An input
@@ -137,7 +144,7 @@ def judge_quality(
                 text = text.as_py() or ""
                 base, tokens = counts(text), fertility(text, path)
                 failed = base[0] < 10 or 100 * base[4] > 20 * base[0]
-                kept = not failed and _within_band(language.as_py(), text, *tokens)
+                kept = not failed and base[2] <= MOST_SYMBOLS * base[0] and _within_band(language.as_py(), text, *tokens)
                 rows.append((*base, *tokens, failed, kept))
             types = [pa.int64()] * 6 + [pa.float64()] * 3 + [pa.bool_()] * 2
             columns = zip(*rows) if rows else [[]] * len(names)

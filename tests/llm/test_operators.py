@@ -189,7 +189,19 @@ def test_quality_keeps_clean_documents_and_rejects_noise(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     verdicts = queries.quality_verdicts(spark, sf001).where("not base_failed").join(labels, "doc_id")
     shares = {r["quality"]: r["share"] for r in verdicts.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
-    assert shares[1] > 0.98 and shares[0] < 0.7
+    assert shares[1] > 0.98 and shares[0] < 0.1
+
+
+def test_quality_rejects_fragments_in_every_language(spark):
+    """Made-up noise: pieces of real words split by bars, or with symbols after each."""
+    pieces = {"en": "tion ing the er and", "de": "ung lich der sch und", "fr": "eaux tion les ment une", "es": "ción mente los ado una"}
+    draw = random.Random(4)
+    rows = []
+    for language, parts in pieces.items():
+        words = ["".join(draw.choices(parts.split(), k=draw.randrange(3, 6))) for _ in range(300)]
+        rows += [(" | ".join(words), language), (" ".join(word + draw.choice(["###", "$$$", "%%%"]) for word in words), language)]
+    judged = fertility.judge_quality(spark.createDataFrame(rows, "text string, lang string"), f"{TOKENIZERS}/piece_bpe_32k.model")
+    assert [(r["base_failed"], r["kept"]) for r in judged.select("quality.*").collect()] == [(False, False)] * 8
 
 
 def test_packing_is_gapless_complete_and_tight(odd):
