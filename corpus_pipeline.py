@@ -29,9 +29,18 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    A row without an id is kept if no row of its group has one.  Of rows that
+    repeat the smallest id, or all lack one, a single row is kept.
+    """
+    numbered = new_run_folder(spark, "numbered")
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.select(key.alias("key"), F.struct("*").alias("document")).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    groups = simhash.near_duplicates(rows, shingle=3, radius=3, id_column="key", text_column="document.text")
+    first = groups.where("key.row = component_id.row").select("key.row")
+    return rows.withColumn("row", F.col("key.row")).join(first, "row", "left_semi").select("document.*")
 
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

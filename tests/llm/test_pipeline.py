@@ -19,3 +19,14 @@ def test_stages_take_an_empty_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).collect() == []
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Made-up texts; ids are missing or repeated."""
+    texts = {name: " ".join(f"{name}{n}" for n in range(60)) for name in "abcdef"}
+    rows = [(None, "a"), (None, "b"), (None, "b"), (None, "c"), (7, "c"), (5, "c"), (3, "d"), (3, "d"), (3, "e"), (9, "f")]
+    docs = spark.createDataFrame([(n, texts[name], name) for n, name in rows], "doc_id long, text string, key string")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [("a", None), ("b", None), ("c", 5), ("d", 3), ("e", 3), ("f", 9)]
+    assert sorted((r["key"], r["doc_id"]) for r in kept.collect()) == expected
