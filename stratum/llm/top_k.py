@@ -35,9 +35,15 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
-    """Positions of each query's k largest scores, ties to the smaller vector id."""
+def _best(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int, repeats: bool) -> np.ndarray:
+    """Positions of each query's k largest scores, ties to the smaller vector id.
+
+    With ``repeats``, ids may come several times and count with their largest score.
+    """
     order = np.lexsort((vector, -score, query))
+    if repeats:
+        pairs = np.column_stack([query[order], vector[order]])
+        order = order[np.sort(np.unique(pairs, axis=0, return_index=True)[1])]
     owner = query[order]
     first = np.searchsorted(owner, owner, side="left")
     return order[np.arange(order.size) - first < k]
@@ -50,6 +56,7 @@ class _Group:
         norms = np.linalg.norm(rows, axis=1)
         order = np.argsort(-norms, kind="stable")
         self.ids, self.rows, self.norms = ids[order], rows[order], norms[order]
+        self.repeats = np.unique(ids).size < ids.size
         self.rotation = rotation
         turned = self.rows @ rotation
         self.head, self.rest = turned[:, :HEAD], np.linalg.norm(turned[:, HEAD:], axis=1)
@@ -77,13 +84,14 @@ class _Group:
             else:
                 q, v = np.nonzero(may)
                 scores[q, v] = np.einsum("ij,ij->i", rows[live[q]], self.rows[v + at])
-            if scores.shape[1] >= k:
-                least[live] = np.maximum(least[live], np.partition(scores, -k, axis=1)[:, -k])
+            single = scores[:, np.unique(self.ids[part], return_index=True)[1]] if self.repeats else scores
+            if single.shape[1] >= k:
+                least[live] = np.maximum(least[live], np.partition(single, -k, axis=1)[:, -k])
             q, v = np.nonzero(may & (scores >= least[live, None]))
             scores = scores[q, v].astype(np.int64)
             q, v = live[q], v + at
             best = tuple(map(np.concatenate, zip(best, (q, self.ids[v], scores))))
-            kept = _best(*best, k)
+            kept = _best(*best, k, self.repeats)
             best = tuple(x[kept] for x in best)
             counts = np.bincount(best[0], minlength=len(ids))
             last = np.cumsum(counts)[counts == k] - 1
@@ -115,14 +123,15 @@ def largest_products(
     pruned, never the result.  Vectors go to tasks in groups of about
     ``group_rows``, and queries pass by each group that could matter to them.
 
-    Rows with a NULL id take no part.  A row that repeats a query's id is not its
-    partner.  Empty vectors score zero, shorter ones end in zeros.  An empty table
+    Rows with a NULL id take no part.  Repeated rows count once.  An id with several
+    vectors is one partner and one query: two ids score the largest product of
+    their vectors.  A row that repeats a query's id is not its partner.  Empty vectors score zero, shorter ones end in zeros.  An empty table
     gives no rows.
     """
     spark = vectors.sparkSession
     shared_folder(spark)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    table = vectors.where("id IS NOT NULL").select("id", "vector", norm.alias("norm")).checkpoint()
+    table = vectors.where("id IS NOT NULL").select("id", "vector").distinct().withColumn("norm", norm).checkpoint()
     total, width = table.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     width = max(width, 1)
     drawn = _matrix(table.select("vector").limit(sample).toArrow().column(0).combine_chunks(), width)
@@ -209,7 +218,9 @@ def largest_products(
     )
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        found.withColumn("rank", F.row_number().over(by_score))
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(by_score))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )

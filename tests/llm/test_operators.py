@@ -243,6 +243,27 @@ def test_top_products_equal_brute_force(spark):
     assert len(top_k.largest_products(vectors.where("id < 3"), F.lit(True)).collect()) == 6
 
 
+@pytest.mark.parametrize("group_rows", [16, 8192])
+def test_repeated_ids_take_one_rank(spark, group_rows):
+    """Rows come up to six times, and some ids have several vectors."""
+    draw = np.random.default_rng(3)
+    rows = [(n % 60, [float(x) for x in draw.integers(-9, 9, 20)]) for n in range(90)]
+    rows += [rows[0]] * 5 + [rows[10]] * 2 + [rows[33]] * 5
+    rows += [(41, [20.0 * x for x in rows[0][1]][:n]) for n in range(12, 20)]
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = top_k.largest_products(table, F.col("id") % 10 == 0, group_rows=group_rows).toPandas()
+    padded = [(n, np.array(x + [0.0] * (20 - len(x)))) for n, x in rows]
+    for query in range(0, 60, 10):
+        scores = {}
+        for n, x in padded:
+            for m, y in padded:
+                if n == query != m:
+                    scores[m] = max(scores.get(m, -np.inf), x @ y)
+        best = sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+        own = found[found.query_id == query].sort_values("rank")
+        assert [*zip(own.vec_id, own.score)] == best and own["rank"].tolist() == [1, 2, 3, 4, 5]
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("spam", "Bad.example", True, day(5)), ("spam", "bad.example", False, day(9)), ("spam", "ok.example/shop", True, day(2)),
