@@ -16,10 +16,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.texts import BLANK
+from stratum.session import new_run_folder
 
 ENDINGS, SOURCES = 256, 32
 
@@ -81,24 +83,109 @@ def fit_line(rows: np.ndarray, labels: np.ndarray, ridge: float = 3.0, rounds: i
     return Line(mean, scale, weights)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = 5, share: float = 0.05, sure: float = 0.95) -> list[Line]:
-    """One model for each view, from labels of 0, 1 and -1 (unknown).
+def document_key(text: str | None, language: str | None, source: str | None) -> int:
+    """64 bits that copies of a document share."""
+    whole = "\0".join((text or "", language or "", source or ""))
+    return int(np.uint64(xxhash.xxh64_intdigest(whole.encode())).view(np.int64))
 
-    In each round, a view passes on up to ``share`` of the unlabelled rows of
-    either class, those it is surest of and at least ``sure``, as labels for the
-    other view.
+
+def document_views(documents: DataFrame) -> DataFrame:
+    """(key, content, page) of every document, stored: both views' features as 32-bit numbers."""
+
+    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                rows = [*zip(*(column.to_pylist() for column in batch.slice(at, 1000).columns))]
+                keys = pa.array([document_key(*row) for row in rows], pa.int64())
+                content = pa.array([content_features(row[0] or "").astype("<f4").tobytes() for row in rows], pa.binary())
+                page = pa.array([page_features(row[0] or "", *row[1:]).astype("<f4").tobytes() for row in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays([keys, content, page], ["key", "content", "page"])
+
+    folder = new_run_folder(documents.sparkSession, "views")
+    found = documents.select("text", "lang", "source").mapInArrow(views, "key long, content binary, page binary")
+    found.write.parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
+
+
+def _features(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), "<f4").reshape(len(column), -1).astype(float)
+
+
+def surest_documents(pool: DataFrame, models: list[Line], known: list[np.ndarray], most: int, sure: float) -> list[tuple]:
+    """(view, label, key, content, page): what each view is surest of, at most ``most`` of either label.
+
+    All of ``pool`` is scored.  Documents whose keys are ``known`` to the other
+    view are passed over, and copies count once.
     """
-    known = [labels.copy(), labels.copy()]
+    least = np.log(sure / (1 - sure))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {(n, label): (np.empty(0, np.int64), np.empty(0)) for n in (0, 1) for label in (0, 1)}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column(0).to_numpy()
+            for n, model in enumerate(models):
+                margin, free = model.margin(_features(batch.column(1 + n))), ~np.isin(keys, known[1 - n])
+                for label, confidence in ((1, margin), (0, -margin)):
+                    rows = free & (confidence > least)
+                    found, own = (np.concatenate(x) for x in zip(held[n, label], (keys[rows], confidence[rows])))
+                    found, first = np.unique(found, return_index=True)
+                    order = np.argsort(-own[first], kind="stable")[:most]
+                    held[n, label] = found[order], own[first][order]
+        for (n, label), (found, own) in held.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(found.size, n, np.int32)), pa.array(np.full(found.size, label, np.int32)), pa.array(found), pa.array(own)],
+                ["view", "label", "key", "confidence"],
+            )
+
+    by_confidence = Window.partitionBy("view", "label").orderBy(F.desc("confidence"), "key")
+    surest = (
+        pool.mapInArrow(best, "view int, label int, key long, confidence double")
+        .groupBy("view", "label", "key")
+        .agg(F.max("confidence").alias("confidence"))
+        .withColumn("rank", F.row_number().over(by_confidence))
+        .where(F.col("rank") <= most)
+        .select("view", "label", "key")
+        .collect()
+    )
+    wanted = np.unique(np.array([row["key"] for row in surest], np.int64))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each wanted document once."""
+        missing = wanted
+        for batch in batches:
+            keys, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            rows = np.isin(keys, missing)
+            missing = np.setdiff1d(missing, keys[rows])
+            yield batch.take(pa.array(first[rows]))
+
+    rows = {r["key"]: r for r in pool.mapInArrow(fetch, pool.schema).dropDuplicates(["key"]).collect()} if wanted.size else {}
+    return [(r["view"], r["label"], r["key"], *(np.frombuffer(rows[r["key"]][x], "<f4") for x in ("content", "page"))) for r in surest]
+
+
+def co_train(
+    views: list[np.ndarray], labels: np.ndarray, keys: np.ndarray, pool: DataFrame, rounds: int = 5, most: int = 300, sure: float = 0.95
+) -> list[Line]:
+    """One model for each view, from labelled rows and all documents of ``pool``.
+
+    In each round, a view scores the whole pool and passes on up to ``most``
+    documents of either class, those it is surest of and at least ``sure``, as
+    labels for the other view.  Documents with one of the ``keys`` are left out.
+    """
+    rows, marks, known = [*views], [labels, labels], [keys, keys]
     for _ in range(rounds):
-        models = [fit_line(view[own >= 0], own[own >= 0]) for view, own in zip(views, known)]
-        for n, model in enumerate(models):
-            other = known[1 - n]
-            free = np.flatnonzero(other < 0)
-            margin = model.margin(views[n][free])
-            for label, confidence in ((1, margin), (0, -margin)):
-                surest = np.argsort(-confidence, kind="stable")[: int(np.ceil(share * free.size))]
-                other[free[surest[confidence[surest] > np.log(sure / (1 - sure))]]] = label
-    return [fit_line(view[own >= 0], own[own >= 0]) for view, own in zip(views, known)]
+        models = [fit_line(*own) for own in zip(rows, marks)]
+        found = surest_documents(pool, models, known, most, sure)
+        for n in (0, 1):
+            passed = [x for x in found if x[0] == 1 - n]
+            if passed:
+                rows[n] = np.vstack([rows[n], *(x[3 + n] for x in passed)])
+                marks[n] = np.append(marks[n], [x[1] for x in passed])
+                known[n] = np.append(known[n], [x[2] for x in passed])
+        if not found:
+            break
+    return [fit_line(*own) for own in zip(rows, marks)]
 
 
 class QualityModel(NamedTuple):
@@ -112,13 +199,14 @@ class QualityModel(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.combined.margin(margins), -30, 30)))
 
 
-def fit_quality_model(examples: list[tuple], seed: int = 7) -> QualityModel | None:
-    """Fit on (text, lang, source, label) rows; label NULL for unlabelled ones.
+def fit_quality_model(examples: list[tuple], documents: DataFrame | None = None, seed: int = 7) -> QualityModel | None:
+    """Fit on labelled (text, lang, source, label) rows and on all ``documents``.
 
     A quarter of the labelled rows is kept aside to calibrate the views.  Without
-    labels of both classes there is nothing to learn, and the result is None.
+    documents each view learns from the labelled rows alone.  Without labels of
+    both classes there is nothing to learn, and the result is None.
     """
-    labels = np.array([-1 if label is None else int(label) for *_, label in examples])
+    labels = np.array([int(label) for *_, label in examples])
     if min((labels == 0).sum(), (labels == 1).sum()) < 4:
         return None
     content = np.array([content_features(text or "") for text, *_ in examples])
@@ -127,26 +215,28 @@ def fit_quality_model(examples: list[tuple], seed: int = 7) -> QualityModel | No
     for label in (0, 1):
         rows = np.flatnonzero(labels == label)
         aside[np.random.default_rng(seed).permutation(rows)[: max(1, rows.size // 4)]] = True
-    views = co_train([content[~aside], page[~aside]], labels[~aside])
+    own, marks = [content[~aside], page[~aside]], labels[~aside]
+    if documents is None:
+        views = [fit_line(view, marks) for view in own]
+    else:
+        keys = np.array([document_key(*row[:3]) for row in examples], np.int64)
+        views = co_train(own, marks, keys, document_views(documents))
     margins = np.column_stack([view.margin(rows[aside]) for view, rows in zip(views, (content, page))])
     return QualityModel(views, fit_line(margins, labels[aside], ridge=1.0))
 
 
-def draw_examples(
-    documents: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 6000, label_column: str = "quality"
-) -> list[tuple]:
-    """Bounded training data: at most so many labelled and unlabelled documents.
+def draw_examples(documents: DataFrame, labels: DataFrame, most: int = 6000, label_column: str = "quality") -> list[tuple]:
+    """At most ``most`` labelled documents, as (text, lang, source, label).
 
-    Documents are drawn by a hash of their id, so that runs agree.  Ids labelled
-    twice with different labels, and NULL labels, count as unlabelled.
+    Documents are drawn by a hash of their id, so that runs agree, and an id
+    gives one row however often it comes.  Ids labelled twice with different
+    labels, and NULL labels, count as unlabelled.
     """
     marks = labels.groupBy("doc_id").agg(F.min(label_column).alias("low"), F.max(label_column).alias("high")).where("low = high")
-    ids = documents.select("doc_id").where("doc_id IS NOT NULL").distinct().join(marks, "doc_id", "left")
-    drawn = F.xxhash64("doc_id", F.lit(1))
-    chosen = (
-        ids.where("low IS NOT NULL").orderBy(drawn).limit(labelled).union(ids.where("low IS NULL").orderBy(drawn).limit(unlabelled))
-    )
-    return [tuple(r) for r in documents.join(F.broadcast(chosen), "doc_id").select("text", "lang", "source", "low").toLocalIterator()]
+    ids = documents.select("doc_id").where("doc_id IS NOT NULL").distinct().join(marks, "doc_id")
+    chosen = ids.orderBy(F.xxhash64("doc_id", F.lit(1))).limit(most)
+    rows = documents.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "low").agg(F.max(F.struct("text", "lang", "source")).alias("row"))
+    return [(*r["row"], r["low"]) for r in sorted(rows.collect(), key=lambda r: r["doc_id"])]
 
 
 def score_quality(documents: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:

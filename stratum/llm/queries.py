@@ -95,5 +95,5 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score from the co-trained classifiers."""
     documents = _table(spark, folder, "documents")
-    model = co_training.fit_quality_model(co_training.draw_examples(documents, _table(spark, folder, "labels")))
+    model = co_training.fit_quality_model(co_training.draw_examples(documents, _table(spark, folder, "labels")), documents)
     return co_training.score_quality(documents, model).select("doc_id", "quality_score", "kept")

@@ -282,13 +282,33 @@ def test_co_training_scores_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     train, held_out = labels.where("doc_id % 3 != 0"), labels.where("doc_id % 3 = 0")
-    model = co_training.fit_quality_model(co_training.draw_examples(docs, train))
+    model = co_training.fit_quality_model(co_training.draw_examples(docs, train), docs)
     scored = co_training.score_quality(docs, model).join(held_out.withColumnRenamed("quality", "label"), "doc_id")
     right = scored.agg(F.avg((F.col("kept").cast("int") == F.col("label")).cast("int"))).first()[0]
     assert right > 0.93
     assert co_training.fit_quality_model([("text", None, None, 1)]) is None
 
 
+def test_an_id_gives_one_example_however_often_it_comes(spark):
+    rows = [(1, prose(n), "en", "s") for n in range(50)] + [(2, prose(60), None, None), (3, prose(61), "en", "s")]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None)], "doc_id long, quality int")
+    examples = co_training.draw_examples(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), labels)
+    assert [label for *_, label in examples] == [1, 0]
+
+
+def test_every_unlabelled_document_is_scored_in_training(spark):
+    """The surest document is found wherever it stands, and its copies count once."""
+    rows = [(prose(n, 20), "en", "s") for n in range(7000)] + [(prose(1, 4000), "en", "s")] * 3
+    pool = co_training.document_views(spark.createDataFrame(rows, "text string, lang string, source string").repartition(5))
+    width = [co_training.content_features("").size, co_training.page_features("", None, None).size]
+    by_length = [co_training.Line(np.zeros(w), np.ones(w), np.append(np.eye(w)[at], -c)) for w, at, c in zip(width, (-1, -6), (0.0, 0.0))]
+    by_length = [line._replace(weights=100 * line.weights) for line in by_length]
+    found = co_training.surest_documents(pool, by_length, [np.empty(0, np.int64)] * 2, 2, 0.95)
+    key = co_training.document_key(*rows[-1])
+    assert sorted((view, label) for view, label, *_ in found) == [(0, 1), (0, 1), (1, 1), (1, 1)]
+    assert [x[2] for x in found].count(key) == 2
+
+
 def test_digests_follow_from_the_tokens(spark, sf0001):
     row = queries.word_bpe_digests(spark, sf0001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf0001}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
