@@ -20,13 +20,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+import tokenizers
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.llm.ranks import RANK_BITS, rank_by_length
 from stratum.llm.word_bpe import byte_alphabet
 from stratum.session import new_run_folder
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECE = ["piece", "start", "length", "doc_tokens", "ids"]
 
 
 @lru_cache(maxsize=2)
@@ -42,35 +45,47 @@ def _encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """Ids of a whole text; names of special tokens in it become those tokens."""
+    try:
+        return _encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # the fast encoder gives up on about a million blanks in a row
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def tokenized_pieces(
     documents: DataFrame, path: str, capacity: int = 2048, end: int = 0, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Each document's tokens and an ``end`` token, in pieces of at most ``capacity``.
 
-    Returns (id, piece, start, length, ids), ids as little-endian unsigned 32-bit
-    numbers.  Only documents over the capacity are cut; their first piece takes
-    the remainder.  A NULL or empty text is the end token alone.  Repeated rows
-    give repeated pieces; other columns are not read.
+    Returns (id, piece, start, length, doc_tokens, ids): doc_tokens counts the
+    document's tokens, and ids are little-endian unsigned 32-bit numbers.  Only documents over the capacity are cut;
+    their first piece takes the remainder.  A NULL or empty text is the end token
+    alone.  Repeated rows give repeated pieces; other columns are not read.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 for doc, text in zip(*(batch.column(n).slice(at, 500).to_pylist() for n in (0, 1))):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end).astype("<u4")
+                    ids = np.append(token_ids(text or "", path), end).astype("<u4")
                     starts = [0, *range(len(ids) % capacity or min(capacity, len(ids)), len(ids), capacity)]
                     for n, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
-                        rows.append((doc, n, start, stop - start, ids[start:stop].tobytes()))
-                types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                        rows.append((doc, n, start, stop - start, len(ids), ids[start:stop].tobytes()))
+                types = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], [id_column, "piece", "start", "length", "ids"]
+                    [pa.array(c, t) for c, t in zip(zip(*rows), types)], [id_column, *PIECE]
                 )
 
     kind = documents.schema[id_column].dataType.simpleString()
     return documents.select(id_column, text_column).mapInArrow(
-        cut, f"`{id_column}` {kind}, piece int, start long, length long, ids binary"
+        cut, f"`{id_column}` {kind}, piece int, start long, length long, doc_tokens long, ids binary"
     )
 
 
@@ -131,9 +146,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, cells: int = 50_000) -> DataFr
     """All pieces with ``sequence_id`` and ``offset``, in as few sequences as the search finds.
 
     ``pieces`` has a ``length`` of 1 to ``capacity`` in every row.  Sequences are
-    numbered from 0, and offsets leave no gaps.  Pieces of one length are ranked
-    in cells, about ``cells`` over all lengths, so that a very common length is
-    spread over many tasks.
+    numbered from 0, and offsets leave no gaps.  A very common length is
+    ranked in many tasks (see ``rank_by_length``).
 
     Repeated rows are packed one by one.  No pieces give no rows.  Input columns
     named sequence_id or offset are replaced.
@@ -150,41 +164,19 @@ def pack(pieces: DataFrame, capacity: int = 2048, cells: int = 50_000) -> DataFr
     for times, filling in plan:
         offset = 0
         for length in filling:
-            entries.append((length << 44 | taken[length], sequence, offset))
+            entries.append((length << RANK_BITS | taken[length], sequence, offset))
             taken[length] += times
             offset += length
         sequence += times
     firsts, sequences, offsets = np.array(sorted(entries), np.int64).reshape(-1, 3).T
 
-    each = max(4096, -(-sum(histogram.values()) // cells))
-    parts = np.ones(capacity + 1, np.int64)
-    for length, n in histogram.items():
-        parts[length] = -(-n // each)
-    order = F.xxhash64(*(F.col(f"`{c}`") for c in pieces.columns))
-    spread = pieces.withColumn("_order", order).withColumn(
-        "_cell", F.pmod("_order", F.get(F.lit(parts.tolist()), F.col("length").cast("int")))
-    )
-    before: dict[tuple[int, int], int] = {}
-    seen: Counter = Counter()
-    common = [length for length in histogram if parts[length] > 1]
-    counted = spread.where(F.col("length").isin(common)).groupBy("length", "_cell").count() if common else None
-    for length, cell, n in counted.orderBy("length", "_cell").collect() if common else []:
-        before[length, cell] = seen[length]
-        seen[length] += n
-
     @F.arrow_udf("struct<sequence_id:long,offset:long>")
-    def place(length: pa.Array, cell: pa.Array, number: pa.Array) -> pa.Array:
-        length, cell, number = (x.to_numpy() for x in (length, cell, number))
-        start = np.fromiter((before.get(key, 0) for key in zip(length.tolist(), cell.tolist())), np.int64, length.size)
-        rank = length << 44 | start + number - 1
-        at = np.searchsorted(firsts, rank, side="right") - 1
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
+        key = length.to_numpy().astype(np.int64) << RANK_BITS | rank.to_numpy()
+        at = np.searchsorted(firsts, key, side="right") - 1
         return pa.StructArray.from_arrays(
-            [pa.array(sequences[at] + rank - firsts[at]), pa.array(offsets[at])], ["sequence_id", "offset"]
+            [pa.array(sequences[at] + key - firsts[at]), pa.array(offsets[at])], ["sequence_id", "offset"]
         )
 
-    in_cell = Window.partitionBy("length", "_cell").orderBy("_order")
-    return (
-        spread.withColumn("_number", F.row_number().over(in_cell).cast("long"))
-        .withColumn("_place", place("length", "_cell", "_number"))
-        .select(*(F.col(f"`{c}`") for c in pieces.columns), "_place.*")
-    )
+    ranked = rank_by_length(pieces, histogram, cells)
+    return ranked.select("row", place("length", "rank").alias("place")).select("row.*", "place.*")

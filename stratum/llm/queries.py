@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import co_training, fertility, line_dedup, packing, secrets, sharding, simhash, top_k, word_bpe
+from stratum.llm import co_training, fertility, line_dedup, packing, secrets, sharding, simhash, top_k, window_packing, word_bpe
 
 
 def _tokenizer(name: str) -> str:
@@ -97,3 +97,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     model = co_training.fit_quality_model(co_training.draw_examples(documents, _table(spark, folder, "labels")), documents)
     return co_training.score_quality(documents, model).select("doc_id", "quality_score", "kept")
+
+
+def window_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces with their places in windows of 1,024 tokens."""
+    pieces = packing.tokenized_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=1024)
+    packed = window_packing.pack_windows(pieces.drop("piece"), window=1024)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
