@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import co_training, fertility, line_dedup, packing, secrets, sharding, simhash, top_k, window_packing, word_bpe
+from stratum.llm import (
+    co_training, fertility, lexical_search, line_dedup, packing, secrets, sharding, simhash, top_k, window_packing, word_bpe,
+)
 
 
 def _tokenizer(name: str) -> str:
@@ -104,3 +106,9 @@ def window_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.tokenized_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), capacity=1024)
     packed = window_packing.pack_windows(pieces.drop("piece"), window=1024)
     return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical_search.stored_index(_table(spark, folder, "documents"))
+    return lexical_search.best_documents(index, _table(spark, folder, "benchmark"))
