@@ -33,7 +33,7 @@ PIECE = ["piece", "start", "length", "doc_tokens", "ids"]
 
 
 @lru_cache(maxsize=2)
-def _encoding(path: str) -> tiktoken.Encoding:
+def byte_encoding(path: str) -> tiktoken.Encoding:
     """The encoder of a byte-level BPE file whose ids are in the order of its merges."""
     with open(path, encoding="utf-8") as file:
         settings = json.load(file)
@@ -50,12 +50,19 @@ def _tokenizer(path: str) -> tokenizers.Tokenizer:
     return tokenizers.Tokenizer.from_file(path)
 
 
-def token_ids(text: str, path: str) -> np.ndarray:
-    """Ids of a whole text; names of special tokens in it become those tokens."""
+def token_ids(text: str, path: str, special: bool = True) -> np.ndarray:
+    """Ids of a whole text.
+
+    Names of special tokens in it become those tokens, or with ``special`` off are
+    ordinary text.
+    """
+    encoding = byte_encoding(path)
     try:
-        return _encoding(path).encode_to_numpy(text, allowed_special="all")
+        return encoding.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
     except ValueError:  # the fast encoder gives up on about a million blanks in a row
-        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+        tokenizer = _tokenizer(path)
+        tokenizer.encode_special_tokens = not special
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def tokenized_pieces(

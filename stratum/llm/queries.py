@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm import (
-    co_training, fertility, lexical_search, line_dedup, packing, secrets, sharding, simhash, top_k, window_packing, word_bpe,
+    co_training, fertility, lexical_search, line_dedup, packing, secrets, sharding, simhash, token_alignment, top_k, window_packing,
+    word_bpe,
 )
 
 
@@ -112,3 +113,9 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     index = lexical_search.stored_index(_table(spark, folder, "documents"))
     return lexical_search.best_documents(index, _table(spark, folder, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public tokenizers' tokens share every document's text."""
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), *paths)
