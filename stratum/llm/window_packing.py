@@ -150,7 +150,7 @@ def pack_windows(pieces: DataFrame, window: int = 1024) -> DataFrame:
     """
     spark = pieces.sparkSession
     folder = new_run_folder(spark, "pieces")
-    pieces.drop("sequence_id", "offset").write.parquet(folder)
+    pieces.drop("sequence_id", "offset").write.option("compression", "zstd").parquet(folder)
     pieces = spark.read.parquet(folder)
     histogram = {length: n for length, n in pieces.groupBy("length").count().collect()}
     firsts, positions, steps = plan_windows(histogram, window)
