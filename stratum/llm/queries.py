@@ -68,13 +68,12 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them."""
-    path = _tokenizer("word_bpe_49k.json")
-    encoded = _table(spark, folder, "documents").select("doc_id", word_bpe.encode_column(F.col("text"), path).alias("ids"))
-    return encoded.select(
+    encoded = word_bpe.encode_column(F.col("text"), _tokenizer("word_bpe_49k.json"))
+    return _table(spark, folder, "documents").select("doc_id", encoded.alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(word_bpe.decode_column(F.col("ids"), path), 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -61,6 +61,7 @@ class WordBpe:
             self.tokens[n] = token
         self.final = {t.removesuffix(suffix): n for t, n in vocabulary.items() if t.endswith(suffix)}
         self.inner = {t: n for t, n in vocabulary.items() if not t.endswith(suffix) and t not in added}
+        self.longest = max(map(len, self.final))
         #: Length of the longest token that begins with two given characters.
         self.reach: dict[str, int] = {}
         for token in self.inner:
@@ -120,8 +121,8 @@ class WordBpe:
     def _propose(self, word: str) -> list[int]:
         """The longest token at each place; the last one ends the word."""
         ids, at, size = [], 0, len(word)
-        final, inner, reach = self.final, self.inner, self.reach
-        while (token := final.get(word[at:])) is None:
+        final, inner, reach, longest = self.final, self.inner, self.reach, self.longest
+        while (token := final.get(word[at:]) if size - at <= longest else None) is None:
             end = min(at + reach.get(word[at : at + 2], 1), size - 1)
             while (token := inner.get(word[at:end])) is None:
                 end -= 1
@@ -267,34 +268,27 @@ def _model(path: str) -> WordBpe:
     return WordBpe(path)
 
 
-def encode_column(text: Column, path: str) -> Column:
-    """Token ids of a text column as an array of ints.
+def encode_column(text: Column, path: str, texts_at_once: int = 500) -> Column:
+    """A text column as a struct of its token ids (``ids``) and the text ``decoded`` from them.
 
     ``path`` is a tokenizer file that every executor can open.  NULL and empty
     texts have no tokens.  The names of special tokens in a text are encoded as
     those tokens.  Every row stands for itself, so repeated rows give equal ids.
+    One function does both, so that a task loads the vocabulary once.
     """
+    kinds = [pa.list_(pa.int32()), pa.string()]
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(path)
         for texts in batches:
-            ids = model.encode(t.as_py() or "" for t in texts)
-            ends = np.cumsum([0, *map(len, ids)])
-            tokens = np.concatenate([np.empty(0, np.int32), *ids])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))
+            done = [pa.array([], pa.struct([*zip(["ids", "decoded"], kinds)]))]
+            for at in range(0, len(texts), texts_at_once):
+                ids = model.encode(t.as_py() or "" for t in texts[at : at + texts_at_once])
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                tokens = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                decoded = pa.array([*map(model.decode, ids)], pa.string())
+                done.append(pa.StructArray.from_arrays([tokens, decoded], ["ids", "decoded"]))
+            yield pa.concat_arrays(done)
 
     return encode(text)
-
-
-def decode_column(ids: Column, path: str) -> Column:
-    """The text of an array of token ids; NULL gives NULL."""
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _model(path)
-        for lists in batches:
-            texts = [model.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else None for x in lists]
-            yield pa.array(texts, pa.string())
-
-    return decode(ids)

@@ -49,7 +49,7 @@ OPERATORS = {
     "drop_repeated_runs": line_dedup.drop_repeated_runs,
     "redact": lambda docs: secrets.redact(secrets.find_secrets(docs)),
     "judge_quality": lambda docs: fertility.judge_quality(docs, f"{TOKENIZERS}/piece_bpe_32k.model"),
-    "encode": lambda docs: docs.withColumn("ids", word_bpe.encode_column(F.col("text"), f"{TOKENIZERS}/word_bpe_49k.json")),
+    "encode": lambda docs: docs.withColumn("tokens", word_bpe.encode_column(F.col("text"), f"{TOKENIZERS}/word_bpe_49k.json")),
     "score_quality": lambda docs: co_training.score_quality(docs, None),
 }
 
@@ -314,3 +314,19 @@ def test_digests_follow_from_the_tokens(spark, sf0001):
     text = spark.read.parquet(f"{sf0001}/documents.parquet").where(F.col("doc_id") == row["doc_id"]).first()["text"]
     ids = Tokenizer.from_file(f"{TOKENIZERS}/word_bpe_49k.json").encode(text, add_special_tokens=False).ids
     assert row["n_tokens"] == len(ids) and row["ids_sha256"] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
+def test_encoding_takes_time_in_proportion_to_a_word():
+    """Counts the characters that lookups copy, not seconds."""
+
+    class Counted(str):
+        copied = 0
+
+        def __getitem__(self, part):
+            found = str.__getitem__(self, part)
+            Counted.copied += len(found)
+            return found
+
+    bpe = word_bpe.WordBpe(f"{TOKENIZERS}/word_bpe_49k.json")
+    bpe._propose(Counted("abcdefgh" * 2000))
+    assert Counted.copied < 200 * 16_000
