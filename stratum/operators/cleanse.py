@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.phone import phone_standardize
+from stratum.sources.tables import TableStore
 
 DEFAULT_TEXT = "Unknown"
 
@@ -73,6 +74,28 @@ def latest_active_per_key(
     return latest_per_key(active_filter(df, flag), key, order, tiebreak)
 
 
+def fold_loads(
+    store: TableStore, source: str, target: str, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Keep the chosen row of each key of an append table as a table of its own.
+
+    ``choose`` picks one row of each key, such as ``latest_per_key`` does, in a way
+    that choosing among chosen rows and new ones equals choosing among all.  Only
+    loads that came since the last call are read and folded in.  The target's
+    newest state bears the name of the last load in it.  A full refresh of the
+    source starts anew.  Loads of one table must follow one another.
+    """
+    loads, folded = store.loads(source), store.last_writer(target)
+    known = folded in loads
+    new = loads[loads.index(folded) + 1 :] if known else loads
+    if new:
+        rows = store.read_loads(source, new)
+        if known:
+            rows = store.read_replaced(target).unionByName(rows)
+        store.replace(target, choose(rows), writer=new[-1])
+    return store.read_replaced(target)
+
+
 def standardize_phone_column(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Replace (or add as ``out``) a column of phone numbers in standard form."""
     return df.withColumn(out or col, phone_standardize(col))

@@ -84,24 +84,18 @@ def missing_rows(src: DataFrame, stored: DataFrame) -> DataFrame:
     return src.exceptAll(stored.select(*src.columns))
 
 
-def incremental_append(
-    store,
-    name: str,
-    rows: DataFrame,
-    cursor: str,
-    prepare=None,
-) -> DataFrame:
+def append_above_mark(store, name: str, rows: DataFrame, cursor: str, prepare=None) -> None:
     """Append the rows whose cursor is above the stored table's high-water mark.
 
     The first call (no table, or an empty one) stores every row.  ``prepare``
     turns the admitted source rows into table rows (keys, load time, contract);
     a load whose columns differ from the stored table is refused before any
-    write, and a later run that admits no row writes nothing.  Returns the table
-    after the append.
+    write, and a later run that admits no row writes nothing.  Of the stored table,
+    only the loads that hold the mark are read, not all of its history.
     """
     from stratum.operators.quality import schema_drift_guard
 
-    prev = store.read_appended(name)
+    prev = store.read_loads(name, store.marking_loads(name))
     admitted, stored_rows = rows, 0
     if prev is not None:
         mark, stored_rows = high_watermark(prev, cursor)
@@ -114,6 +108,11 @@ def incremental_append(
         # The probe stops at the first admitted row, and the pushed-down
         # cursor filter lets Parquet skip row groups by their statistics.
         if stored_rows > 0 and admitted.isEmpty():
-            return prev
+            return
     store.append(name, out)
+
+
+def incremental_append(store, name: str, rows: DataFrame, cursor: str, prepare=None) -> DataFrame:
+    """``append_above_mark``; returns the whole table after the append."""
+    append_above_mark(store, name, rows, cursor, prepare)
     return store.read_appended(name)

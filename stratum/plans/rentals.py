@@ -35,6 +35,7 @@ from pyspark.sql.types import (
 from stratum.operators.cleanse import (
     DEFAULT_TEXT,
     column_projection,
+    fold_loads,
     latest_active_per_key,
     latest_per_key,
     null_default_fill,
@@ -42,8 +43,8 @@ from stratum.operators.cleanse import (
 )
 from stratum.operators.history import current_version_filter, scd2_check, scd2_timestamp
 from stratum.operators.ingest import (
+    append_above_mark,
     event_window_filter,
-    incremental_append,
     load_stamp,
     missing_rows,
     surrogate_keys,
@@ -56,6 +57,8 @@ from stratum.operators.quality import (
 )
 from stratum.operators.star import current_dimension_join, lookup_join
 from stratum.sources.tables import (
+    FULL_SUFFIX,
+    LATE_SUFFIX,
     STATE_COLUMN,
     TableStore,
     seed_load,
@@ -116,6 +119,9 @@ class Entity:
     history_strategy: str | None = None
     contract: StructType | None = None
     source_schema: StructType | None = None
+    defaults: tuple[str, ...] = ()
+    active_flag: str | None = None
+    phone: str | None = None
 
     @property
     def key(self) -> str:
@@ -125,6 +131,10 @@ class Entity:
     def bronze(self) -> str:
         return f"bronze.bronze_{self.name}"
 
+    @property
+    def newest(self) -> str:
+        return f"silver.newest_{self.name}"
+
     @property
     def history(self) -> str:
         return f"silver.silver_{self.name}_scd2"
@@ -141,6 +151,7 @@ USERS = Entity(
     history_strategy="check",
     contract=BRONZE_USERS_CONTRACT,
     source_schema=USERS_SOURCE_SCHEMA,
+    defaults=("email", "company_name"),
 )
 
 BOOKINGS = Entity(
@@ -178,6 +189,8 @@ HOSTS = Entity(
                     "is_active", "rating", "country", "joined_at", "elt_load_time"),
     tracked=("name", "email", "phone", "is_verified", "is_active", "rating", "country"),
     history_strategy="check",
+    active_flag="is_active",
+    phone="phone",
 )
 
 DESTINATIONS = Entity(
@@ -188,13 +201,14 @@ DESTINATIONS = Entity(
 
 ENTITIES = {e.name: e for e in (USERS, BOOKINGS, PROPERTIES, HOSTS, DESTINATIONS)}
 
+SCD1_USERS = "silver.silver_users_scd1"
 #: Columns of the Type-1 user table, in order, before ``is_active, updated_at``.
 SCD1_USER_COLUMNS = ("user_id_sk", "user_id", "email", "name", "country", "user_type",
                      "created_at", "is_business", "company_name", "elt_load_time")
 #: Columns whose change moves the Type-1 change stamp, in hashing order.
 SCD1_USER_CHECK = ("email", "name", "country", "user_type", "is_business", "company_name")
-#: Columns given a default text when NULL in silver users.
-USER_DEFAULTS = {"email": DEFAULT_TEXT, "company_name": DEFAULT_TEXT}
+#: Columns given a default text when NULL in the Type-1 user table.
+USER_DEFAULTS = dict.fromkeys(USERS.defaults, DEFAULT_TEXT)
 
 #: Columns of the booking fact, in order.
 FACT_BOOKINGS_COLUMNS = ("booking_id_sk", "user_id_sk", "property_id_sk", "host_id_sk",
@@ -221,33 +235,43 @@ def bronze_rows(src: DataFrame, entity: Entity, run_ts: dt.datetime) -> DataFram
     return rows
 
 
-def bronze_incremental(
+def load_bronze(
     store: TableStore,
     src: DataFrame,
     entity: Entity,
     run_ts: dt.datetime,
     window: tuple[dt.datetime, dt.datetime] | None = None,
-) -> DataFrame:
+) -> None:
     """Incremental bronze load: append the source rows above the stored high-water mark.
 
     The first run (no table, or an empty one) loads every row.  Later runs keep
     rows whose cursor is strictly above the largest stored cursor; ties, late
     rows and NULL cursors are not loaded, and nothing is deduplicated.  A load
     whose columns differ from the stored table is refused before anything is
-    written.  Returns the table after the load.
+    written.
     """
-    rows_src = src
     if window is not None:
-        rows_src = event_window_filter(rows_src, entity.cursor, *window)
-    return incremental_append(
-        store, entity.bronze, rows_src, entity.cursor,
-        prepare=lambda admitted: bronze_rows(admitted, entity, run_ts),
+        src = event_window_filter(src, entity.cursor, *window)
+    append_above_mark(
+        store, entity.bronze, src, entity.cursor, prepare=lambda admitted: bronze_rows(admitted, entity, run_ts)
     )
 
 
+def bronze_incremental(
+    store: TableStore,
+    src: DataFrame,
+    entity: Entity,
+    run_ts: dt.datetime,
+    window: tuple[dt.datetime, dt.datetime] | None = None,
+) -> DataFrame:
+    """``load_bronze``; returns the table after the load."""
+    load_bronze(store, src, entity, run_ts, window)
+    return store.read_appended(entity.bronze)
+
+
 def bronze_full_refresh(store: TableStore, src: DataFrame, entity: Entity, run_ts: dt.datetime) -> DataFrame:
     """Replace an incremental bronze table with a complete extract; returns the table."""
-    store.append(entity.bronze, bronze_rows(src, entity, run_ts), full=True)
+    store.append(entity.bronze, bronze_rows(src, entity, run_ts), FULL_SUFFIX)
     return store.read_appended(entity.bronze)
 
 
@@ -259,7 +283,7 @@ def bronze_backfill(store: TableStore, src: DataFrame, entity: Entity, run_ts: d
     nothing to add.
     """
     missed = missing_rows(src, store.read_appended(entity.bronze))
-    store.append(entity.bronze, bronze_rows(missed, entity, run_ts))
+    store.append(entity.bronze, bronze_rows(missed, entity, run_ts), LATE_SUFFIX)
     return store.read_appended(entity.bronze)
 
 
@@ -276,22 +300,43 @@ def customer_list_load(store: TableStore, csv_path: str) -> DataFrame:
 
 # -- silver ----------------------------------------------------------------------
 
+def newest_rows(rows: DataFrame, entity: Entity) -> DataFrame:
+    """The bronze row of each key that silver publishes: the newest, of hosts the newest active one."""
+    if entity.active_flag:
+        return latest_active_per_key(rows, entity.key, entity.dedup_order, entity.active_flag)
+    return latest_per_key(rows, entity.key, entity.dedup_order)
+
+
+def published(newest: DataFrame, entity: Entity) -> DataFrame:
+    """One bronze row of each key as silver shows it: defaults filled, phones standardized."""
+    if entity.defaults:
+        newest = null_default_fill(newest, entity.defaults)
+    if entity.phone:
+        newest = standardize_phone_column(newest, entity.phone)
+    return column_projection(newest, entity.silver_columns)
+
+
+def stored_newest(store: TableStore, entity: Entity) -> DataFrame:
+    """``newest_rows`` of the stored bronze table, kept between runs.
+
+    A run reads the rows loaded since the last one and the kept rows, one of each key.
+    """
+    return fold_loads(store, entity.bronze, entity.newest, lambda rows: newest_rows(rows, entity))
+
+
 def silver_users(bronze: DataFrame) -> DataFrame:
     """Newest row per user, NULL email and company name set to ``Unknown``."""
-    latest = latest_per_key(bronze, USERS.key, USERS.dedup_order)
-    return column_projection(null_default_fill(latest, list(USER_DEFAULTS)), USERS.silver_columns)
+    return published(newest_rows(bronze, USERS), USERS)
 
 
 def silver_bookings(bronze: DataFrame) -> DataFrame:
     """Newest version of each booking by ``updated_at``."""
-    return column_projection(latest_per_key(bronze, BOOKINGS.key, BOOKINGS.dedup_order),
-                             BOOKINGS.silver_columns)
+    return published(newest_rows(bronze, BOOKINGS), BOOKINGS)
 
 
 def silver_properties(bronze: DataFrame) -> DataFrame:
     """Newest row of each listing by ``created_at``."""
-    return column_projection(latest_per_key(bronze, PROPERTIES.key, PROPERTIES.dedup_order),
-                             PROPERTIES.silver_columns)
+    return published(newest_rows(bronze, PROPERTIES), PROPERTIES)
 
 
 def silver_hosts(bronze: DataFrame) -> DataFrame:
@@ -300,8 +345,7 @@ def silver_hosts(bronze: DataFrame) -> DataFrame:
     Inactive rows are dropped before choosing, so a host whose newest row is
     inactive keeps an older active one, and a host with no active row is absent.
     """
-    latest = latest_active_per_key(bronze, HOSTS.key, HOSTS.dedup_order, "is_active")
-    return column_projection(standardize_phone_column(latest, "phone"), HOSTS.silver_columns)
+    return published(newest_rows(bronze, HOSTS), HOSTS)
 
 
 def silver_destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
@@ -315,28 +359,32 @@ def silver_destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetim
 
 
 def silver_users_scd1(
-    store: TableStore, bronze: DataFrame, run_ts: dt.datetime, dedupe_later_runs: bool = True
+    store: TableStore,
+    bronze: DataFrame,
+    run_ts: dt.datetime,
+    dedupe_later_runs: bool = True,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """Type-1 users with an active flag and a change stamp.
 
     The first run stores bronze as it is.  Later runs merge one row per user
     (the newest, when ``dedupe_later_runs``), since an ambiguous match is refused.
+    ``newest`` has these rows where they are already known.
     """
-    name = "silver.silver_users_scd1"
-    prev = store.read_replaced(name)
+    prev = store.read_replaced(SCD1_USERS)
     src = bronze
     if prev is not None and dedupe_later_runs:
-        src = latest_per_key(bronze, USERS.key, USERS.dedup_order)
+        src = newest if newest is not None else newest_rows(bronze, USERS)
     merged = scd1_soft_delete(
         prev, src.select(*SCD1_USER_COLUMNS), USERS.key, SCD1_USER_COLUMNS, SCD1_USER_CHECK,
         USER_DEFAULTS, run_ts, check_unique=not dedupe_later_runs,
     )
-    return table_rebuild(store, name, merged)
+    return table_rebuild(store, SCD1_USERS, merged)
 
 
 # -- history ---------------------------------------------------------------------
 
-def snapshot(
+def extend_history(
     store: TableStore,
     entity: Entity,
     silver: DataFrame,
@@ -344,12 +392,11 @@ def snapshot(
     hard_deletes: bool = True,
     writer: str | None = None,
 ) -> DataFrame:
-    """Apply one run of an entity's Type-2 history and store it; returns all versions.
+    """Apply one run of an entity's Type-2 history and store it; returns the rows it has written.
 
     ``writer`` names the run in the store, so that a repeated one can be told.
     """
-    name = entity.history
-    open_prev, closed_prev, _ = store.history_state(name)
+    open_prev, closed_prev, _ = store.history_state(entity.history)
     if open_prev is None and closed_prev is not None:
         open_prev = closed_prev.limit(0)
     if entity.history_strategy == "timestamp":
@@ -358,11 +405,22 @@ def snapshot(
     else:
         staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
                             run_ts, hard_deletes)
-    store.replace_history(name, staged, writer)
-    history = store.read_history(name)
-    if history is None:
-        return staged.drop(STATE_COLUMN).limit(0)
-    return history
+    store.replace_history(entity.history, staged, writer)
+    return staged
+
+
+def snapshot(
+    store: TableStore,
+    entity: Entity,
+    silver: DataFrame,
+    run_ts: dt.datetime,
+    hard_deletes: bool = True,
+    writer: str | None = None,
+) -> DataFrame:
+    """``extend_history``; returns all versions."""
+    staged = extend_history(store, entity, silver, run_ts, hard_deletes, writer)
+    history = store.read_history(entity.history)
+    return history if history is not None else staged.drop(STATE_COLUMN).limit(0)
 
 
 # -- gold ------------------------------------------------------------------------

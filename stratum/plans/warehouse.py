@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from stratum.operators.quality import AmbiguousMatch
 from stratum.plans import rentals as R
-from stratum.sources.tables import TableStore, source_scan
+from stratum.sources.tables import STATE_COLUMN, TableStore, source_scan
 
 UTC = dt.timezone.utc
 log = logging.getLogger(__name__)
+#: A backfill gathers the closed rows of a history after so many runs, which keeps listings short.
+COMPACT_EVERY = 20
 
 
 @dataclass(frozen=True)
@@ -82,34 +84,35 @@ def build_star(
     With ``refresh_bookings``, the booking extract is complete and replaces bronze
     bookings; their history is kept and closes the bookings that have vanished.
     """
-    def load_bookings() -> DataFrame:
+    def load_bookings() -> None:
         if refresh_bookings:
-            return R.bronze_full_refresh(store, sources.bookings, R.BOOKINGS, run_ts)
-        return R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window)
+            R.bronze_full_refresh(store, sources.bookings, R.BOOKINGS, run_ts)
+        else:
+            R.load_bronze(store, sources.bookings, R.BOOKINGS, run_ts, window)
 
-    bronze_b, bronze_p, bronze_h, bronze_d = concurrently(
+    bronze_d = concurrently(
         load_bookings,
-        lambda: R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window),
-        lambda: R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window),
+        lambda: R.load_bronze(store, sources.properties, R.PROPERTIES, run_ts, window),
+        lambda: R.load_bronze(store, sources.hosts, R.HOSTS, run_ts, window),
         lambda: R.bronze_destinations(store, sources.destinations, run_ts),
-    )
-    silver_d, bookings_hist, properties_hist, hosts_hist = concurrently(
+    )[3]
+    silver_d, bookings, properties, hosts = concurrently(
         lambda: _destinations(store, bronze_d, run_ts, strict, refusals),
-        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
-        lambda: R.snapshot(store, R.PROPERTIES, R.silver_properties(bronze_p), run_ts),
-        lambda: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze_h), run_ts),
+        lambda: update_history(store, R.BOOKINGS, run_ts),
+        lambda: update_history(store, R.PROPERTIES, run_ts),
+        lambda: update_history(store, R.HOSTS, run_ts),
     )
-    return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
+    return publish_fact(store, silver_d, bookings, properties, hosts)
 
 
-def open_versions(store: TableStore, entity: R.Entity, history: DataFrame) -> DataFrame:
+def open_versions(store: TableStore, entity: R.Entity, run: DataFrame) -> DataFrame:
     """Open versions read from their own folder; an empty history gives no rows.
 
-    ``history`` is the history as its last snapshot returned it, which keeps
-    the columns even when no version exists.
+    ``run`` is what the last history run has written, which has the columns even
+    when no version exists.
     """
     stored = store.read_history_open(entity.history)
-    return stored if stored is not None else history.where(F.lit(False))
+    return stored if stored is not None else run.drop(STATE_COLUMN).where(F.lit(False))
 
 
 def publish_fact(
@@ -129,6 +132,25 @@ def publish_fact(
     return R.store_fct_bookings(store, fact)
 
 
+def update_history(store: TableStore, entity: R.Entity, run_ts: dt.datetime) -> DataFrame:
+    """Fold newly loaded bronze rows into the newest row of each key, then run the history on these.
+
+    Returns the rows that the history run has written.
+    """
+    return R.extend_history(store, entity, R.published(R.stored_newest(store, entity), entity), run_ts)
+
+
+def update_users(store: TableStore, run_ts: dt.datetime) -> DataFrame:
+    """As ``update_history`` for users, and the Type-1 user table from the same rows."""
+    newest = R.stored_newest(store, R.USERS)
+    first = not store.exists(R.SCD1_USERS)
+    bronze = store.read_appended(R.USERS.bronze) if first else newest
+    return concurrently(
+        lambda: R.extend_history(store, R.USERS, R.published(newest, R.USERS), run_ts),
+        lambda: R.silver_users_scd1(store, bronze, run_ts, newest=newest),
+    )[0]
+
+
 def build(
     store: TableStore,
     sources: RentalSources,
@@ -153,33 +175,30 @@ def build(
     table.  Every other error, such as a drifted extract, ends the run.
     """
     loads = [
-        lambda: R.bronze_incremental(store, sources.users, R.USERS, run_ts, window),
-        lambda: R.bronze_incremental(store, sources.bookings, R.BOOKINGS, run_ts, window),
-        lambda: R.bronze_incremental(store, sources.properties, R.PROPERTIES, run_ts, window),
-        lambda: R.bronze_incremental(store, sources.hosts, R.HOSTS, run_ts, window),
+        lambda: R.load_bronze(store, sources.users, R.USERS, run_ts, window),
+        lambda: R.load_bronze(store, sources.bookings, R.BOOKINGS, run_ts, window),
+        lambda: R.load_bronze(store, sources.properties, R.PROPERTIES, run_ts, window),
+        lambda: R.load_bronze(store, sources.hosts, R.HOSTS, run_ts, window),
         lambda: R.bronze_destinations(store, sources.destinations, run_ts),
     ]
     if sources.customer_csv:
         loads.append(lambda: R.customer_list_load(store, sources.customer_csv))
-    bronze_u, bronze_b, bronze_p, bronze_h, bronze_d = concurrently(*loads)[:5]
+    bronze_d = concurrently(*loads)[4]
 
-    silver_u = R.silver_users(bronze_u)
-    silver_p = R.silver_properties(bronze_p)
-    silver_h = R.silver_hosts(bronze_h)
-    silver_d, _, users_hist, bookings_hist, properties_hist, hosts_hist = concurrently(
+    silver_d, users_run, bookings, properties, hosts = concurrently(
         lambda: _destinations(store, bronze_d, run_ts, strict, refusals),
-        lambda: R.silver_users_scd1(store, bronze_u, run_ts),
-        lambda: R.snapshot(store, R.USERS, silver_u, run_ts),
-        lambda: R.snapshot(store, R.BOOKINGS, R.silver_bookings(bronze_b), run_ts),
-        lambda: R.snapshot(store, R.PROPERTIES, silver_p, run_ts),
-        lambda: R.snapshot(store, R.HOSTS, silver_h, run_ts),
+        lambda: update_users(store, run_ts),
+        lambda: update_history(store, R.BOOKINGS, run_ts),
+        lambda: update_history(store, R.PROPERTIES, run_ts),
+        lambda: update_history(store, R.HOSTS, run_ts),
     )
-    R.dim_users(users_hist, dim_users_current_only)
-    R.dim_properties(silver_p)
-    R.dim_hosts(silver_h)
+    history = store.read_history(R.USERS.history)
+    R.dim_users(history if history is not None else users_run.drop(STATE_COLUMN), dim_users_current_only)
+    R.dim_properties(R.published(store.read_replaced(R.PROPERTIES.newest), R.PROPERTIES))
+    R.dim_hosts(R.published(store.read_replaced(R.HOSTS.newest), R.HOSTS))
     R.dim_destinations(silver_d)
-    R.dim_users_table(store, silver_u, dim_users_table)
-    return publish_fact(store, silver_d, bookings_hist, properties_hist, hosts_hist)
+    R.dim_users_table(store, R.published(store.read_replaced(R.USERS.newest), R.USERS), dim_users_table)
+    return publish_fact(store, silver_d, bookings, properties, hosts)
 
 
 def _destinations(store: TableStore, bronze: DataFrame, run_ts: dt.datetime, strict: bool,
@@ -257,22 +276,19 @@ def backfill(store: TableStore, sources: RentalSources, runs: Iterable[dt.dateti
     if last is None:
         return None
 
-    def loader(entity: R.Entity) -> Callable[[dt.datetime], DataFrame]:
-        return lambda run_ts: R.bronze_incremental(
-            store, getattr(sources_as_of(sources, run_ts), entity.name), entity, run_ts)
-
-    def historian(entity: R.Entity, silver: Callable[[DataFrame], DataFrame]):
-        return lambda run_ts, bronze: R.snapshot(store, entity, silver(bronze), run_ts)
-
-    concurrently(
-        lambda: replay_days(earlier, loader(R.USERS), historian(R.USERS, R.silver_users),
-                            lambda run_ts, bronze: R.silver_users_scd1(store, bronze, run_ts)),
-        lambda: replay_days(earlier, loader(R.BOOKINGS), historian(R.BOOKINGS, R.silver_bookings)),
-        lambda: replay_days(earlier, loader(R.PROPERTIES), historian(R.PROPERTIES, R.silver_properties)),
-        lambda: replay_days(earlier, loader(R.HOSTS), historian(R.HOSTS, R.silver_hosts)),
-        lambda: replay_days(earlier, lambda run_ts: R.bronze_destinations(store, sources.destinations, run_ts),
-                            lambda run_ts, bronze: _destinations(store, bronze, run_ts, False, None)),
-    )
+    def replay(entity: R.Entity) -> None:
+        update = update_users if entity is R.USERS else partial(update_history, entity=entity)
+        for n, run_ts in enumerate(earlier, start=1):
+            R.load_bronze(store, getattr(sources_as_of(sources, run_ts), entity.name), entity, run_ts)
+            update(store=store, run_ts=run_ts)
+            if n % COMPACT_EVERY == 0:
+                store.compact_history(entity.history)
+
+    def replay_destinations() -> None:
+        for run_ts in earlier:
+            _destinations(store, R.bronze_destinations(store, sources.destinations, run_ts), run_ts, False, None)
+
+    concurrently(*[partial(replay, entity) for entity in (R.USERS, R.BOOKINGS, R.PROPERTIES, R.HOSTS)], replay_destinations)
     return build(store, sources_as_of(sources, last), last)
 
 

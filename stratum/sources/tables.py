@@ -7,7 +7,8 @@ layouts cover every kind of table the pipeline keeps:
   folder of their own, ``load=<time>-<number>``.  Readers take the folders that
   carry Spark's ``_SUCCESS`` marker, so a load is seen as a whole or not at all,
   wherever it was interrupted.  A full refresh is a load that ends in ``-full``;
-  readers start from the newest one.
+  readers start from the newest one.  Rows added below the high-water mark are a
+  load that ends in ``-late``.
 * **replaced** tables (full reloads, merged silver tables, gold tables, check
   results) keep each committed state in its own numbered folder ``v=000001``,
   ``v=000002``, ...  Readers take the newest folder carrying Spark's
@@ -38,7 +39,7 @@ from pyspark.sql.types import StructField, StructType
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
 LOAD_PREFIX = "load="
-FULL_SUFFIX = "-full"
+FULL_SUFFIX, LATE_SUFFIX = "-full", "-late"
 
 
 def source_scan(
@@ -91,9 +92,7 @@ class TableStore:
         # Schemas of the tables this store wrote; reading with a known schema
         # skips Spark's footer-reading schema inference job.
         self._schemas: dict[str, StructType] = {}
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
 
     # -- schemas -------------------------------------------------------------
     def _remember(self, name: str, schema: StructType) -> None:
@@ -115,18 +114,11 @@ class TableStore:
         """Folder of ``namespace.table`` (or of a bare table name)."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def _fs(self, path: str):
-        p = self._Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def _exists(self, path: str) -> bool:
-        fs, p = self._fs(path)
-        return bool(fs.exists(p))
-
-    def _glob(self, pattern: str) -> list:
-        fs, p = self._fs(pattern)
-        found = fs.globStatus(p)
-        return list(found) if found is not None else []
+    def _glob(self, pattern: str) -> list[list[str]]:
+        """The parts of every path that matches; one call fetches them all, however many there are."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.spark.deploy.SparkHadoopUtil.get()
+        found = hadoop.globPath(self._Path(pattern)).mkString("\n")
+        return [path.split("/") for path in found.split("\n") if path]
 
     def _versions(self, name: str) -> tuple[list[int], dict[int, str]]:
         """Version numbers in use, and the folder of each committed version.
@@ -138,10 +130,9 @@ class TableStore:
         """
         loc = self.location(name)
         used, committed = set(), {}
-        for status in self._glob(f"{loc}/{VERSION_PREFIX}*"):
-            used.add(self._number(status.getPath().getName()))
-        for status in self._glob(f"{loc}/{VERSION_PREFIX}*/_SUCCESS"):
-            folder = status.getPath().getParent().getName()
+        for *_, folder in self._glob(f"{loc}/{VERSION_PREFIX}*"):
+            used.add(self._number(folder))
+        for *_, folder, _ in self._glob(f"{loc}/{VERSION_PREFIX}*/_SUCCESS"):
             committed.setdefault(self._number(folder), folder)
         return sorted(used), dict(sorted(committed.items()))
 
@@ -160,28 +151,41 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """True once the table has a committed state."""
-        return bool(self._loads(name) or self._versions(name)[1])
+        return bool(self.loads(name) or self._versions(name)[1])
 
     # -- append tables -------------------------------------------------------
-    def _loads(self, name: str) -> list[str]:
-        """Folders of the committed loads that make up the table, oldest first."""
+    def loads(self, name: str) -> list[str]:
+        """Names of the committed loads that make up the table, oldest first."""
         found = self._glob(f"{self.location(name)}/{LOAD_PREFIX}*/_SUCCESS")
-        loads = sorted(status.getPath().getParent().toString() for status in found)
+        loads = sorted(load for *_, load, _ in found)
         start = max((n for n, load in enumerate(loads) if load.endswith(FULL_SUFFIX)), default=0)
         return loads[start:]
 
-    def append(self, name: str, df: DataFrame, full: bool = False) -> None:
+    def append(self, name: str, df: DataFrame, suffix: str = "") -> None:
         """Add rows to an append table, creating it on the first call.
 
-        With ``full``, the rows take the place of all earlier loads.
+        With ``FULL_SUFFIX``, the rows take the place of all earlier loads.  With
+        ``LATE_SUFFIX``, they may lie below the high-water mark.
         """
-        load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{FULL_SUFFIX if full else ''}"
+        load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
         df.write.mode("errorifexists").parquet(f"{self.location(name)}/{load}")
         self._remember(name, df.schema)
 
+    def read_loads(self, name: str, loads: list[str]) -> DataFrame | None:
+        """The rows of some loads of an append table; None without a load."""
+        return self._read(name, *(f"{self.location(name)}/{load}" for load in loads)) if loads else None
+
     def read_appended(self, name: str) -> DataFrame | None:
-        loads = self._loads(name)
-        return self._read(name, *loads) if loads else None
+        return self.read_loads(name, self.loads(name))
+
+    def marking_loads(self, name: str) -> list[str]:
+        """The loads that hold the high-water mark: the newest one above the mark, and late ones since.
+
+        Every other load lay above all before it, so older ones need no reading.
+        """
+        loads = self.loads(name)
+        newest = max((n for n, load in enumerate(loads) if not load.endswith(LATE_SUFFIX)), default=0)
+        return loads[newest:]
 
     # -- replaced tables -----------------------------------------------------
     def replace(self, name: str, df: DataFrame, writer: str | None = None) -> None:
@@ -194,6 +198,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.location(name)}/{folder}")
         self._remember(name, df.schema)
 
+    def last_writer(self, name: str) -> str | None:
+        """The name that the writer of the table's newest state gave, if any."""
+        committed = self._versions(name)[1]
+        return committed[max(committed)].partition("-")[2] or None if committed else None
+
     def read_replaced(self, name: str) -> DataFrame | None:
         committed = self._versions(name)[1]
         if not committed:
@@ -237,9 +246,8 @@ class TableStore:
             return None, []
         loc = self.location(name)
         states: dict[str, set[str]] = {}
-        for status in self._glob(f"{loc}/{VERSION_PREFIX}*/{STATE_COLUMN}=*"):
-            path = status.getPath()
-            states.setdefault(path.getParent().getName(), set()).add(path.getName())
+        for *_, folder, state in self._glob(f"{loc}/{VERSION_PREFIX}*/{STATE_COLUMN}=*"):
+            states.setdefault(folder, set()).add(state)
         newest = committed[max(committed)]
         open_path = f"{loc}/{newest}/{STATE_COLUMN}=open"
         bases = [n for n, f in committed.items() if f"{STATE_COLUMN}=base" in states.get(f, ())]

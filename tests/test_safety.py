@@ -14,7 +14,7 @@ from stratum.plans import jobs, warehouse
 from stratum.plans import rentals as R
 from stratum.session import new_run_folder
 from stratum.sources import TableStore
-from stratum.sources.tables import seed_load
+from stratum.sources.tables import FULL_SUFFIX, seed_load
 from stratum.streaming.loads import stream_scd2, upsert_batch_writer
 
 UTC = dt.timezone.utc
@@ -126,7 +126,7 @@ def test_full_refresh_replaces_earlier_loads_and_backfill_adds_only_what_is_miss
     store = TableStore(spark, new_run_folder(spark, "refresh"))
     row = "id long, name string"
     store.append("bronze.t", spark.createDataFrame([(1, "a"), (2, None)], row))
-    store.append("bronze.t", spark.createDataFrame([(3, "c")], row), full=True)
+    store.append("bronze.t", spark.createDataFrame([(3, "c")], row), FULL_SUFFIX)
     store.append("bronze.t", spark.createDataFrame([(4, None)], row))
     stored = store.read_appended("bronze.t")
     assert sorted(r["id"] for r in stored.collect()) == [3, 4]
