@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.flags import positive_int_flag
 from stratum.functions.phone import phone_standardize, register_phone_function
+from stratum.operators.ingest import surrogate_keys
 from stratum.operators.quality import (
     Check,
     check_accepted_values,
@@ -526,22 +527,23 @@ def bookings_stream_append(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bookings_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streaming upsert of booking status and ``updated_at``, newest row per booking per batch."""
-    from stratum.streaming.loads import stream_upsert
+    from stratum.streaming.keyed import append_changes, current_rows, upserted_rows
 
-    store = _store(spark, "bookings_stream_upsert")
-    name = "silver.booking_status"
-    stream_upsert(_booking_stream(spark, sf_dir), {"booking_id_sk": "booking_id"},
-                  "booking_id_sk", "updated_at", ["status", "updated_at"],
-                  BOOKING_STATUS_COLUMNS, store, name,
-                  store.location("_checkpoints.booking_status"))
-    return store.read_replaced(name)
+    store, name = _store(spark, "bookings_stream_upsert"), "silver.booking_status"
+    rows = surrogate_keys(_booking_stream(spark, sf_dir), {"booking_id_sk": "booking_id"})
+    rows = rows.select(*BOOKING_STATUS_COLUMNS, F.current_timestamp().alias("arrival"))
+    merged = upserted_rows(rows, "booking_id_sk", "updated_at", ["status", "updated_at"], "arrival")
+    append_changes(merged, store, name, store.location("_checkpoints.booking_status"))
+    return current_rows(store, name, "booking_id_sk").select(*BOOKING_STATUS_COLUMNS)
 
 
 def bookings_stream_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streaming Type-2 booking history; absence from a micro-batch closes nothing."""
-    from stratum.streaming.loads import stream_scd2
-
-    store = _store(spark, "bookings_stream_scd2")
-    stream_scd2(_booking_stream(spark, sf_dir), R.BOOKINGS, store,
-                store.location("_checkpoints.bookings_scd2"))
-    return store.read_history(R.BOOKINGS.history)
+    from stratum.streaming.keyed import append_changes, opened_versions, version_history
+
+    store, entity = _store(spark, "bookings_stream_scd2"), R.BOOKINGS
+    rows = surrogate_keys(_booking_stream(spark, sf_dir), entity.keys)
+    rows = rows.withColumn("elt_load_time", F.current_timestamp()).select(*entity.silver_columns)
+    versions = opened_versions(rows, entity.key, entity.dedup_order, "elt_load_time")
+    append_changes(versions, store, entity.history, store.location("_checkpoints.bookings_scd2"))
+    return version_history(store, entity.history, entity.key)

@@ -6,6 +6,14 @@ a high-water mark, so late rows are kept.  Jobs run with
 and a restart from the same checkpoint picks up only new files.
 """
 
+from stratum.streaming.keyed import (
+    append_changes,
+    compact_rows,
+    current_rows,
+    opened_versions,
+    upserted_rows,
+    version_history,
+)
 from stratum.streaming.loads import (
     file_stream,
     scd2_batch_writer,
@@ -16,4 +24,5 @@ from stratum.streaming.loads import (
 )
 
 __all__ = ["file_stream", "stream_append", "stream_upsert", "stream_scd2",
-           "upsert_batch_writer", "scd2_batch_writer"]
+           "upsert_batch_writer", "scd2_batch_writer", "append_changes", "compact_rows",
+           "current_rows", "opened_versions", "upserted_rows", "version_history"]
