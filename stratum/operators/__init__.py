@@ -15,9 +15,7 @@ from stratum.operators.cleanse import (
 from stratum.operators.history import (
     META_COLUMNS,
     current_version_filter,
-    deleted_keys,
     scd2_check,
-    scd2_hard_delete,
     scd2_initialize,
     scd2_timestamp,
 )
@@ -34,6 +32,7 @@ from stratum.operators.merge import (
     change_stamp,
     column_survivorship,
     merge_update_columns,
+    absent_keys,
     merge_with_predicate,
     prior_state_join,
     reconcile_join,

@@ -23,12 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions.keys import scd_id
+from stratum.operators.merge import S_MARK, T_MARK, absent_keys, reconcile_join
 from stratum.sources.tables import STATE_COLUMN
 
 META_COLUMNS = ("record_scd_id", "record_updated_at", "record_start_date", "record_end_date")
-S_MARK = "__in_source"
-T_MARK = "__in_target"
-NEEDS_ID_CHECK = "__returning"
 
 
 def current_version_filter(history: DataFrame, current_only: bool = True) -> DataFrame:
@@ -36,11 +34,6 @@ def current_version_filter(history: DataFrame, current_only: bool = True) -> Dat
     return history.where(F.col("record_end_date").isNull()) if current_only else history
 
 
-def deleted_keys(open_versions: DataFrame, src: DataFrame, key: str) -> DataFrame:
-    """Open versions whose key has left the source."""
-    return open_versions.join(src.select(key), key, "left_anti")
-
-
 def scd2_initialize(src: DataFrame, key: str, version_ts: Column) -> DataFrame:
     """Turn source rows into open versions stamped with ``version_ts``."""
     return src.select(
@@ -52,11 +45,18 @@ def scd2_initialize(src: DataFrame, key: str, version_ts: Column) -> DataFrame:
     )
 
 
-def scd2_hard_delete(open_versions: DataFrame, src: DataFrame, key: str, run_ts: dt.datetime) -> DataFrame:
-    """Close the open version of every key that has left the source."""
-    return deleted_keys(open_versions, src, key).withColumn(
-        "record_end_date", F.lit(run_ts).cast("timestamp")
-    )
+def _without_standing(
+    src: DataFrame, open_prev: DataFrame, closed_prev: DataFrame, key: str, version_ts: Column
+) -> DataFrame:
+    """Source rows, less those whose version is stored and closed already.
+
+    Only keys without an open version can come back, so only their ids meet the
+    closed versions, and no other row is shuffled for it.
+    """
+    returning = absent_keys(src, open_prev, key).alias("s")
+    ids = returning.select(F.col(key).alias("standing"), scd_id(F.col(key), version_ts).alias("record_scd_id"))
+    standing = ids.join(closed_prev, "record_scd_id", "left_semi").select("standing")
+    return src.join(standing, F.col(key).eqNullSafe(F.col("standing")), "left_anti")
 
 
 def _staged(
@@ -70,9 +70,9 @@ def _staged(
     hard_deletes: bool,
 ) -> DataFrame:
     data_cols = list(src.columns)
-    s = src.withColumn(S_MARK, F.lit(True)).alias("s")
-    t = open_prev.withColumn(T_MARK, F.lit(True)).alias("t")
-    joined = s.join(t, F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
+    if closed_prev is not None:
+        src = _without_standing(src, open_prev, closed_prev, key, version_ts)
+    joined = reconcile_join(src, open_prev, key)
 
     in_s = F.col(S_MARK).isNotNull()
     in_t = F.col(T_MARK).isNotNull()
@@ -90,7 +90,6 @@ def _staged(
             F.col("t.record_start_date").alias("record_start_date"),
             F.when(closes, end_date).otherwise(F.col("t.record_end_date")).alias("record_end_date"),
             F.when(closes, F.lit("closed")).otherwise(F.lit("open")).alias(STATE_COLUMN),
-            F.lit(False).alias(NEEDS_ID_CHECK),
         ),
     )
     opened = F.when(
@@ -102,20 +101,9 @@ def _staged(
             version_ts.cast("timestamp").alias("record_start_date"),
             F.lit(None).cast("timestamp").alias("record_end_date"),
             F.lit("open").alias(STATE_COLUMN),
-            (~in_t).alias(NEEDS_ID_CHECK),
         ),
     )
-    rows = (
-        joined.select(F.inline(F.array(stored, opened)))
-        .where(F.col(STATE_COLUMN).isNotNull())
-    )
-    if closed_prev is None:
-        return rows.drop(NEEDS_ID_CHECK)
-    # A key that comes back without an open version reopens only when no stored
-    # version already has the new version's id; otherwise that version stands.
-    ids = closed_prev.select(F.col("record_scd_id").alias("__stored_id"))
-    stands = F.col(NEEDS_ID_CHECK) & (F.col("record_scd_id") == F.col("__stored_id"))
-    return rows.join(ids, stands, "left_anti").select(*data_cols, *META_COLUMNS, STATE_COLUMN)
+    return joined.select(F.inline(F.array(stored, opened))).where(F.col(STATE_COLUMN).isNotNull())
 
 
 def _first_run(src: DataFrame, key: str, version_ts: Column) -> DataFrame:

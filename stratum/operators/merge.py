@@ -19,6 +19,7 @@ from stratum.operators.quality import assert_unique_keys, compare_columns
 
 S_MARK = "__in_source"
 T_MARK = "__in_target"
+PASSES = "__passes"
 
 
 def _ts(run_ts: dt.datetime) -> Column:
@@ -32,18 +33,16 @@ def prior_state_join(src: DataFrame, prev: DataFrame, key: str) -> DataFrame:
     return s.join(t, F.col(f"s.{key}") == F.col(f"t.{key}"), "left")
 
 
-def reconcile_join(src: DataFrame, prev: DataFrame, key: str, flag: str | None = None) -> DataFrame:
-    """Line up new, matched and vanished keys (full outer join, aliases ``s``/``t``).
+def absent_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Rows whose key the other table lacks, such as stored keys that have left the source."""
+    return rows.join(other.select(key), key, "left_anti").select(*rows.columns)
 
-    With ``flag``, pairs whose stored row is inactive are dropped *after* the
-    join, so such a key is neither updated nor re-inserted as new.
-    """
+
+def reconcile_join(src: DataFrame, prev: DataFrame, key: str) -> DataFrame:
+    """Line up new, matched and vanished keys (full outer join, aliases ``s``/``t``)."""
     s = src.withColumn(S_MARK, F.lit(True)).alias("s")
     t = prev.withColumn(T_MARK, F.lit(True)).alias("t")
-    joined = s.join(t, F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
-    if flag is not None:
-        joined = joined.where(F.col(T_MARK).isNull() | F.coalesce(F.col(f"t.{flag}"), F.lit(False)))
-    return joined
+    return s.join(t, F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
 
 
 def row_change_flag(check_cols: Sequence[str]) -> Column:
@@ -91,22 +90,17 @@ def merge_update_columns(
         return src.withColumn(stamp, _ts(run_ts))
     compare_columns(src.withColumn(stamp, _ts(run_ts)).schema, prev.schema, "merge source")
     assert_unique_keys(src, key)
-    joined = (
-        src.withColumn(S_MARK, F.lit(True)).alias("s")
-        .join(prev.withColumn(T_MARK, F.lit(True)).alias("t"),
-              F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
-    )
-    new_stamp = change_stamp(row_change_flag(check_cols), run_ts, stamp)
     out = []
     for c in prev.columns:
         if c == stamp:
-            expr = F.when(F.col(S_MARK).isNotNull(), new_stamp).otherwise(F.col(f"t.{c}"))
+            expr = change_stamp(row_change_flag(check_cols), run_ts, stamp)
         elif c in update_cols:
-            expr = F.when(F.col(S_MARK).isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
+            expr = F.col(f"s.{c}")
         else:
             expr = F.when(F.col(T_MARK).isNotNull(), F.col(f"t.{c}")).otherwise(F.col(f"s.{c}"))
         out.append(expr.alias(c))
-    return joined.select(*out)
+    merged = prior_state_join(src, prev, key).select(*out)
+    return absent_keys(prev, src, key).unionByName(merged)
 
 
 def upsert_columns(prev: DataFrame | None, src: DataFrame, key: str, update_cols: Sequence[str]) -> DataFrame:
@@ -132,25 +126,32 @@ def upsert_columns(prev: DataFrame | None, src: DataFrame, key: str, update_cols
     return joined.select(*out)
 
 
-def merge_with_predicate(prev: DataFrame, src: DataFrame, key: str, predicate: Column) -> DataFrame:
-    """Upsert of whole rows in which only stored rows passing ``predicate`` can match.
+def merge_with_predicate(
+    prev: DataFrame,
+    src: DataFrame,
+    key: str,
+    predicate: Column,
+    merged: Sequence[Column] | None = None,
+    insert_beside: bool = True,
+) -> DataFrame:
+    """Upsert in which only stored rows that pass ``predicate`` can match.
 
-    Stored rows failing the (NULL-safe) predicate pass through untouched and
-    unshuffled; a source row whose stored twin fails it is inserted beside it.
+    Stored rows failing the (NULL-safe) predicate stay as they are.  A source row
+    whose stored twin fails it is inserted beside that row, or with
+    ``insert_beside`` off has no effect.  ``merged`` builds the columns of new,
+    matched and vanished keys from the aliases ``s`` and ``t``; by default the source
+    row replaces the stored one.
     """
     passes = F.coalesce(predicate, F.lit(False))
-    kept = prev.where(~passes)
-    live = prev.where(passes)
-    joined = (
-        src.withColumn(S_MARK, F.lit(True)).alias("s")
-        .join(live.withColumn(T_MARK, F.lit(True)).alias("t"),
-              F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
-    )
-    merged = joined.select(*[
-        F.when(F.col(S_MARK).isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
-        for c in prev.columns
-    ])
-    return kept.unionByName(merged)
+    if merged is None:
+        merged = [
+            F.when(F.col(S_MARK).isNotNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in prev.columns
+        ]
+    if insert_beside:
+        joined = reconcile_join(src, prev.where(passes), key)
+    else:
+        joined = reconcile_join(src, prev.withColumn(PASSES, passes), key).where(F.coalesce(PASSES, F.lit(True)))
+    return prev.where(~passes).unionByName(joined.select(*merged))
 
 
 def scd1_soft_delete(
@@ -192,14 +193,10 @@ def scd1_soft_delete(
     )
     if check_unique:
         assert_unique_keys(src, key)
-    kept = prev.where(~F.coalesce(F.col(flag), F.lit(False)))
-    # Pairs whose stored row is inactive are dropped after the join, so a
-    # soft-deleted key present in the source is neither updated nor re-inserted.
-    joined = reconcile_join(src, prev, key, flag)
     changed = F.col(T_MARK).isNotNull() & row_change_flag(check_cols)
-    merged = joined.select(
+    merged = [
         *[column_survivorship(c, defaults.get(c)).alias(c) for c in columns],
         soft_delete_flag().alias(flag),
         change_stamp(changed, run_ts, stamp).alias(stamp),
-    )
-    return kept.unionByName(merged)
+    ]
+    return merge_with_predicate(prev, src, key, F.col(flag), merged, insert_beside=False)

@@ -62,6 +62,16 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence[object]) ->
     )
 
 
+def check_relationship(df: DataFrame, col: str, parents: DataFrame, parent_col: str) -> DataFrame:
+    """Ids in ``col`` that no row of ``parents`` has, with the number of rows that name them.
+
+    NULL refers to nothing and passes.  Ids are counted before they are looked up,
+    so an id named very often is one row in the join.
+    """
+    named = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("missing_id")).agg(F.count("*").alias("referring_rows"))
+    return named.join(parents.select(F.col(parent_col).alias("missing_id")), "missing_id", "left_anti")
+
+
 @dataclass(frozen=True)
 class Check:
     """A named check, its severity and the DataFrame of its failures."""

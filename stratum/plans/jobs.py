@@ -12,17 +12,20 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.flags import positive_int_flag
 from stratum.functions.phone import phone_standardize, register_phone_function
+from stratum.operators.cleanse import latest_per_key
 from stratum.operators.ingest import surrogate_keys
 from stratum.operators.quality import (
     Check,
     check_accepted_values,
     check_not_null,
+    check_relationship,
     check_summary,
     check_unique,
     raise_on_errors,
@@ -32,7 +35,7 @@ from stratum.operators.quality import (
 )
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
-from stratum.plans.reports import destination_months
+from stratum.plans.reports import destination_months, listing_months, source_differences
 from stratum.session import grouped_listing, new_run_folder
 from stratum.sources.tables import TableStore, source_scan, table_rebuild, view_publish
 
@@ -141,17 +144,29 @@ def bronze_hosts_second_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _two_runs(spark, sf_dir, R.HOSTS)
 
 
-def bronze_bookings_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bronze bookings after monthly loads and a backfill of the rows they missed."""
-    store = _store(spark, "bronze_bookings_backfill")
-    src = _src(spark, sf_dir, "bookings")
+def _monthly_bookings(store: TableStore, src: DataFrame) -> None:
+    """Load bookings on the first of each month, each time from the extract as it stood then."""
     changed = src.withColumn("changed_at", F.coalesce("updated_at", "created_at"))
     for run_ts in MONTHLY_RUNS:
-        held = W.as_of(changed, "changed_at", run_ts, True).drop("changed_at")
-        R.bronze_incremental(store, held, R.BOOKINGS, run_ts)
+        R.load_bronze(store, W.as_of(changed, "changed_at", run_ts, True).drop("changed_at"), R.BOOKINGS, run_ts)
+
+
+def bronze_bookings_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze bookings after monthly loads and a backfill of the rows they missed."""
+    store, src = _store(spark, "bronze_bookings_backfill"), _src(spark, sf_dir, "bookings")
+    _monthly_bookings(store, src)
     return R.bronze_backfill(store, src, R.BOOKINGS, NEXT_DAY)
 
 
+def bookings_source_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bookings that monthly loads have missed, or that a later complete extract lacks or shows changed."""
+    store, src = _store(spark, "bookings_source_audit"), _src(spark, sf_dir, "bookings")
+    _monthly_bookings(store, src)
+    newest = lambda rows: latest_per_key(rows.select(*src.columns), "booking_id", "updated_at")
+    stored = newest(store.read_appended(R.BOOKINGS.bronze))
+    return source_differences(stored, newest(_src(spark, sf_dir, "bookings_later")), "booking_id", "updated_at")
+
+
 # -- silver ----------------------------------------------------------------------
 
 def silver_users(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -196,11 +211,8 @@ def positive_int_flag_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     src = _src(spark, sf_dir, "properties")
     return src.select(
         "property_id",
-        F.col("max_guests").cast("string").alias("max_guests_text"),
         positive_int_flag("max_guests").alias("max_guests_flag"),
-        F.col("bedrooms").cast("string").alias("bedrooms_text"),
         positive_int_flag("bedrooms").alias("bedrooms_flag"),
-        F.col("bathrooms").cast("string").alias("bathrooms_text"),
         positive_int_flag("bathrooms").alias("bathrooms_flag"),
     )
 
@@ -498,6 +510,37 @@ def warehouse_daily_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
         return W.backfill(store, W.read_sources(spark, sf_dir), W.daily_runs(REPLAY_FIRST, REPLAY_LAST))
 
 
+def listing_month_occupancy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Nights sold, occupancy and double bookings per listing and month."""
+    return listing_months(_src(spark, sf_dir, "bookings"))
+
+
+#: Ids that one bronze table takes from another: referring table and column, table and column referred to.
+RELATIONSHIPS = (
+    (R.BOOKINGS, "user_id", R.USERS, "user_id"),
+    (R.BOOKINGS, "property_id", R.PROPERTIES, "property_id"),
+    (R.PROPERTIES, "host_id", R.HOSTS, "host_id"),
+    (R.PROPERTIES, "destination_id", R.DESTINATIONS, "destination_id"),
+)
+
+
+def bronze_relationships_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids that bookings and listings refer to but no bronze table has, stored for audit."""
+    store = _store(spark, "bronze_relationships_check")
+    sources = W.read_sources(spark, sf_dir)
+    bronze = dict(zip(R.ENTITIES, W.concurrently(*[
+        lambda e=entity: R.bronze_incremental(store, getattr(sources, e.name), e, RUN_TS) if e.cursor
+        else R.bronze_destinations(store, sources.destinations, RUN_TS)
+        for entity in R.ENTITIES.values()
+    ])))
+    failures = [
+        check_relationship(bronze[child.name], col, bronze[parent.name], parent_col)
+        .select(F.lit(f"{child.name}.{col}").alias("relationship"), "missing_id", "referring_rows")
+        for child, col, parent, parent_col in RELATIONSHIPS
+    ]
+    return _stored_check(store, "relationships_bronze", reduce(DataFrame.unionByName, failures))
+
+
 # -- streams ---------------------------------------------------------------------
 
 #: Columns kept by the streaming booking-status upsert, in order.

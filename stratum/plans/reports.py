@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.merge import S_MARK, T_MARK, reconcile_join
+
 
 def destination_months(fact: DataFrame, destinations: DataFrame) -> DataFrame:
     """Bookings, cancellations and revenue per destination and month of check-in.
@@ -47,3 +49,59 @@ def users_as_booked(bookings: DataFrame, deliveries: DataFrame, history: DataFra
         & (F.col("record_end_date").isNull() | (F.col("record_end_date") > F.col("booked_at")))
     )
     return booked.join(versions, valid, "left").select("booking_id_sk", "user_id_sk", "booked_at", *taken)
+
+
+def listing_months(bookings: DataFrame) -> DataFrame:
+    """Nights sold and occupied per listing and month.
+
+    ``bookings`` holds every delivered version.  The newest ones count (all of them,
+    if several are tied), and none if any of these is cancelled.  A booking takes a
+    night of a listing once, however often its rows repeat.
+    """
+    by_age = Window.partitionBy("booking_id").orderBy(F.col("updated_at").desc_nulls_last())
+    cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    newest = bookings.withColumn("age", F.rank().over(by_age)).where("age = 1")
+    kept = newest.withColumn("off", F.max(cancelled).over(Window.partitionBy("booking_id"))).where(~F.col("off"))
+    nights = (
+        kept.where("check_out > check_in")
+        .select("booking_id", "property_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))
+        .distinct()
+        .groupBy("property_id", "night")
+        .agg(F.count("*").alias("bookings"))
+    )
+    month = F.trunc("night", "month")
+    return (
+        nights.groupBy("property_id", month.alias("month"))
+        .agg(
+            F.sum("bookings").alias("booking_nights"),
+            F.count("*").alias("occupied_nights"),
+            F.count_if(F.col("bookings") > 1).alias("double_booked_nights"),
+        )
+        .withColumn("occupancy", F.col("occupied_nights") / F.dayofmonth(F.last_day("month")))
+    )
+
+
+def source_differences(stored: DataFrame, source: DataFrame, key: str, changed_at: str) -> DataFrame:
+    """Keys that are missing from the store, deleted from the source, or changed.
+
+    Both tables have the same columns and one row per key.  ``changed_columns`` names
+    the columns that differ, NULL equalling only NULL, in table order.
+    """
+    compared = [c for c in source.columns if c != key]
+    differing = F.concat_ws(
+        ",", *(F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in compared)
+    )
+    finding = (
+        F.when(F.col(T_MARK).isNull(), "missing").when(F.col(S_MARK).isNull(), "deleted").when(differing != "", "changed")
+    )
+    return (
+        reconcile_join(source, stored, key)
+        .select(
+            F.coalesce(f"s.{key}", f"t.{key}").alias(key),
+            finding.alias("finding"),
+            F.when(finding == "changed", differing).alias("changed_columns"),
+            F.col(f"t.{changed_at}").alias(f"stored_{changed_at}"),
+            F.col(f"s.{changed_at}").alias(f"source_{changed_at}"),
+        )
+        .where(F.col("finding").isNotNull())
+    )

@@ -1,9 +1,6 @@
 -- Positive-integer flags of every listing's capacity fields, taken as text.
 SELECT property_id,
-       CAST(max_guests AS VARCHAR) AS max_guests_text,
        CASE WHEN regexp_full_match(CAST(max_guests AS VARCHAR), '0*[1-9][0-9]*') THEN 1 ELSE 0 END AS max_guests_flag,
-       CAST(bedrooms AS VARCHAR) AS bedrooms_text,
        CASE WHEN regexp_full_match(CAST(bedrooms AS VARCHAR), '0*[1-9][0-9]*') THEN 1 ELSE 0 END AS bedrooms_flag,
-       CAST(bathrooms AS VARCHAR) AS bathrooms_text,
        CASE WHEN regexp_full_match(CAST(bathrooms AS VARCHAR), '0*[1-9][0-9]*') THEN 1 ELSE 0 END AS bathrooms_flag
 FROM src_properties

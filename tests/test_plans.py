@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stratum.operators import high_watermark_filter, latest_per_key
+from stratum.operators import high_watermark_filter, latest_per_key, scd2_check
 from stratum.plans import jobs
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
@@ -68,10 +68,23 @@ def test_history_merge_plan_has_no_python(spark, sf001):
     bronze = R.bronze_incremental(store, jobs._src(spark, sf001, "users"), R.USERS,
                                   dt.datetime(2023, 10, 1, tzinfo=UTC))
     R.snapshot(store, R.USERS, R.silver_users(bronze), dt.datetime(2023, 10, 1, tzinfo=UTC))
-    from stratum.operators import scd2_check
 
     staged = scd2_check(store.read_history_open(R.USERS.history), None, R.silver_users(bronze),
                         "user_id_sk", R.USERS.tracked, dt.datetime(2023, 10, 2, tzinfo=UTC))
     text = plan_text(staged)
     assert_no_python_or_cartesian(text)
     assert "SortMergeJoin" in text or "HashJoin" in text
+
+
+def test_a_history_run_shuffles_unchanged_rows_once(spark, sf0001):
+    """Keys alone are compared a second time, to find those that come back."""
+    store = TableStore(spark, new_run_folder(spark, "one-shuffle"))
+    bronze = R.bronze_incremental(store, spark.read.parquet(f"{sf0001}/src_users.parquet"), R.USERS, jobs.RUN_TS)
+    silver = R.silver_users(bronze)
+    R.snapshot(store, R.USERS, silver, jobs.RUN_TS)
+    R.snapshot(store, R.USERS, silver.where("user_id % 2 = 0"), jobs.NEXT_DAY)
+    open_rows, closed_rows, _ = store.history_state(R.USERS.history)
+    staged = scd2_check(open_rows, closed_rows, silver, R.USERS.key, R.USERS.tracked, jobs.NEXT_WEEK)
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    outer = plan[plan.index("FullOuter"):]
+    assert "LeftAnti" not in plan[: plan.index("FullOuter")] and "LeftAnti" in outer
