@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from stratum.llm.texts import BLANK
 from stratum.session import new_run_folder
 
 ENDINGS, SOURCES = 256, 32
+CAPITALS = regex.compile(r"\p{Lu}+")
 
 
 class Line(NamedTuple):
@@ -48,7 +50,7 @@ def content_features(text: str) -> np.ndarray:
         sum(a == b for a, b in zip(words, words[1:])) / size,
         min(30.0, characters / size) / 10,
         sum(map(text.count, "#*$%&|<>!")) / size,
-        sum(map(str.isupper, text[:: max(1, characters // 2000)])) / min(characters, 2000),
+        sum(map(len, CAPITALS.findall(text))) / characters,
         sum(map(text.count, ".,;?")) / size,
         np.log1p(size) / 10,
     )

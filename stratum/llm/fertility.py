@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import log2
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,13 +46,18 @@ BANDS = {
 #: few pieces outside Latin and spells much of other scripts in bytes.
 LATIN, OTHER_SCRIPTS = Band(1.6, 8.0, 0.20, 4.0), Band(0.3, 6.0, 0.98, 3.0)
 
-#: Texts of fewer tokens are too short for the figures to mean anything.
-LEAST_TOKENS = 100
+#: In texts of fewer tokens, one name or key weighs so much that the characters per
+#: token may lie further off by this factor.
+SHORT_TEXT, SHORT_ROOM = 100, 2.0
+#: Entropy grows with the number of tokens; no text needs more than this share of the most it can have.
+ENTROPY_SHARE = 0.75
 
 #: Symbols for each word.  The same good prose has none; tables of fragments and
 #: words with symbols after them have 0.35 and more.
 MOST_SYMBOLS = 0.2
 
+LETTERS, BEYOND_LATIN = regex.compile(r"\p{L}+"), regex.compile("[^\0-\u024f]+")
+
 MEASURES = {
     "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
     "n_tokens": "long", "chars_per_token": "double", "byte_share": "double", "token_entropy": "double",
@@ -109,13 +116,19 @@ def fertility(text: str, path: str) -> tuple[int, float, float, float]:
     return total, len(text) / total, float(seen[is_byte].sum() / total), float(-(share * np.log2(share)).sum())
 
 
+def is_latin(text: str) -> bool:
+    """Whether at least half of all letters are Latin; true without letters."""
+    letters = "".join(LETTERS.findall(text))
+    return 2 * len(BEYOND_LATIN.sub("", letters)) >= len(letters)
+
+
 def _within_band(language: str | None, text: str, tokens: int, chars: float, byte_share: float, entropy: float) -> bool:
-    band = BANDS.get((language or "").lower())
-    if band is None:
-        letters = [c for c in text[:: max(1, len(text) // 200)] if c.isalpha()]
-        band = LATIN if 2 * sum(c < "ɐ" for c in letters) >= len(letters) else OTHER_SCRIPTS
-    return tokens < LEAST_TOKENS or (
-        band.least_chars <= chars <= band.most_chars and byte_share <= band.most_bytes and entropy >= band.least_entropy
+    band = BANDS.get((language or "").lower()) or (LATIN if is_latin(text) else OTHER_SCRIPTS)
+    room = SHORT_ROOM if tokens < SHORT_TEXT else 1.0
+    return (
+        band.least_chars / room <= chars <= band.most_chars * room
+        and byte_share <= band.most_bytes + 2 / tokens
+        and entropy >= min(band.least_entropy, ENTROPY_SHARE * log2(tokens))
     )
 
 

@@ -31,9 +31,27 @@ IDENTIFIERS, KEYS = ("access", "account"), ("assign", "hex", "secret")
 #: Fewest characters of a span of each kind; spans of one kind never overlap.
 SHORTEST = {"assign": 12, "access": 20, "hex": 24, "account": 8, "secret": 40, "endpoint": 11}
 
+#: Matches that are placed at a time.
+BLOCK = 256
+
 SPAN = "array<struct<start:int,rank:int,end:int>>"
 
 
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items.
+
+    Adding to an array copies it, and finding a place in a text passes over all before
+    it, so long documents are worked through in blocks.
+    """
+
+    def cut(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda n: F.slice(whole, n * BLOCK + 1, F.lit(BLOCK)))
+
+    # As a variable of a function, the array is worked out once and not for every block.
+    return F.get(F.transform(F.array(items), cut), F.lit(0))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """All matches of a kind as (start, rank, end), in code points, end exclusive.
 
@@ -55,10 +73,19 @@ def _spans(text: Column, kind: str) -> Column:
             end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans")
         )
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(
-        F.aggregate(parts, first, add, lambda state: state["spans"])
+    def spans_of(block: Column, start: Column) -> Column:
+        first = F.struct(start.alias("at"), F.array().cast(SPAN).alias("spans"))
+        return F.aggregate(block, first, add, lambda state: state["spans"])
+
+    def size_of(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda at, x: at + F.length(x["gap"]) + F.coalesce(F.length(x["match"]), F.lit(0)))
+
+    blocks = _in_blocks(parts)
+    starts = F.aggregate(
+        F.transform(blocks, size_of), F.array(F.lit(0)), lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size))
     )
+    placed = F.transform(F.arrays_zip(blocks.alias("block"), starts.alias("start")), lambda x: spans_of(x["block"], x["start"]))
+    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.flatten(F.filter(placed, F.isnotnull)))
 
 
 def _linked(parts: Column, scope: int) -> Column:
@@ -111,18 +138,34 @@ def find_secrets(documents: DataFrame, scope: int = 300, text_column: str = "tex
 
 def redact(documents: DataFrame, mask: str = "[REDACTED]", text_column: str = "text") -> DataFrame:
     """Replace every span in ``secrets`` by a mask; overlapping spans get one."""
-    text = F.col(text_column)
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        added = F.when(span["start"] >= state["at"], F.array(gap, F.lit(mask))).otherwise(F.array().cast("array<string>"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["pieces"], added).alias("pieces"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-    masked = F.aggregate(
-        "secrets",
-        first,
-        step,
-        lambda state: F.concat(F.array_join(state["pieces"], ""), F.substring(text, state["at"] + 1, F.length(text))),
+    text, blocks = F.col(text_column), _in_blocks(F.col("secrets"))
+    ends = F.aggregate(
+        blocks,
+        F.array(F.lit(0)),
+        lambda done, block: F.concat(
+            done, F.array(F.greatest(F.element_at(done, -1), F.array_max(F.transform(block, lambda x: x["end"]))))
+        ),
     )
-    return documents.withColumn(text_column, F.when(F.size("secrets") > 0, masked).otherwise(text))
+    no_pieces = F.array().cast("array<string>")
+
+    def mask_block(block: Column, start: Column, end: Column) -> Column:
+        """The text from the end of the spans before the block to the end of its own."""
+        part = F.substring(text, start + 1, end - start)
+
+        def step(state: Column, span: Column) -> Column:
+            begin = span["start"] - start
+            gap = F.substring(state["part"], state["at"] + 1, begin - state["at"])
+            added = F.when(begin >= state["at"], F.array(gap, F.lit(mask))).otherwise(no_pieces)
+            return F.struct(
+                F.greatest(state["at"], span["end"] - start).alias("at"),
+                F.concat(state["pieces"], added).alias("pieces"),
+                state["part"].alias("part"),
+            )
+
+        first = F.struct(F.lit(0).alias("at"), no_pieces.alias("pieces"), part.alias("part"))
+        return F.aggregate(block, first, step, lambda state: F.array_join(state["pieces"], ""))
+
+    places = F.arrays_zip(blocks.alias("block"), F.slice(ends, 1, F.size(blocks)).alias("start"), F.slice(ends, 2, F.size(blocks)).alias("end"))
+    masked = F.array_join(F.transform(places, lambda x: mask_block(x["block"], x["start"], x["end"])), "")
+    rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
+    return documents.withColumn(text_column, F.when(F.size("secrets") > 0, F.concat(masked, rest)).otherwise(text))

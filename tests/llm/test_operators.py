@@ -330,3 +330,26 @@ def test_encoding_takes_time_in_proportion_to_a_word():
     bpe = word_bpe.WordBpe(f"{TOKENIZERS}/word_bpe_49k.json")
     bpe._propose(Counted("abcdefgh" * 2000))
     assert Counted.copied < 200 * 16_000
+
+
+def test_documents_with_many_secrets_are_masked_whole(spark):
+    """Made-up passwords, more than fit in one block, some within longer spans."""
+    lines = [f"password: made_up_{n} and" + (" token=AKIA" + "Q7" * 12 if n % 100 == 0 else "") for n in range(1000)]
+    text = "é\n" + "\n".join(lines) + "\nend"
+    found = secrets.find_secrets(spark.createDataFrame([(text,)], "text string"))
+    expected = re.sub("password: made_up_[0-9]+|token=AKIA[A-Z0-9]+", "[REDACTED]", text)
+    assert secrets.redact(found).first()["text"] == expected
+
+
+def test_short_texts_and_scripts_are_judged_whole():
+    path = f"{TOKENIZERS}/piece_bpe_32k.model"
+    kept = lambda text, language: fertility._within_band(language, text, *fertility.fertility(text, path))
+    assert kept("The committee will meet again on Monday to talk about the new library.", "en")
+    assert not kept("aa " * 40, "en") and not kept("zqxj vkqz xxkq jqzv wqkx zzvq kxqj qvzk jxqz vqkz qqzx", "en")
+    assert fertility.is_latin("a" * 60 + "ж" * 50) and not fertility.is_latin("a" * 50 + "ж" * 60) and fertility.is_latin("12")
+
+
+def test_capitals_count_over_the_whole_text():
+    for size in (1999, 3999, 4001):
+        assert co_training.content_features("A" * size)[co_training.ENDINGS + 4] == 1
+    assert co_training.content_features("a" * 5000 + "B" * 5000)[co_training.ENDINGS + 4] == 0.5
