@@ -105,16 +105,17 @@ def drop_repeated_runs(
     covered = F.transform(F.collect_list(F.struct("first", "last")), lambda r: F.sequence(r["first"], r["last"]))
     dropped = repeated.groupBy("id", "text_hash").agg(F.sort_array(F.array_distinct(F.flatten(covered))).alias("dropped"))
 
+    whole = "_" * (1 + max(map(len, documents.columns)))  # longer than any column's name, so none has it
     document = F.struct(*(F.col(f"`{c}`") for c in documents.columns))
-    joined = documents.select(document.alias("document"), F.col(id_column).alias("left_id"), text_hash.alias("left_hash")).join(
+    joined = documents.select(document.alias(whole), F.col(id_column).alias("left_id"), text_hash.alias("left_hash")).join(
         dropped, F.col("left_id").eqNullSafe(F.col("id")) & (F.col("left_hash") == F.col("text_hash")), "left"
     )
-    text = F.col(f"document.`{text_column}`")
+    text = F.col(f"{whole}.`{text_column}`")
     lines = F.split(text, "\n", -1)
     numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("dropped"))
     rest = F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n")
     columns = [
-        F.when(F.col("dropped").isNull(), text).otherwise(rest).alias(c) if c == text_column else F.col(f"document.`{c}`")
+        F.when(F.col("dropped").isNull(), text).otherwise(rest).alias(c) if c == text_column else F.col(f"{whole}.`{c}`")
         for c in documents.columns
         if c != "dropped_lines"
     ]

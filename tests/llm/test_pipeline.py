@@ -1,5 +1,7 @@
 """The corpus pipeline from raw documents to packed sequences."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -30,3 +32,15 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert kept.columns == docs.columns
     expected = [("a", None), ("b", None), ("c", 5), ("d", 3), ("e", 3), ("f", 9)]
     assert sorted((r["key"], r["doc_id"]) for r in kept.collect()) == expected
+
+
+def test_stages_leave_other_columns_alone(spark, sf0001):
+    """Columns of the names that operators add, and one with a dot."""
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    own = ["quality", "secrets", "dropped_lines", "document", "key", "a.b"]
+    docs = docs.select("*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in own))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001)
+        assert docs.columns[-len(own):] == own
+        assert all(docs.where(F.col(f"`{name}`") != F.concat(F.lit(f"{name} "), "doc_id")).isEmpty() for name in own)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() > 0
