@@ -16,16 +16,32 @@ from stratum.llm import fertility, line_dedup, packing, secrets, simhash
 from stratum.session import new_run_folder
 
 
+def _beside_text(docs: DataFrame, *columns: str) -> DataFrame:
+    """The text and other ``columns`` for an operator, and all but the text in one column named document.
+
+    So no name among the documents' own columns can meet one that the operator adds.
+    """
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select(rest.alias("document"), "text", *columns)
+
+
+def _restored(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents with their own columns in order, the text as it is now."""
+    return rows.select(*(F.col("text") if c == "text" else F.col(f"document.`{c}`").alias(c) for c in columns))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return fertility.judge_quality(docs, path).where("quality.kept").select(*docs.columns)
+    judged = fertility.judge_quality(_beside_text(docs, "lang"), path)
+    return _restored(judged.where("quality.kept"), docs.columns)
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut line runs that earlier documents hold; a document of which nothing is left goes."""
-    rest = line_dedup.drop_repeated_runs(docs)
-    return rest.where((F.size("dropped_lines") == 0) | F.col("text").rlike(line_dedup.WORD)).select(*docs.columns)
+    rest = line_dedup.drop_repeated_runs(_beside_text(docs, "doc_id"))
+    kept = rest.where((F.size("dropped_lines") == 0) | F.col("text").rlike(line_dedup.WORD))
+    return _restored(kept, docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +61,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def secret_redaction(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask every secret in the texts."""
-    return secrets.redact(secrets.find_secrets(docs)).select(*docs.columns)
+    return _restored(secrets.redact(secrets.find_secrets(_beside_text(docs))), docs.columns)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
