@@ -39,6 +39,8 @@ from pyspark.sql.types import StructField, StructType
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
 LOAD_PREFIX = "load="
+#: Compression of stored tables.  Half the bytes of a hashed key are redundant, which Snappy does not find.
+COMPRESSION = "zstd"
 FULL_SUFFIX, LATE_SUFFIX = "-full", "-late"
 
 
@@ -109,6 +111,10 @@ class TableStore:
             self._schemas[name] = df.schema
         return df
 
+    @staticmethod
+    def _write(df: DataFrame, path: str, *partitions: str) -> None:
+        df.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(*partitions).parquet(path)
+
     # -- paths ---------------------------------------------------------------
     def location(self, name: str) -> str:
         """Folder of ``namespace.table`` (or of a bare table name)."""
@@ -168,7 +174,7 @@ class TableStore:
         ``LATE_SUFFIX``, they may lie below the high-water mark.
         """
         load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
-        df.write.mode("errorifexists").parquet(f"{self.location(name)}/{load}")
+        self._write(df, f"{self.location(name)}/{load}")
         self._remember(name, df.schema)
 
     def read_loads(self, name: str, loads: list[str]) -> DataFrame | None:
@@ -195,7 +201,7 @@ class TableStore:
         and asks ``has_written`` first.
         """
         folder = self._next_folder(name, writer)
-        df.write.mode("errorifexists").parquet(f"{self.location(name)}/{folder}")
+        self._write(df, f"{self.location(name)}/{folder}")
         self._remember(name, df.schema)
 
     def last_writer(self, name: str) -> str | None:
@@ -222,8 +228,7 @@ class TableStore:
         closed rows of every earlier committed version.  One write commits both.
         """
         folder = self._next_folder(name, writer)
-        path = f"{self.location(name)}/{folder}"
-        staged.write.mode("errorifexists").partitionBy(STATE_COLUMN).parquet(path)
+        self._write(staged, f"{self.location(name)}/{folder}", STATE_COLUMN)
         self._remember(name, staged.schema)
 
     def compact_history(self, name: str) -> None:

@@ -14,7 +14,7 @@ from stratum.operators.cleanse import latest_per_key
 from stratum.operators.ingest import surrogate_keys
 from stratum.operators.merge import upsert_columns
 from stratum.plans.rentals import Entity, snapshot
-from stratum.sources.tables import TableStore
+from stratum.sources.tables import COMPRESSION, TableStore
 
 
 def file_stream(
@@ -53,6 +53,7 @@ def stream_append(
     """
     query = (
         _bronze(stream, keys, stamp).writeStream.format("parquet")
+        .option("compression", COMPRESSION)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start(out_path)

@@ -88,3 +88,8 @@ def test_a_history_run_shuffles_unchanged_rows_once(spark, sf0001):
     plan = staged._jdf.queryExecution().optimizedPlan().toString()
     outer = plan[plan.index("FullOuter"):]
     assert "LeftAnti" not in plan[: plan.index("FullOuter")] and "LeftAnti" in outer
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, sf0001):
+    bronze = jobs.bronze_hosts_load(spark, sf0001)
+    assert all(path.endswith(".zstd.parquet") for path in bronze.inputFiles())
