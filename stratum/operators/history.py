@@ -8,7 +8,8 @@ the open version).
 A run joins only the *open* versions (at most one per key) with the source, so
 the shuffle is bounded by the number of keys, never by the length of history.
 Closed versions never change and never enter the join; only their ids are
-consulted, for keys that come back.  Each joined row yields its outcome rows in
+consulted, for keys that come back.  Hashed keys named in ``hashed`` stay out of the
+join, which then goes by the id, and are made anew after it.  Each joined row yields its outcome rows in
 one pass (``inline`` over an array of at most two structs): the stored version
 kept open or closed, and the new version if one opens.  The result carries a
 ``state`` column (``open`` / ``closed``) for ``TableStore.replace_history``.
@@ -17,12 +18,13 @@ kept open or closed, and the new version if one opens.  The result carries a
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratum.functions.keys import scd_id
+from stratum.functions.keys import scd_id, surrogate_key
 from stratum.operators.merge import S_MARK, T_MARK, absent_keys, reconcile_join
 from stratum.sources.tables import STATE_COLUMN
 
@@ -45,18 +47,30 @@ def scd2_initialize(src: DataFrame, key: str, version_ts: Column) -> DataFrame:
     )
 
 
+def _value(side: str, col: str, hashed: Mapping[str, str]) -> Column:
+    """A column of one side of the join; a hashed key is made from its id."""
+    return surrogate_key(f"{side}.{hashed[col]}") if col in hashed else F.col(f"{side}.{col}")
+
+
 def _without_standing(
-    src: DataFrame, open_prev: DataFrame, closed_prev: DataFrame, key: str, version_ts: Column
+    src: DataFrame,
+    open_prev: DataFrame,
+    closed_prev: DataFrame,
+    key: str,
+    version_ts: Column,
+    hashed: Mapping[str, str],
 ) -> DataFrame:
     """Source rows, less those whose version is stored and closed already.
 
     Only keys without an open version can come back, so only their ids meet the
     closed versions, and no other row is shuffled for it.
     """
-    returning = absent_keys(src, open_prev, key).alias("s")
-    ids = returning.select(F.col(key).alias("standing"), scd_id(F.col(key), version_ts).alias("record_scd_id"))
+    joined = hashed.get(key, key)
+    returning = absent_keys(src, open_prev, joined).alias("s")
+    version = scd_id(_value("s", key, hashed), version_ts)
+    ids = returning.select(F.col(joined).alias("standing"), version.alias("record_scd_id"))
     standing = ids.join(closed_prev, "record_scd_id", "left_semi").select("standing")
-    return src.join(standing, F.col(key).eqNullSafe(F.col("standing")), "left_anti")
+    return src.join(standing, F.col(joined).eqNullSafe(F.col("standing")), "left_anti")
 
 
 def _staged(
@@ -68,11 +82,12 @@ def _staged(
     version_ts: Column,
     changed: Column,
     hard_deletes: bool,
+    hashed: Mapping[str, str],
 ) -> DataFrame:
     data_cols = list(src.columns)
     if closed_prev is not None:
-        src = _without_standing(src, open_prev, closed_prev, key, version_ts)
-    joined = reconcile_join(src, open_prev, key)
+        src = _without_standing(src, open_prev, closed_prev, key, version_ts, hashed)
+    joined = reconcile_join(src, open_prev, hashed.get(key, key), null_is_key=key in hashed)
 
     in_s = F.col(S_MARK).isNotNull()
     in_t = F.col(T_MARK).isNotNull()
@@ -81,11 +96,12 @@ def _staged(
     closes = is_changed | (in_t & ~in_s & F.lit(hard_deletes))
     end_date = F.when(is_changed, version_ts).otherwise(run)
 
+    stored_id = scd_id(_value("t", key, hashed), F.col("t.record_start_date")) if key in hashed else F.col("t.record_scd_id")
     stored = F.when(
         in_t,
         F.struct(
-            *[F.col(f"t.{c}").alias(c) for c in data_cols],
-            F.col("t.record_scd_id").alias("record_scd_id"),
+            *[_value("t", c, hashed).alias(c) for c in data_cols],
+            stored_id.alias("record_scd_id"),
             F.col("t.record_updated_at").alias("record_updated_at"),
             F.col("t.record_start_date").alias("record_start_date"),
             F.when(closes, end_date).otherwise(F.col("t.record_end_date")).alias("record_end_date"),
@@ -95,8 +111,8 @@ def _staged(
     opened = F.when(
         in_s & (~in_t | is_changed),
         F.struct(
-            *[F.col(f"s.{c}").alias(c) for c in data_cols],
-            scd_id(F.col(f"s.{key}"), version_ts).alias("record_scd_id"),
+            *[_value("s", c, hashed).alias(c) for c in data_cols],
+            scd_id(_value("s", key, hashed), version_ts).alias("record_scd_id"),
             version_ts.cast("timestamp").alias("record_updated_at"),
             version_ts.cast("timestamp").alias("record_start_date"),
             F.lit(None).cast("timestamp").alias("record_end_date"),
@@ -118,6 +134,7 @@ def scd2_timestamp(
     updated_at: str,
     run_ts: dt.datetime,
     hard_deletes: bool = True,
+    hashed: Mapping[str, str] = MappingProxyType({}),
 ) -> DataFrame:
     """History that opens a version when the source's ``updated_at`` advances.
 
@@ -126,13 +143,13 @@ def scd2_timestamp(
     never later).  A key without an open version opens one unless a version
     with the same id already exists.  With ``hard_deletes``, an open key missing
     from the source is closed at ``run_ts``; micro-batches of a stream turn it off.
-    ``src`` must have one row per key.
+    ``src`` must have one row per key.  ``hashed`` maps hashed keys to the ids they are made from.
     """
     version_ts = F.col(f"s.{updated_at}") if open_prev is not None else F.col(updated_at)
     if open_prev is None:
         return _first_run(src, key, version_ts)
     changed = F.col(f"s.{updated_at}") > F.col("t.record_start_date")
-    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes)
+    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes, hashed)
 
 
 def scd2_check(
@@ -143,12 +160,13 @@ def scd2_check(
     check_cols: Sequence[str],
     run_ts: dt.datetime,
     hard_deletes: bool = True,
+    hashed: Mapping[str, str] = MappingProxyType({}),
 ) -> DataFrame:
     """History that opens a version when any tracked column differs.
 
     Columns are compared NULL-safely (NULL equals only NULL).  The version time
     is ``run_ts``.  Untracked columns of an unchanged key are not refreshed.
-    ``src`` must have one row per key.
+    ``src`` must have one row per key.  ``hashed`` maps hashed keys to the ids they are made from.
     """
     version_ts = F.lit(run_ts).cast("timestamp")
     if open_prev is None:
@@ -156,4 +174,4 @@ def scd2_check(
     changed = F.lit(False)
     for c in check_cols:
         changed = changed | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
-    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes)
+    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes, hashed)

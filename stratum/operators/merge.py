@@ -20,6 +20,7 @@ from stratum.operators.quality import assert_unique_keys, compare_columns
 S_MARK = "__in_source"
 T_MARK = "__in_target"
 PASSES = "__passes"
+OTHER_KEY = "__other_key"
 
 
 def _ts(run_ts: dt.datetime) -> Column:
@@ -34,15 +35,19 @@ def prior_state_join(src: DataFrame, prev: DataFrame, key: str) -> DataFrame:
 
 
 def absent_keys(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """Rows whose key the other table lacks, such as stored keys that have left the source."""
-    return rows.join(other.select(key), key, "left_anti").select(*rows.columns)
+    """Rows whose key the other table lacks, such as stored keys that have left the source; NULL is a key."""
+    return rows.join(other.select(F.col(key).alias(OTHER_KEY)), F.col(key).eqNullSafe(F.col(OTHER_KEY)), "left_anti")
 
 
-def reconcile_join(src: DataFrame, prev: DataFrame, key: str) -> DataFrame:
-    """Line up new, matched and vanished keys (full outer join, aliases ``s``/``t``)."""
+def reconcile_join(src: DataFrame, prev: DataFrame, key: str, null_is_key: bool = False) -> DataFrame:
+    """Line up new, matched and vanished keys (full outer join, aliases ``s``/``t``).
+
+    Rows with a NULL key match each other only with ``null_is_key``.
+    """
     s = src.withColumn(S_MARK, F.lit(True)).alias("s")
     t = prev.withColumn(T_MARK, F.lit(True)).alias("t")
-    return s.join(t, F.col(f"s.{key}") == F.col(f"t.{key}"), "full_outer")
+    ours, theirs = F.col(f"s.{key}"), F.col(f"t.{key}")
+    return s.join(t, ours.eqNullSafe(theirs) if null_is_key else ours == theirs, "full_outer")
 
 
 def row_change_flag(check_cols: Sequence[str]) -> Column:

@@ -9,7 +9,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stratum.operators import scd1_soft_delete, scd2_check, scd2_timestamp
+from stratum.functions.keys import scd_id, surrogate_key
+from stratum.operators import scd1_soft_delete, scd2_check, scd2_timestamp, surrogate_keys
 from stratum.plans.rentals import Entity, snapshot
 from stratum.session import new_run_folder
 from stratum.sources import TableStore
@@ -186,3 +187,18 @@ def test_upsert_rerun_with_same_source_changes_nothing(spark):
     first = spark.createDataFrame(first.collect(), first.schema)
     again = merge_update_columns(first, src, "k", ["description"], ["description"], run2)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+
+
+def test_a_null_id_is_one_key_of_a_history(spark):
+    """Hashed keys are made from ids after the join, where NULL must still meet NULL."""
+    keys = {"k_sk": "k"}
+    rows = lambda *values: surrogate_keys(spark.createDataFrame(values, "k long, a string"), keys)
+    store = TableStore(spark, new_run_folder(spark, "null-id"))
+    for run_ts, state in zip(RUNS, (rows((None, "x"), (1, "x")), rows((None, "x"), (1, "y")), rows((None, "z")))):
+        open_rows, closed_rows, _ = store.history_state("h")
+        store.replace_history("h", scd2_check(open_rows, closed_rows, state, "k_sk", ["a"], run_ts, hashed=keys))
+    found = store.read_history("h")
+    versions = sorted((r["k"] or 0, r["a"], r["record_end_date"] is None) for r in found.collect())
+    assert versions == [(0, "x", False), (0, "z", True), (1, "x", False), (1, "y", False)]
+    made = found.where(F.col("record_scd_id") != scd_id("k_sk", "record_start_date"))
+    assert made.isEmpty() and found.where(F.col("k_sk") != surrogate_key("k")).isEmpty()
