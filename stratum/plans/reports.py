@@ -56,26 +56,36 @@ def listing_months(bookings: DataFrame) -> DataFrame:
 
     ``bookings`` holds every delivered version.  The newest ones count (all of them,
     if several are tied), and none if any of these is cancelled.  A booking takes a
-    night of a listing once, however often its rows repeat.
+    night of a listing once, however often its rows repeat.  Only the days on which a
+    listing's number of bookings changes are grouped, not every night.
     """
     by_age = Window.partitionBy("booking_id").orderBy(F.col("updated_at").desc_nulls_last())
     cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
     newest = bookings.withColumn("age", F.rank().over(by_age)).where("age = 1")
     kept = newest.withColumn("off", F.max(cancelled).over(Window.partitionBy("booking_id"))).where(~F.col("off"))
-    nights = (
-        kept.where("check_out > check_in")
-        .select("booking_id", "property_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))
-        .distinct()
-        .groupBy("property_id", "night")
-        .agg(F.count("*").alias("bookings"))
+    earlier = Window.partitionBy("booking_id", "property_id").orderBy("check_in").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest("check_in", F.max("check_out").over(earlier))
+    stays = kept.where("check_out > check_in").withColumn("start", start).where("check_out > start")
+    change = lambda day, bookings: F.struct(F.col(day).alias("day"), F.lit(bookings).alias("bookings"))
+    changes = (
+        stays.select("property_id", F.inline(F.array(change("start", 1), change("check_out", -1))))
+        .groupBy("property_id", "day")
+        .agg(F.sum("bookings").alias("change"))
     )
-    month = F.trunc("night", "month")
+    by_day = Window.partitionBy("property_id").orderBy("day")
+    spans = changes.select(
+        "property_id", "day", F.sum("change").over(by_day).alias("bookings"), F.lead("day").over(by_day).alias("until")
+    ).where("bookings > 0")
+    months = F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    nights = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("day", "month"))
     return (
-        nights.groupBy("property_id", month.alias("month"))
+        spans.withColumn("month", F.explode(months))
+        .withColumn("nights", nights)
+        .groupBy("property_id", "month")
         .agg(
-            F.sum("bookings").alias("booking_nights"),
-            F.count("*").alias("occupied_nights"),
-            F.count_if(F.col("bookings") > 1).alias("double_booked_nights"),
+            F.sum(F.col("bookings") * F.col("nights")).alias("booking_nights"),
+            F.sum("nights").alias("occupied_nights"),
+            F.sum(F.when(F.col("bookings") > 1, F.col("nights")).otherwise(0)).alias("double_booked_nights"),
         )
         .withColumn("occupancy", F.col("occupied_nights") / F.dayofmonth(F.last_day("month")))
     )

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from stratum.plans import jobs
-from stratum.plans.reports import destination_months, users_as_booked
+from stratum.plans.reports import destination_months, listing_months, users_as_booked
 
 
 def test_destination_months_count_each_booking_once(spark):
@@ -40,3 +40,19 @@ def test_bookings_keep_the_user_of_their_time(spark):
     bookings = deliveries.select("booking_id_sk", "user_id_sk").distinct()
     found = {r["booking_id_sk"]: r["record_scd_id"] for r in users_as_booked(bookings, deliveries, history).collect()}
     assert found == {"b1": "v1", "b2": "v2", "b3": None, "b4": None}
+
+
+def test_listing_months_group_changes_and_not_nights(spark):
+    """Tied versions of a stay overlap, another booking takes some of their nights, and one stays for years."""
+    day, now = dt.date, dt.datetime(2023, 6, 1)
+    bookings = spark.createDataFrame(
+        [(1, 7, day(2023, 6, 28), day(2023, 7, 2), "confirmed", now), (1, 7, day(2023, 6, 29), day(2023, 7, 3), "pending", now),
+         (1, 7, day(2023, 6, 28), day(2023, 7, 2), "confirmed", now), (2, 7, day(2023, 7, 2), day(2023, 7, 4), "pending", now),
+         (3, 7, day(2023, 7, 4), day(2023, 7, 4), "pending", now), (4, 8, day(2020, 1, 1), day(2023, 1, 1), "pending", None)],
+        "booking_id long, property_id long, check_in date, check_out date, status string, updated_at timestamp",
+    )
+    found = listing_months(bookings)
+    assert "sequence(check_in" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r[0], r[1]): tuple(r)[2:5] for r in found.collect()}
+    assert got[7, day(2023, 6, 1)] == (3, 3, 0) and got[7, day(2023, 7, 1)] == (4, 3, 1)
+    assert sum(nights for (listing, _), (nights, *_) in got.items() if listing == 8) == 1096 and len(got) == 38
