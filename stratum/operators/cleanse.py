@@ -36,7 +36,7 @@ def latest_per_key(
     df: DataFrame,
     key: str | Sequence[str],
     order: str | Sequence[str],
-    tiebreak: Sequence[str] | None = None,
+    tiebreak: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """The newest row of each key.
 
@@ -53,7 +53,9 @@ def latest_per_key(
     orders = _as_cols(order)
     if tiebreak is None:
         tiebreak = [c for c in df.columns if c not in keys and c not in orders]
-    ranking: list[Column] = [F.col(c).desc_nulls_last() for c in [*orders, *tiebreak]]
+    ranking: list[Column] = [
+        (F.col(c) if isinstance(c, str) else c).desc_nulls_last() for c in [*orders, *tiebreak]
+    ]
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*ranking)
     rank_col = "__row_rank"
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) == 1).drop(rank_col)
@@ -64,7 +66,7 @@ def latest_active_per_key(
     key: str | Sequence[str],
     order: str | Sequence[str],
     flag: str,
-    tiebreak: Sequence[str] | None = None,
+    tiebreak: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Drop inactive rows first, then keep the newest remaining row per key.
 
@@ -75,7 +77,11 @@ def latest_active_per_key(
 
 
 def fold_loads(
-    store: TableStore, source: str, target: str, choose: Callable[[DataFrame], DataFrame]
+    store: TableStore,
+    source: str,
+    target: str,
+    choose: Callable[[DataFrame], DataFrame],
+    derived: Sequence[str] = (),
 ) -> DataFrame:
     """Keep the chosen row of each key of an append table as a table of its own.
 
@@ -83,13 +89,14 @@ def fold_loads(
     that choosing among chosen rows and new ones equals choosing among all.  Only
     loads that came since the last call are read and folded in.  The target's
     newest state bears the name of the last load in it.  A full refresh of the
-    source starts anew.  Loads of one table must follow one another.
+    source starts anew.  Loads of one table must follow one another.  The target does
+    without the ``derived`` columns, which its readers can make from the others.
     """
     loads, folded = store.loads(source), store.last_writer(target)
     known = folded in loads
     new = loads[loads.index(folded) + 1 :] if known else loads
     if new:
-        rows = store.read_loads(source, new)
+        rows = store.read_loads(source, new).drop(*derived)
         if known:
             rows = store.read_replaced(target).unionByName(rows)
         store.replace(target, choose(rows), writer=new[-1])

@@ -24,6 +24,15 @@ def surrogate_keys(df: DataFrame, keys: Mapping[str, str | Sequence[str]]) -> Da
     return df.select(*made, *[F.col(c) for c in df.columns if c not in keys])
 
 
+def restored_keys(df: DataFrame, keys: Mapping[str, str], columns: Sequence[str]) -> DataFrame:
+    """``columns`` of ``df``, with the hashed keys among them made anew from their ids.
+
+    Hashed keys do not compress, and make up most bytes of a narrow row.  Steps that
+    shuffle many rows drop them before and restore them after.
+    """
+    return df.select(*[surrogate_key(keys[c]).alias(c) if c in keys else F.col(c) for c in columns])
+
+
 def load_stamp(df: DataFrame, run_ts: dt.datetime, name: str = "elt_load_time") -> DataFrame:
     """Append the run's load time, one value for the whole load."""
     return df.withColumn(name, F.lit(run_ts).cast("timestamp"))

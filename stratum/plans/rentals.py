@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from stratum.functions.keys import key_rank, surrogate_key
 from stratum.operators.cleanse import (
     DEFAULT_TEXT,
     column_projection,
@@ -47,6 +48,7 @@ from stratum.operators.ingest import (
     event_window_filter,
     load_stamp,
     missing_rows,
+    restored_keys,
     surrogate_keys,
 )
 from stratum.operators.merge import merge_update_columns, scd1_soft_delete
@@ -127,13 +129,13 @@ class Entity:
     def key(self) -> str:
         return next(iter(self.keys))
 
-    @property
-    def bronze(self) -> str:
     @property
     def hashed(self) -> dict[str, str]:
         """The hashed keys and their ids; a key that stands for itself is none."""
         return {name: col for name, col in self.keys.items() if name != col}
 
+    @property
+    def bronze(self) -> str:
         return f"bronze.bronze_{self.name}"
 
     @property
@@ -306,10 +308,20 @@ def customer_list_load(store: TableStore, csv_path: str) -> DataFrame:
 # -- silver ----------------------------------------------------------------------
 
 def newest_rows(rows: DataFrame, entity: Entity) -> DataFrame:
-    """The bronze row of each key that silver publishes: the newest, of hosts the newest active one."""
+    """The bronze row of each key that silver publishes: the newest, of hosts the newest active one.
+
+    Rows are compared without their hashed keys, which need not be there.  Ties are
+    broken as ``latest_per_key`` does, the hashed keys of other tables first.
+    """
+    plain = rows.drop(*entity.hashed)
+    key = entity.keys[entity.key]
+    others = [surrogate_key(col) for name, col in entity.hashed.items() if name != entity.key]
+    ties = [key_rank(*others), *(c for c in plain.columns if c not in (key, entity.dedup_order))]
     if entity.active_flag:
-        return latest_active_per_key(rows, entity.key, entity.dedup_order, entity.active_flag)
-    return latest_per_key(rows, entity.key, entity.dedup_order)
+        newest = latest_active_per_key(plain, key, entity.dedup_order, entity.active_flag, ties)
+    else:
+        newest = latest_per_key(plain, key, entity.dedup_order, ties)
+    return restored_keys(newest, entity.hashed, rows.columns)
 
 
 def published(newest: DataFrame, entity: Entity) -> DataFrame:
@@ -326,7 +338,14 @@ def stored_newest(store: TableStore, entity: Entity) -> DataFrame:
 
     A run reads the rows loaded since the last one and the kept rows, one of each key.
     """
-    return fold_loads(store, entity.bronze, entity.newest, lambda rows: newest_rows(rows, entity))
+    fold_loads(store, entity.bronze, entity.newest, lambda rows: newest_rows(rows, entity), tuple(entity.hashed))
+    return last_newest(store, entity)
+
+
+def last_newest(store: TableStore, entity: Entity) -> DataFrame:
+    """What the last call of ``stored_newest`` returned."""
+    kept = store.read_replaced(entity.newest)
+    return restored_keys(kept, entity.hashed, [*entity.hashed, *kept.columns])
 
 
 def silver_users(bronze: DataFrame) -> DataFrame:

@@ -194,10 +194,10 @@ def build(
     )
     history = store.read_history(R.USERS.history)
     R.dim_users(history if history is not None else users_run.drop(STATE_COLUMN), dim_users_current_only)
-    R.dim_properties(R.published(store.read_replaced(R.PROPERTIES.newest), R.PROPERTIES))
-    R.dim_hosts(R.published(store.read_replaced(R.HOSTS.newest), R.HOSTS))
+    R.dim_properties(R.published(R.last_newest(store, R.PROPERTIES), R.PROPERTIES))
+    R.dim_hosts(R.published(R.last_newest(store, R.HOSTS), R.HOSTS))
     R.dim_destinations(silver_d)
-    R.dim_users_table(store, R.published(store.read_replaced(R.USERS.newest), R.USERS), dim_users_table)
+    R.dim_users_table(store, R.published(R.last_newest(store, R.USERS), R.USERS), dim_users_table)
     return publish_fact(store, silver_d, bookings, properties, hosts)
 
 

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from stratum.operators import high_watermark_filter, latest_per_key, scd2_check
+from stratum.operators import high_watermark_filter, latest_per_key, scd2_check, scd2_timestamp
 from stratum.plans import jobs
 from stratum.plans import rentals as R
 from stratum.plans import warehouse as W
@@ -90,6 +90,19 @@ def test_a_history_run_shuffles_unchanged_rows_once(spark, sf0001):
     assert "LeftAnti" not in plan[: plan.index("FullOuter")] and "LeftAnti" in outer
 
 
+def test_bookings_are_shuffled_without_hashed_keys(spark, sf0001):
+    """Deduplication, history and fact read and shuffle ids, and hash them afterwards."""
+    store = TableStore(spark, new_run_folder(spark, "ids-only"))
+    bronze = R.bronze_incremental(store, spark.read.parquet(f"{sf0001}/src_bookings.parquet"), R.BOOKINGS, jobs.RUN_TS)
+    silver = R.silver_bookings(bronze)
+    R.snapshot(store, R.BOOKINGS, silver, jobs.RUN_TS)
+    open_rows = store.read_history_open(R.BOOKINGS.history)
+    staged = scd2_timestamp(open_rows, None, silver, R.BOOKINGS.key, "updated_at", jobs.NEXT_DAY, hashed=R.BOOKINGS.keys)
+    for rows in (silver, staged):
+        text = plan_text(rows)
+        assert "Exchange" in text and "_sk:string" not in text
+
+
 def test_stored_tables_are_compressed_with_zstd(spark, sf0001):
     bronze = jobs.bronze_hosts_load(spark, sf0001)
     assert all(path.endswith(".zstd.parquet") for path in bronze.inputFiles())
