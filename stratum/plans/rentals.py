@@ -488,12 +488,13 @@ def fct_bookings(
     host's open version and to the destination table.  Because the host and
     destination joins key on listing columns only, the listing side is
     assembled first (listings, hosts and destinations are small next to
-    bookings) and the large booking side is shuffled once.  A booking of an
+    bookings) and the large booking side is shuffled once, by its listing's id and
+    without hashed keys.  A booking of an
     unknown listing keeps its row with NULL host, destination and price; a
     destination stored twice gives two rows.
     """
     listing = current_version_filter(properties).select(
-        F.col("property_id_sk").alias("l_property_id_sk"),
+        F.col("property_id").alias("l_property_id"),
         F.col("host_id_sk").alias("l_host_id_sk"),
         F.col("destination_id_sk").alias("l_destination_id_sk"),
         F.col("base_price").alias("l_base_price"),
@@ -501,10 +502,10 @@ def fct_bookings(
     listing = current_dimension_join(listing, hosts, "l_host_id_sk", "host_id_sk", [], prefix="h_")
     listing = lookup_join(listing, destinations, "l_destination_id_sk", "destination_id_sk", [], prefix="d_")
     fact = current_version_filter(bookings).join(
-        listing, F.col("property_id_sk") == F.col("l_property_id_sk"), "left"
+        listing, F.col("property_id").eqNullSafe(F.col("l_property_id")), "left"
     )
     return fact.select(
-        "booking_id_sk", "user_id_sk", "property_id_sk",
+        *[surrogate_key(col).alias(name) for name, col in BOOKINGS.keys.items()],
         F.col("h_host_id_sk").alias("host_id_sk"),
         F.col("d_destination_id_sk").alias("destination_id_sk"),
         "check_in", "check_out", "guests_count",
