@@ -587,6 +587,6 @@ def bookings_stream_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, entity = _store(spark, "bookings_stream_scd2"), R.BOOKINGS
     rows = surrogate_keys(_booking_stream(spark, sf_dir), entity.keys)
     rows = rows.withColumn("elt_load_time", F.current_timestamp()).select(*entity.silver_columns)
-    versions = opened_versions(rows, entity.key, entity.dedup_order, "elt_load_time")
+    versions = opened_versions(rows, entity.key, entity.dedup_order, "elt_load_time", entity.hashed)
     append_changes(versions, store, entity.history, store.location("_checkpoints.bookings_scd2"))
-    return version_history(store, entity.history, entity.key)
+    return version_history(store, entity.history, entity.key, entity.hashed)

@@ -9,13 +9,15 @@ read or rewritten.  With many keys, let the state live on disk
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.keys import scd_id
+from stratum.functions.keys import key_rank, scd_id, surrogate_key
 from stratum.operators.cleanse import latest_per_key
+from stratum.operators.ingest import restored_keys
 from stratum.sources.tables import FULL_SUFFIX, TableStore
 from stratum.streaming.loads import stream_id
 
@@ -35,23 +37,28 @@ def upserted_rows(rows: DataFrame, key: str, order: str, update_cols: Sequence[s
     return known.select(key, *(F.col(f"{'last' if c in update_cols else 'first'}.{c}").alias(c) for c in columns))
 
 
-def opened_versions(rows: DataFrame, key: str, order: str, arrival: str) -> DataFrame:
+def opened_versions(
+    rows: DataFrame, key: str, order: str, arrival: str, hashed: Mapping[str, str] = MappingProxyType({})
+) -> DataFrame:
     """The versions that a micro-batch opens in a Type-2 history.
 
     A key's first row opens one, and later ones do when their ``order`` is above that of
-    the open version.  Nothing is later than a version without that time.
+    the open version.  Nothing is later than a version without that time.  ``hashed`` maps
+    hashed keys to their ids; the state holds the ids alone.
     """
-    columns = [c for c in rows.columns if c != key]
-    rest = [c for c in columns if c != order]
+    known_by = hashed.get(key, key)
+    columns = [c for c in rows.columns if c != known_by and c not in hashed]
+    others = [surrogate_key(col) for name, col in hashed.items() if name != key]
+    rest = [*([key_rank(*others).alias("others")] if others else []), *(c for c in columns if c != order)]
     moment = (-F.unix_micros(arrival)).alias("moment")
-    known = rows.groupBy(key).agg(
+    known = rows.groupBy(known_by).agg(
         F.max(F.struct(moment, order, *rest)).alias("first"),
         F.max(F.struct(order, moment, *rest)).alias("newest"),
         F.max(arrival).alias("now"),
     )
     is_open = lambda c: F.when(F.col(f"first.{order}").isNull(), F.col(f"first.{c}")).otherwise(F.col(f"newest.{c}"))
-    versions = known.select(key, "now", *(is_open(c).alias(c) for c in columns))
-    return versions.where(F.col(arrival) == F.col("now")).select(
+    versions = known.select(known_by, "now", *(is_open(c).alias(c) for c in columns))
+    return restored_keys(versions.where(F.col(arrival) == F.col("now")), hashed, rows.columns).select(
         *rows.columns,
         scd_id(F.col(key), F.col(order)).alias("record_scd_id"),
         F.col(order).alias("record_updated_at"),
@@ -93,8 +100,18 @@ def compact_rows(store: TableStore, name: str, key: str) -> None:
     store.append(name, latest_per_key(store.read_appended(name), key, BATCH, tiebreak=[]), FULL_SUFFIX)
 
 
-def version_history(store: TableStore, name: str, key: str) -> DataFrame:
-    """All versions; each ends when the next one of its key starts."""
+def version_history(
+    store: TableStore, name: str, key: str, hashed: Mapping[str, str] = MappingProxyType({})
+) -> DataFrame:
+    """All versions; each ends when the next one of its key starts.
+
+    ``hashed`` maps hashed keys to their ids, by which versions are then compared.
+    """
     versions = store.read_appended(name).drop(BATCH)
-    following: Column = F.lead("record_start_date").over(Window.partitionBy(key).orderBy("record_start_date"))
-    return versions.withColumn("record_end_date", following)
+    by_start = Window.partitionBy(hashed.get(key, key)).orderBy("record_start_date")
+    following: Column = F.lead("record_start_date").over(by_start)
+    if key not in hashed:
+        return versions.withColumn("record_end_date", following)
+    ended = versions.drop(*hashed, "record_scd_id").withColumn("record_end_date", following)
+    ended = ended.withColumn("record_scd_id", scd_id(surrogate_key(hashed[key]), "record_start_date"))
+    return restored_keys(ended, hashed, [*versions.columns, "record_end_date"])

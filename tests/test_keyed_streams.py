@@ -90,3 +90,12 @@ def test_versions_equal_history_runs_batch_by_batch(spark, batches):
     assert streamed.columns == expected.columns
     assert rows_of(streamed.drop("elt_load_time")) == rows_of(expected.drop("elt_load_time"))
     assert streamed.where("record_end_date IS NOT NULL").count() > 10
+
+
+def test_the_state_of_a_history_holds_ids_only(spark, sf0001):
+    rows = surrogate_keys(spark.read.parquet(f"{sf0001}/src_bookings.parquet"), R.BOOKINGS.keys)
+    rows = rows.withColumn("elt_load_time", F.current_timestamp())
+    versions = opened_versions(rows, R.BOOKINGS.key, "updated_at", "elt_load_time", R.BOOKINGS.keys)
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(booking_id#" in plan and "user_id_sk, " not in plan[plan.index("Exchange"):]
+    assert versions.columns[: len(rows.columns)] == rows.columns
