@@ -83,14 +83,20 @@ def _staged(
     changed: Column,
     hard_deletes: bool,
     hashed: Mapping[str, str],
+    changes_only: bool,
 ) -> DataFrame:
     data_cols = list(src.columns)
-    if closed_prev is not None:
+    if closed_prev is not None and not changes_only:
         src = _without_standing(src, open_prev, closed_prev, key, version_ts, hashed)
     joined = reconcile_join(src, open_prev, hashed.get(key, key), null_is_key=key in hashed)
 
     in_s = F.col(S_MARK).isNotNull()
     in_t = F.col(T_MARK).isNotNull()
+    if closed_prev is not None and changes_only:
+        # Few rows are here, so that a plan with fewer joins counts for more than what they shuffle.
+        standing = closed_prev.select(F.col("record_scd_id").alias("standing"))
+        returns = in_s & ~in_t & (scd_id(_value("s", key, hashed), version_ts) == F.col("standing"))
+        joined = joined.join(standing, returns, "left_anti")
     is_changed = in_s & in_t & F.coalesce(changed, F.lit(False))
     run = F.lit(run_ts).cast("timestamp")
     closes = is_changed | (in_t & ~in_s & F.lit(hard_deletes))
@@ -98,7 +104,7 @@ def _staged(
 
     stored_id = scd_id(_value("t", key, hashed), F.col("t.record_start_date")) if key in hashed else F.col("t.record_scd_id")
     stored = F.when(
-        in_t,
+        closes if changes_only else in_t,
         F.struct(
             *[_value("t", c, hashed).alias(c) for c in data_cols],
             stored_id.alias("record_scd_id"),
@@ -135,6 +141,7 @@ def scd2_timestamp(
     run_ts: dt.datetime,
     hard_deletes: bool = True,
     hashed: Mapping[str, str] = MappingProxyType({}),
+    changes_only: bool = False,
 ) -> DataFrame:
     """History that opens a version when the source's ``updated_at`` advances.
 
@@ -144,12 +151,13 @@ def scd2_timestamp(
     with the same id already exists.  With ``hard_deletes``, an open key missing
     from the source is closed at ``run_ts``; micro-batches of a stream turn it off.
     ``src`` must have one row per key.  ``hashed`` maps hashed keys to the ids they are made from.
+    With ``changes_only``, versions that stay open are left out of the result.
     """
     version_ts = F.col(f"s.{updated_at}") if open_prev is not None else F.col(updated_at)
     if open_prev is None:
         return _first_run(src, key, version_ts)
     changed = F.col(f"s.{updated_at}") > F.col("t.record_start_date")
-    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes, hashed)
+    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes, hashed, changes_only)
 
 
 def scd2_check(
@@ -161,12 +169,14 @@ def scd2_check(
     run_ts: dt.datetime,
     hard_deletes: bool = True,
     hashed: Mapping[str, str] = MappingProxyType({}),
+    changes_only: bool = False,
 ) -> DataFrame:
     """History that opens a version when any tracked column differs.
 
     Columns are compared NULL-safely (NULL equals only NULL).  The version time
     is ``run_ts``.  Untracked columns of an unchanged key are not refreshed.
     ``src`` must have one row per key.  ``hashed`` maps hashed keys to the ids they are made from.
+    With ``changes_only``, versions that stay open are left out of the result.
     """
     version_ts = F.lit(run_ts).cast("timestamp")
     if open_prev is None:
@@ -174,4 +184,4 @@ def scd2_check(
     changed = F.lit(False)
     for c in check_cols:
         changed = changed | ~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}"))
-    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes, hashed)
+    return _staged(open_prev, closed_prev, src, key, run_ts, version_ts, changed, hard_deletes, hashed, changes_only)

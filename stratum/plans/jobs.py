@@ -480,11 +480,8 @@ def users_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _store(spark, "users_daily_history_replay")
     src = _src(spark, sf_dir, "users")
     with grouped_listing(spark):
-        W.replay_days(
-            W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
-            lambda run_ts: R.bronze_incremental(
-                store, W.as_of(src, "created_at", run_ts, True), R.USERS, run_ts),
-            lambda run_ts, bronze: R.snapshot(store, R.USERS, R.silver_users(bronze), run_ts),
+        W.replay_history(
+            store, R.USERS, lambda run_ts: W.as_of(src, "created_at", run_ts, True), W.daily_runs(REPLAY_FIRST, REPLAY_LAST)
         )
         return store.read_history(R.USERS.history)
 

@@ -17,6 +17,7 @@ Stored tables go through a ``TableStore``; the names below are its table names.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -420,17 +421,60 @@ def extend_history(
 
     ``writer`` names the run in the store, so that a repeated one can be told.
     """
-    open_prev, closed_prev, _ = store.history_state(entity.history)
+    staged = _history_run(entity, silver, run_ts, *store.history_state(entity.history)[:2], hard_deletes)
+    store.replace_history(entity.history, staged, writer)
+    return staged
+
+
+def _history_run(
+    entity: Entity,
+    silver: DataFrame,
+    run_ts: dt.datetime,
+    open_prev: DataFrame | None,
+    closed_prev: DataFrame | None,
+    hard_deletes: bool,
+    changes_only: bool = False,
+) -> DataFrame:
     if open_prev is None and closed_prev is not None:
         open_prev = closed_prev.limit(0)
     if entity.history_strategy == "timestamp":
-        staged = scd2_timestamp(open_prev, closed_prev, silver, entity.key, "updated_at",
-                                run_ts, hard_deletes, entity.hashed)
-    else:
-        staged = scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
-                            run_ts, hard_deletes, entity.hashed)
-    store.replace_history(entity.history, staged, writer)
-    return staged
+        return scd2_timestamp(open_prev, closed_prev, silver, entity.key, "updated_at",
+                              run_ts, hard_deletes, entity.hashed, changes_only)
+    return scd2_check(open_prev, closed_prev, silver, entity.key, entity.tracked,
+                      run_ts, hard_deletes, entity.hashed, changes_only)
+
+
+def follow_loads(
+    store: TableStore,
+    entity: Entity,
+    run_ts: dt.datetime,
+    loads: Sequence[str] | None = None,
+) -> DataFrame:
+    """One run of an entity's history over its bronze table; returns the rows it has written.
+
+    The newest row of a key changes only when bronze gains a row of it.  So the run
+    takes the keys in the loads since the last run, chooses anew among all their
+    bronze rows and writes the versions that open or close.  The first run and the
+    one after a full refresh take every key, and close those that have vanished.
+    ``loads`` are the bronze loads that the run shall see, by default all.
+    """
+    loads = store.loads(entity.bronze) if loads is None else loads
+    bronze, folded = store.read_loads(entity.bronze, loads), store.last_writer(entity.history)
+    if folded not in loads:
+        return extend_history(store, entity, published(newest_rows(bronze, entity), entity), run_ts, writer=loads[-1])
+    new = loads[loads.index(folded) + 1 :]
+    if not new:
+        return _history_run(entity, published(newest_rows(bronze, entity), entity), run_ts, None, None, False).limit(0)
+    key = entity.keys[entity.key]
+    touched = store.read_loads(entity.bronze, new).select(F.col(key).alias("touched"))
+
+    def among(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, F.col(key).eqNullSafe(F.col("touched")), "left_semi")
+
+    silver = published(newest_rows(among(bronze), entity), entity)
+    changes = _history_run(entity, silver, run_ts, *store.history_state(entity.history, among)[:2], False, True)
+    store.change_history(entity.history, changes, new[-1])
+    return changes
 
 
 def snapshot(

@@ -264,6 +264,24 @@ def replay_days(
     concurrently(load_all, *[partial(merge_all, merge) for merge in merges])
 
 
+def replay_history(
+    store: TableStore, entity: R.Entity, extract: Callable[[dt.datetime], DataFrame], runs: Iterable[dt.datetime]
+) -> None:
+    """Load bronze and update the history once per run time, each from the extract as it stood then."""
+    runs = list(runs)
+
+    def load(run_ts: dt.datetime) -> list[str]:
+        R.load_bronze(store, extract(run_ts), entity, run_ts)
+        return store.loads(entity.bronze)
+
+    def merge(run_ts: dt.datetime, loads: list[str]) -> None:
+        R.follow_loads(store, entity, run_ts, loads)
+        if (runs.index(run_ts) + 1) % COMPACT_EVERY == 0:
+            store.compact_history(entity.history)
+
+    replay_days(runs, load, merge)
+
+
 def backfill(store: TableStore, sources: RentalSources, runs: Iterable[dt.datetime]) -> DataFrame | None:
     """Run the whole build once per run time, each over the extracts as they stood then.
 

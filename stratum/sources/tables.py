@@ -20,6 +20,10 @@ layouts cover every kind of table the pipeline keeps:
   open rows of the newest version are current; closed rows are immutable and
   accumulate across versions.  A run therefore rewrites only the open rows,
   which are one per key, and appends the rows it closes, in one atomic write.
+  A run that knows which keys may have changed writes *changes* only, in a folder
+  ``v=000002-changes.<writer>``: the versions it opens and those it closes.  Open
+  rows are then those of the newest whole state and of the changes since, less
+  the versions that a later change has closed.
   ``compact_history`` writes every closed row so far as one ``base`` partition,
   and readers start from the newest base.
 
@@ -31,6 +35,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +48,8 @@ LOAD_PREFIX = "load="
 #: Compression of stored tables.  Half the bytes of a hashed key are redundant, which Snappy does not find.
 COMPRESSION = "zstd"
 FULL_SUFFIX, LATE_SUFFIX = "-full", "-late"
+CHANGES_PREFIX = "changes."
+VERSION_ID = "record_scd_id"
 
 
 def source_scan(
@@ -146,6 +154,10 @@ class TableStore:
     def _number(folder: str) -> int:
         return int(folder[len(VERSION_PREFIX):].split("-")[0])
 
+    @staticmethod
+    def _writer(folder: str) -> str:
+        return folder.partition("-")[2]
+
     def _next_folder(self, name: str, writer: str | None) -> str:
         used, _ = self._versions(name)
         folder = f"{VERSION_PREFIX}{(used[-1] if used else 0) + 1:06d}"
@@ -207,7 +219,7 @@ class TableStore:
     def last_writer(self, name: str) -> str | None:
         """The name that the writer of the table's newest state gave, if any."""
         committed = self._versions(name)[1]
-        return committed[max(committed)].partition("-")[2] or None if committed else None
+        return self._writer(committed[max(committed)]).removeprefix(CHANGES_PREFIX) or None if committed else None
 
     def read_replaced(self, name: str) -> DataFrame | None:
         committed = self._versions(name)[1]
@@ -231,49 +243,64 @@ class TableStore:
         self._write(staged, f"{self.location(name)}/{folder}", STATE_COLUMN)
         self._remember(name, staged.schema)
 
+    def change_history(self, name: str, changes: DataFrame, writer: str = "") -> None:
+        """Commit the versions that a run has opened or closed; all others stay as they are."""
+        self.replace_history(name, changes, f"{CHANGES_PREFIX}{writer}")
+
     def compact_history(self, name: str) -> None:
-        """Gather every closed row in one folder, so that readers list few.
+        """Gather every open and every closed row in one folder each, so that readers list few.
 
         It rewrites the whole history, so it is a call of its own and no part of a run.
         """
         open_rows, closed_rows, _ = self.history_state(name)
-        if closed_rows is None:
+        if closed_rows is None and open_rows is None:
             return
-        staged = closed_rows.withColumn(STATE_COLUMN, F.lit("base"))
-        if open_rows is not None:
-            staged = staged.unionByName(open_rows.withColumn(STATE_COLUMN, F.lit("open")))
-        self.replace_history(name, staged)
+        parts = [(closed_rows, "base"), (open_rows, "open")]
+        staged = [rows.withColumn(STATE_COLUMN, F.lit(state)) for rows, state in parts if rows is not None]
+        self.replace_history(name, reduce(DataFrame.unionByName, staged), self.last_writer(name))
+
+    def _history_paths(self, name: str) -> tuple[list[str], list[str], list[str]]:
+        """Folders of open rows, of closed rows, and those of the latter that may close some of the open ones.
 
-    def _history_paths(self, name: str) -> tuple[str | None, list[str]]:
-        """The newest open rows, and the closed rows: the newest base plus closed parts after it."""
+        Open rows are in the newest whole state and the changes since, closed rows in
+        the newest base and the parts after it.
+        """
         committed = self._versions(name)[1]
-        if not committed:
-            return None, []
         loc = self.location(name)
         states: dict[str, set[str]] = {}
         for *_, folder, state in self._glob(f"{loc}/{VERSION_PREFIX}*/{STATE_COLUMN}=*"):
-            states.setdefault(folder, set()).add(state)
-        newest = committed[max(committed)]
-        open_path = f"{loc}/{newest}/{STATE_COLUMN}=open"
-        bases = [n for n, f in committed.items() if f"{STATE_COLUMN}=base" in states.get(f, ())]
-        base_from = max(bases) if bases else None
-        closed = []
-        if base_from is not None:
-            closed.append(f"{loc}/{committed[base_from]}/{STATE_COLUMN}=base")
-        closed += [
-            f"{loc}/{f}/{STATE_COLUMN}=closed"
-            for n, f in committed.items()
-            if (base_from is None or n > base_from) and f"{STATE_COLUMN}=closed" in states.get(f, ())
-        ]
-        has_open = f"{STATE_COLUMN}=open" in states.get(newest, ())
-        return (open_path if has_open else None), closed
-
-    def history_state(self, name: str) -> tuple[DataFrame | None, DataFrame | None, int]:
-        """Open rows, closed rows and the number of closed-row folders, from one listing."""
-        open_path, closed = self._history_paths(name)
-        open_rows = self._read(name, open_path) if open_path else None
-        closed_rows = self._read(name, *closed) if closed else None
-        return open_rows, closed_rows, len(closed)
+            states.setdefault(folder, set()).add(state.partition("=")[2])
+
+        def folders(state: str, above: int) -> list[str]:
+            return [f"{loc}/{f}/{STATE_COLUMN}={state}" for n, f in committed.items() if n > above and state in states.get(f, ())]
+
+        whole = max((n for n, f in committed.items() if not self._writer(f).startswith(CHANGES_PREFIX)), default=0)
+        base = max((n for n, f in committed.items() if "base" in states.get(f, ())), default=0)
+        closed = folders("base", base - 1) + folders("closed", base)
+        return folders("open", whole - 1), closed, folders("closed", whole)
+
+    def _read_open(self, name: str, paths: list[str], closing: list[str], among: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Rows of ``paths`` whose version no later run has closed."""
+        if not paths:
+            return None
+        if not closing:
+            return among(self._read(name, *paths))
+        run = F.regexp_extract("_metadata.file_path", f".*/{VERSION_PREFIX}([0-9]+)[^/]*/{STATE_COLUMN}=", 1).cast("long")
+        rows = among(self._read(name, *paths).withColumn("opened_by", run))
+        ended = among(self._read(name, *closing).withColumn("closed_by", run)).select(F.col(VERSION_ID).alias("ended"), "closed_by")
+        later = (F.col(VERSION_ID) == F.col("ended")) & (F.col("closed_by") > F.col("opened_by"))
+        return rows.join(ended, later, "left_anti").drop("opened_by")
+
+    def history_state(
+        self, name: str, among: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> tuple[DataFrame | None, DataFrame | None, int]:
+        """Open rows, closed rows and the number of closed-row folders, from one listing.
+
+        ``among`` narrows the stored rows to some keys before anything else is done with them.
+        """
+        open_paths, closed, closing = self._history_paths(name)
+        closed_rows = among(self._read(name, *closed)) if closed else None
+        return self._read_open(name, open_paths, closing, among), closed_rows, len(closed)
 
     def closed_parts(self, name: str) -> int:
         """Number of folders a reader lists for the closed rows of a history."""
@@ -284,21 +311,18 @@ class TableStore:
 
     def read_history_open(self, name: str) -> DataFrame | None:
         """Open versions of the newest committed state (None when there is none)."""
-        open_path, _ = self._history_paths(name)
-        return self._read(name, open_path) if open_path else None
+        return self.history_state(name)[0]
 
     def read_history_closed(self, name: str) -> DataFrame | None:
         """Every closed version committed so far (None when there is none)."""
-        _, closed = self._history_paths(name)
-        return self._read(name, *closed) if closed else None
+        return self.history_state(name)[1]
 
     def read_history(self, name: str) -> DataFrame | None:
         """All versions, open and closed, of a history table."""
-        open_path, closed = self._history_paths(name)
-        paths = ([open_path] if open_path else []) + closed
-        if not paths:
-            return None
-        return self._read(name, *paths)
+        open_rows, closed_rows, _ = self.history_state(name)
+        if open_rows is None or closed_rows is None:
+            return closed_rows if open_rows is None else open_rows
+        return open_rows.unionByName(closed_rows)
 
 
 def table_rebuild(store: TableStore, name: str, df: DataFrame) -> DataFrame:
