@@ -491,11 +491,8 @@ def hosts_daily_history_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _store(spark, "hosts_daily_history_replay")
     src = _src(spark, sf_dir, "hosts")
     with grouped_listing(spark):
-        W.replay_days(
-            W.daily_runs(REPLAY_FIRST, REPLAY_LAST),
-            lambda run_ts: R.bronze_incremental(
-                store, W.as_of(src, "joined_at", run_ts, False), R.HOSTS, run_ts),
-            lambda run_ts, bronze: R.snapshot(store, R.HOSTS, R.silver_hosts(bronze), run_ts),
+        W.replay_history(
+            store, R.HOSTS, lambda run_ts: W.as_of(src, "joined_at", run_ts, False), W.daily_runs(REPLAY_FIRST, REPLAY_LAST)
         )
         return store.read_history(R.HOSTS.history)
 
