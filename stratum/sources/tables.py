@@ -103,6 +103,9 @@ class TableStore:
         # skips Spark's footer-reading schema inference job.
         self._schemas: dict[str, StructType] = {}
         self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        # A task of a history run keeps a file for open and one for closed rows.  At this number of files
+        # (0 by default) Spark sorts the rows by state instead, which spills wide rows to disk.
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
 
     # -- schemas -------------------------------------------------------------
     def _remember(self, name: str, schema: StructType) -> None:

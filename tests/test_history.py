@@ -202,3 +202,14 @@ def test_a_null_id_is_one_key_of_a_history(spark):
     assert versions == [(0, "x", False), (0, "z", True), (1, "x", False), (1, "y", False)]
     made = found.where(F.col("record_scd_id") != scd_id("k_sk", "record_start_date"))
     assert made.isEmpty() and found.where(F.col("k_sk") != surrogate_key("k")).isEmpty()
+
+
+def test_open_and_closed_rows_are_written_without_a_sort(spark, tmp_path):
+    TableStore(spark, str(tmp_path))
+    spark.sql(f"CREATE TABLE by_state (n long, state string) USING parquet PARTITIONED BY (state) LOCATION '{tmp_path}/t'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_state SELECT id, IF(id % 2 = 0, 'open', 'closed') FROM range(9)").first()[0]
+        assert "Sort" not in plan
+        assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len({"open", "closed"})
+    finally:
+        spark.sql("DROP TABLE by_state")
