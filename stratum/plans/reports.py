@@ -12,13 +12,17 @@ def destination_months(fact: DataFrame, destinations: DataFrame) -> DataFrame:
     """Bookings, cancellations and revenue per destination and month of check-in.
 
     The fact repeats a booking whose destination is stored twice; it counts once.
+    Only bookings of such destinations are compared with each other.
     Bookings without a known destination form rows with a NULL key and name.
     Cancelled bookings bring no revenue.
     """
     cancelled = F.coalesce(F.lower(F.trim("status")) == "cancelled", F.lit(False))
+    rows = fact.select("booking_id_sk", "destination_id_sk", "check_in", "status", "total_amount")
+    repeated = destinations.groupBy("destination_id_sk").count().where("count > 1")
+    once = rows.join(repeated, "destination_id_sk", "left_semi").dropDuplicates(["booking_id_sk"])
     months = (
-        fact.select("booking_id_sk", "destination_id_sk", "check_in", "status", "total_amount")
-        .dropDuplicates(["booking_id_sk"])
+        rows.join(repeated, "destination_id_sk", "left_anti")
+        .unionByName(once)
         .groupBy("destination_id_sk", F.trunc("check_in", "month").alias("check_in_month"))
         .agg(
             F.count("*").alias("bookings"),

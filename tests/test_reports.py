@@ -21,6 +21,14 @@ def test_destination_months_count_each_booking_once(spark):
     )
 
 
+def test_destination_months_compare_only_bookings_of_repeated_destinations(spark):
+    fact = spark.createDataFrame([], "booking_id_sk string, destination_id_sk string, check_in date, status string, total_amount double")
+    names = spark.createDataFrame([], "destination_id_sk string, destination string")
+    plan = destination_months(fact, names)._jdf.queryExecution().optimizedPlan().toString()
+    by_booking = plan.index("Aggregate [booking_id_sk")
+    assert "LeftSemi" in plan[by_booking:].split("\n")[1] + plan[by_booking:].split("\n")[2]
+
+
 def test_report_counts_every_booking(spark, sf0001):
     total = jobs.destination_month_report(spark, sf0001).agg({"bookings": "sum"}).first()[0]
     assert total == spark.read.parquet(f"{sf0001}/src_bookings.parquet").select("booking_id").distinct().count()
