@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.operators.ingest import restored_keys
 from stratum.operators.merge import S_MARK, T_MARK, reconcile_join
 
 
@@ -36,23 +40,32 @@ def destination_months(fact: DataFrame, destinations: DataFrame) -> DataFrame:
     )
 
 
-def users_as_booked(bookings: DataFrame, deliveries: DataFrame, history: DataFrame) -> DataFrame:
+def users_as_booked(
+    bookings: DataFrame,
+    deliveries: DataFrame,
+    history: DataFrame,
+    hashed: Mapping[str, str] = MappingProxyType({}),
+) -> DataFrame:
     """Each booking with its user's attributes at the time of booking.
 
     ``deliveries`` holds every delivered row of the bookings; the earliest
     creation time among them is when a booking was made.  The version of the user
     that was valid then counts, closed or not.  Without one, its columns are NULL.
+    ``hashed`` maps hashed keys to the ids they are made from; the joins then go by the
+    ids, which are shorter.
     """
-    made = deliveries.groupBy("booking_id_sk").agg(F.min("created_at").alias("booked_at"))
-    booked = bookings.select("booking_id_sk", "user_id_sk").join(made, "booking_id_sk", "left")
+    booking, user = (hashed.get(key, key) for key in ("booking_id_sk", "user_id_sk"))
+    made = deliveries.groupBy(F.col(booking).alias("made")).agg(F.min("created_at").alias("booked_at"))
+    ids = bookings.select(booking, user)
+    booked = ids.join(made, F.col(booking).eqNullSafe(F.col("made")), "left")
     taken = ["record_scd_id", "country", "user_type", "is_business", "company_name"]
-    versions = history.select(F.col("user_id_sk").alias("of_user"), "record_start_date", "record_end_date", *taken)
+    versions = history.select(F.col(user).alias("of_user"), "record_start_date", "record_end_date", *taken)
     valid = (
-        (F.col("user_id_sk") == F.col("of_user"))
+        F.col(user).eqNullSafe(F.col("of_user"))
         & (F.col("record_start_date") <= F.col("booked_at"))
         & (F.col("record_end_date").isNull() | (F.col("record_end_date") > F.col("booked_at")))
     )
-    return booked.join(versions, valid, "left").select("booking_id_sk", "user_id_sk", "booked_at", *taken)
+    return restored_keys(booked.join(versions, valid, "left"), hashed, ["booking_id_sk", "user_id_sk", "booked_at", *taken])
 
 
 def listing_months(bookings: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from stratum.functions.keys import surrogate_key
 from stratum.plans import jobs
 from stratum.plans.reports import destination_months, listing_months, users_as_booked
 
@@ -50,6 +51,24 @@ def test_bookings_keep_the_user_of_their_time(spark):
     assert found == {"b1": "v1", "b2": "v2", "b3": None, "b4": None}
 
 
+def test_bookings_meet_their_users_by_id(spark):
+    """Hashed keys are made from the ids, also from a missing one."""
+    day = lambda n: dt.datetime(2023, 6, n)
+    history = spark.createDataFrame(
+        [(1, day(1), None, "v1", "PT", "individual", False, None), (None, day(1), None, "v2", "ES", "business", True, "Co")],
+        "user_id long, record_start_date timestamp, record_end_date timestamp, record_scd_id string, country string, "
+        "user_type string, is_business boolean, company_name string",
+    )
+    deliveries = spark.createDataFrame(
+        [(7, 1, day(4)), (7, 1, day(2)), (None, None, day(5))], "booking_id long, user_id long, created_at timestamp"
+    )
+    bookings = deliveries.select("booking_id", "user_id").distinct()
+    found = users_as_booked(bookings, deliveries, history, {"booking_id_sk": "booking_id", "user_id_sk": "user_id"})
+    want = spark.createDataFrame([(7, 1, day(2), "v1"), (None, None, day(5), "v2")], "b long, u long, at timestamp, version string")
+    want = want.select(surrogate_key("b"), surrogate_key("u"), "at", "version")
+    assert sorted(map(tuple, found.select(*found.columns[:4]).collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_listing_months_group_changes_and_not_nights(spark):
     """Tied versions of a stay overlap, another booking takes some of their nights, and one stays for years."""
     day, now = dt.date, dt.datetime(2023, 6, 1)
