@@ -63,6 +63,7 @@ from stratum.sources.tables import (
     FULL_SUFFIX,
     LATE_SUFFIX,
     STATE_COLUMN,
+    VERSION_ID,
     TableStore,
     seed_load,
     table_rebuild,
@@ -125,6 +126,8 @@ class Entity:
     defaults: tuple[str, ...] = ()
     active_flag: str | None = None
     phone: str | None = None
+    #: Many narrow rows: bronze and the history are stored without hashed keys, which their readers get made.
+    store_ids_only: bool = False
 
     @property
     def key(self) -> str:
@@ -171,6 +174,7 @@ BOOKINGS = Entity(
                     "property_id", "check_in", "check_out", "guests_count", "total_amount",
                     "status", "created_at", "updated_at", "elt_load_time"),
     history_strategy="timestamp",
+    store_ids_only=True,
 )
 
 PROPERTIES = Entity(
@@ -260,6 +264,8 @@ def load_bronze(
     """
     if window is not None:
         src = event_window_filter(src, entity.cursor, *window)
+    if entity.store_ids_only:
+        store.leave_out(entity.bronze, entity.hashed)
     append_above_mark(
         store, entity.bronze, src, entity.cursor, prepare=lambda admitted: bronze_rows(admitted, entity, run_ts)
     )
@@ -422,6 +428,8 @@ def extend_history(
     ``writer`` names the run in the store, so that a repeated one can be told.
     """
     staged = _history_run(entity, silver, run_ts, *store.history_state(entity.history)[:2], hard_deletes)
+    if entity.store_ids_only:
+        store.leave_out(entity.history, entity.hashed | {VERSION_ID: entity.keys[entity.key]})
     store.replace_history(entity.history, staged, writer)
     return staged
 

@@ -27,6 +27,10 @@ layouts cover every kind of table the pipeline keeps:
   ``compact_history`` writes every closed row so far as one ``base`` partition,
   and readers start from the newest base.
 
+A table can leave hashed keys and version ids out of its files (``leave_out``).  They
+hardly compress, and on narrow rows take more room than all else.  Readers of the store get
+every column, as these are made from the ids.  What a reader sees is noted in the files.
+
 Folders are listed through Hadoop's FileSystem API, so the same code runs on a
 local disk, HDFS or an object store.
 """
@@ -35,13 +39,15 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from stratum.functions.keys import scd_id, surrogate_key
+
 VERSION_PREFIX = "v="
 STATE_COLUMN = "state"
 LOAD_PREFIX = "load="
@@ -49,7 +55,9 @@ LOAD_PREFIX = "load="
 COMPRESSION = "zstd"
 FULL_SUFFIX, LATE_SUFFIX = "-full", "-late"
 CHANGES_PREFIX = "changes."
-VERSION_ID = "record_scd_id"
+VERSION_ID, VERSION_START = "record_scd_id", "record_start_date"
+#: Metadata of a file's first column: the table's name, the columns that its readers see, and the left out keys with their ids.
+SHOWN = "shown"
 
 
 def source_scan(
@@ -102,6 +110,7 @@ class TableStore:
         # Schemas of the tables this store wrote; reading with a known schema
         # skips Spark's footer-reading schema inference job.
         self._schemas: dict[str, StructType] = {}
+        self._left_out: dict[str, dict[str, str]] = {}
         self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         # A task of a history run keeps a file for open and one for closed rows.  At this number of files
         # (0 by default) Spark sorts the rows by state instead, which spills wide rows to disk.
@@ -109,7 +118,7 @@ class TableStore:
 
     # -- schemas -------------------------------------------------------------
     def _remember(self, name: str, schema: StructType) -> None:
-        fields = [StructField(f.name, f.dataType, True) for f in schema.fields if f.name != STATE_COLUMN]
+        fields = [StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields if f.name != STATE_COLUMN]
         self._schemas[name] = StructType(fields)
 
     def _read(self, name: str, *paths: str) -> DataFrame:
@@ -120,7 +129,42 @@ class TableStore:
         df = reader.parquet(*paths)
         if schema is None:
             self._schemas[name] = df.schema
-        return df
+        shown = self._shown(name, df.schema)
+        return df.select(*[self._made(c, shown["keys"]) for c in shown["columns"]]) if shown else df
+
+    # -- columns that are not stored -----------------------------------------
+    def leave_out(self, name: str, keys: Mapping[str, str]) -> None:
+        """Keep hashed keys out of the files of a table that is yet to be stored.
+
+        ``keys`` maps each to the id that it is the ``surrogate_key`` of.  ``VERSION_ID``
+        stands for the version ids of the key made from its id.  A table that
+        has been stored stays as it is.
+        """
+        self._left_out[name] = dict(keys)
+
+    @staticmethod
+    def _shown(name: str, schema: StructType) -> dict | None:
+        """What the files note about the table's columns; a note that came along from another table is none."""
+        shown = schema.fields[0].metadata.get(SHOWN) if schema.fields else None
+        return shown if shown and shown["table"] == name else None
+
+    @staticmethod
+    def _made(column: str, keys: Mapping[str, str]) -> Column:
+        if column not in keys:
+            return F.col(column)
+        key = surrogate_key(keys[column])
+        return (scd_id(key, VERSION_START) if column == VERSION_ID else key).alias(column)
+
+    def _as_stored(self, name: str, df: DataFrame) -> DataFrame:
+        """The columns of ``df`` that go into the table's files, with the note for its readers."""
+        schema = self._schemas.get(name)
+        shown = self._shown(name, schema) if schema else None
+        keys = self._left_out.get(name) if schema is None else shown and shown["keys"]
+        if not keys:
+            return df
+        columns = [c for c in df.columns if c != STATE_COLUMN]
+        stored = df.drop(*keys)
+        return stored.withMetadata(stored.columns[0], {SHOWN: {"table": name, "columns": columns, "keys": keys}})
 
     @staticmethod
     def _write(df: DataFrame, path: str, *partitions: str) -> None:
@@ -189,6 +233,7 @@ class TableStore:
         ``LATE_SUFFIX``, they may lie below the high-water mark.
         """
         load = f"{LOAD_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{suffix}"
+        df = self._as_stored(name, df)
         self._write(df, f"{self.location(name)}/{load}")
         self._remember(name, df.schema)
 
@@ -243,6 +288,7 @@ class TableStore:
         closed rows of every earlier committed version.  One write commits both.
         """
         folder = self._next_folder(name, writer)
+        staged = self._as_stored(name, staged)
         self._write(staged, f"{self.location(name)}/{folder}", STATE_COLUMN)
         self._remember(name, staged.schema)
 
